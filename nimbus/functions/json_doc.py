@@ -3,27 +3,53 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nimbus.schemas import PAYLOAD_DDL, REQUIRED_CURRENT_KEYS
+from nimbus.schemas import CORRUPT_RECORD, PAYLOAD_DDL, REQUIRED_CURRENT_KEYS
+
+_CORRUPT_OPTION = {"columnNameOfCorruptRecord": CORRUPT_RECORD}
 
 
 def parse_payload(text: Column) -> Column:
     """Parse a document against the payload schema, permissively.
 
-    Broken JSON or a non-object gives a null struct; a field of the wrong JSON
-    type (humidity ``60.0`` or ``"60"`` for an integer) nulls only itself, and
-    a ``current`` that is not an object nulls only ``current``.
+    A field of the wrong JSON type (humidity ``60.0`` or ``"60"`` for an
+    integer) nulls only itself, and a ``current`` that is not an object nulls
+    only ``current``; either also fills the corrupt-record field. Use
+    :func:`keep_well_formed` to null every field of a broken document.
+    """
+    return F.from_json(text, PAYLOAD_DDL, _CORRUPT_OPTION)
+
+
+def is_well_formed_object(text: Column) -> Column:
+    """True when the text is one syntactically valid JSON object.
+
+    Every member is read as text, so no value can fail a type conversion and
+    only a syntax error (or a non-object) fills the corrupt-record field.
+    Bare ``NaN`` and ``Infinity`` tokens are accepted.
+    """
+    probe = F.from_json(text, f"_probe STRING, {CORRUPT_RECORD} STRING", _CORRUPT_OPTION)
+    return text.isNotNull() & probe.isNotNull() & probe.getField(CORRUPT_RECORD).isNull()
+
+
+def keep_well_formed(doc: Column, text: Column) -> Column:
+    """``doc`` when the source text is well formed, else null.
+
+    Spark keeps the fields read before a syntax error; a broken document must
+    instead null them all. The second, type-free parse runs only for the rare
+    rows whose typed parse flagged a problem.
     """
-    return F.from_json(text, PAYLOAD_DDL)
+    suspect = doc.getField(CORRUPT_RECORD).isNotNull()
+    return F.when(~suspect | is_well_formed_object(text), doc)
 
 
 def current_keys(text: Column) -> Column:
     """The member names of the document's ``current`` object.
 
-    Null unless the text is a JSON object whose ``current`` is an object. A
-    typed struct cannot tell a missing key from a null value, so the object
-    is read as a map and only its keys are kept.
+    Null unless the text is a well-formed JSON object whose ``current`` is an
+    object. A typed struct cannot tell a missing key from a null value, so the
+    object is read as a map and only its keys are kept.
     """
-    return F.map_keys(F.from_json(text, "current MAP<STRING, STRING>").getField("current"))
+    parsed = F.from_json(text, f"current MAP<STRING, STRING>, {CORRUPT_RECORD} STRING", _CORRUPT_OPTION)
+    return F.when(parsed.getField(CORRUPT_RECORD).isNull(), F.map_keys(parsed.getField("current")))
 
 
 def passes_shape_gate(text: Column) -> Column:
@@ -35,8 +61,8 @@ def passes_shape_gate(text: Column) -> Column:
 
 
 def is_json_value(text: Column) -> Column:
-    """True when the text holds a JSON value of any kind, white space around it
-    allowed; false for null, empty or malformed text."""
+    """True when the text holds one JSON value of any kind, white space around
+    it allowed; false for null, empty or malformed text."""
     return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
 
 

@@ -7,7 +7,7 @@ same code serves batch jobs and stream micro-batches.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.json_doc import parse_payload
+from nimbus.functions.json_doc import keep_well_formed, parse_payload
 from nimbus.functions.timeutil import parse_local_time
 from nimbus.schemas import DEFAULT_ZONE, LINEAGE, SILVER_COLUMNS
 
@@ -27,13 +27,15 @@ def flatten_payload(bronze: DataFrame, carry: list, zone: str = DEFAULT_ZONE,
     The document is parsed once: the struct comes out of a generator
     (``inline`` over a one-element array), which Catalyst does not copy into
     every later reference, so downstream filters do not parse the JSON again.
+    A syntactically broken document nulls all nine fields.
     """
-    parsed = bronze.select(
-        *carry,
-        F.inline(F.array(F.struct(parse_payload(F.col("raw_json")).alias("doc")))),
-    )
+    raw = F.col("raw_json")
+    text = [] if "raw_json" in carry else [raw]
+    parsed = bronze.select(*carry, *text, F.inline(F.array(F.struct(parse_payload(raw).alias("doc")))))
+    checked = parsed.select(
+        *carry, F.inline(F.array(F.struct(keep_well_formed(F.col("doc"), raw).alias("doc")))))
     doc, cur = F.col("doc"), F.col("doc.current")
-    return parsed.select(
+    return checked.select(
         *carry,
         doc.getField("latitude").alias("latitude"),
         doc.getField("longitude").alias("longitude"),
