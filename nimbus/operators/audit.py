@@ -100,3 +100,54 @@ def approx_distinct_times(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return (clean.groupBy("latitude", "longitude")
             .agg(F.approx_count_distinct("weather_time", rsd).cast("double").alias("approx_times")))
+
+
+# DuckDB statements stating what the audits return, over the layer tables.
+LAYER_COUNTS_SQL = """
+SELECT 'bronze' AS layer, count(*) AS row_count FROM weather_feed
+UNION ALL
+SELECT 'silver' AS layer, count(*) AS row_count FROM observations
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT latitude, longitude, weather_time, count(*) AS row_count
+FROM observations GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+SILVER_AUDIT_SQL = """
+SELECT 'bronze_rows' AS metric, count(*) AS amount FROM weather_feed
+UNION ALL SELECT 'silver_rows', count(*) FROM observations
+UNION ALL SELECT 'duplicate_keys', count(*) FROM (
+    SELECT 1 FROM observations GROUP BY latitude, longitude, weather_time HAVING count(*) > 1)
+"""
+
+SILVER_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY weather_time, latitude, longitude, kafka_timestamp, "offset", "partition")
+            AS INTEGER) AS seq, *
+FROM (SELECT * FROM observations
+      ORDER BY weather_time, latitude, longitude, kafka_timestamp, "offset", "partition" LIMIT 20)
+"""
+
+GOLD_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hour, latitude, longitude) AS INTEGER) AS seq, *
+FROM (SELECT * FROM gold_hourly ORDER BY hour, latitude, longitude LIMIT 20)
+"""
+
+STALE_GOLD_ROWS_SQL = """
+SELECT g.* FROM gold_hourly g
+WHERE NOT EXISTS (
+    SELECT 1 FROM observations o
+    WHERE timezone('Africa/Tunis', date_trunc('hour', timezone('Africa/Tunis', o.weather_time))) = g.hour
+      AND o.latitude = g.latitude AND o.longitude = g.longitude)
+"""
+
+SERVING_CONTRACT_SQL = """
+WITH served AS (SELECT timezone('Africa/Tunis', hour) AS hour, * EXCLUDE (hour) FROM gold_hourly)
+SELECT 'null_hour' AS rule, count(*) FILTER (WHERE hour IS NULL) AS violations FROM served
+UNION ALL SELECT 'null_latitude', count(*) FILTER (WHERE latitude IS NULL) FROM served
+UNION ALL SELECT 'null_longitude', count(*) FILTER (WHERE longitude IS NULL) FROM served
+UNION ALL SELECT 'null_observation_count', count(*) FILTER (WHERE observation_count IS NULL) FROM served
+UNION ALL SELECT 'null_updated_at', count(*) FILTER (WHERE updated_at IS NULL) FROM served
+UNION ALL SELECT 'duplicate_key', count(*) FROM (
+    SELECT 1 FROM served GROUP BY hour, latitude, longitude HAVING count(*) > 1)
+"""

@@ -18,3 +18,11 @@ def decode_envelope(records: DataFrame) -> DataFrame:
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
+
+
+# DuckDB statement stating the Bronze rows of the ``weather_feed`` table.
+DECODE_ENVELOPE_SQL = """
+SELECT decode(key) AS kafka_key, decode(value) AS raw_json, topic, "partition", "offset",
+       "timestamp" AS kafka_timestamp
+FROM weather_feed
+"""

@@ -139,3 +139,32 @@ def metric_changes(target: DataFrame, source: DataFrame) -> DataFrame:
     changed = changed_metric_names(_cols("s", GOLD_METRICS), _cols("t", GOLD_METRICS), GOLD_METRICS)
     return (j.select(*[F.col(f"t.{k}").alias(k) for k in GOLD_KEY], changed.alias("changed"))
             .where(F.size("changed") > 0))
+
+
+def _same_metrics_sql(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{m} IS NOT DISTINCT FROM {b}.{m}" for m in GOLD_METRICS)
+
+
+def _gold_join_sql(kind: str) -> str:
+    from nimbus.operators.rollup import HOURLY_ROLLUP_SQL
+    on = " AND ".join(f"t.{k} = s.{k}" for k in GOLD_KEY)
+    return f"WITH fresh AS ({HOURLY_ROLLUP_SQL}) SELECT {{cols}} FROM gold_hourly t {kind} JOIN fresh s ON {on}"
+
+
+# DuckDB statements over gold_hourly and a fresh rollup of observations,
+# used to check the changed-only upsert and its reports.
+MERGE_CHANGED_ONLY_SQL = _gold_join_sql("FULL OUTER").format(cols=", ".join(
+    f"CASE WHEN t.hour IS NULL OR (s.hour IS NOT NULL AND NOT ({_same_metrics_sql('t', 's')})) "
+    f"THEN s.{c} ELSE t.{c} END AS {c}" for c in GOLD_COLUMNS))
+
+GOLD_MERGE_ACTIONS_SQL = _gold_join_sql("FULL OUTER").format(cols=", ".join(
+    [f"coalesce(t.{k}, s.{k}) AS {k}" for k in GOLD_KEY]
+    + [f"CASE WHEN t.hour IS NULL THEN 'insert' WHEN s.hour IS NULL THEN 'target_only' "
+       f"WHEN NOT ({_same_metrics_sql('t', 's')}) THEN 'update' ELSE 'unchanged' END AS action"]))
+
+METRIC_CHANGES_SQL = (
+    "SELECT * FROM (" + _gold_join_sql("INNER").format(cols=", ".join(
+        [f"t.{k}" for k in GOLD_KEY]
+        + ["list_filter([" + ", ".join(
+            f"CASE WHEN t.{m} IS DISTINCT FROM s.{m} THEN '{m}' END" for m in GOLD_METRICS)
+           + "], lambda x: x IS NOT NULL) AS changed"])) + ") WHERE len(changed) > 0")

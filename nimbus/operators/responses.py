@@ -67,3 +67,41 @@ def fetch_requests(locations: DataFrame, zone: str) -> DataFrame:
         F.lit(zone).alias("timezone"),
         F.lit(REQUEST_TIMEOUT_SECONDS).cast("int").alias("timeout_seconds"),
     )
+
+
+# DuckDB statements stating the poll-answer results over api_responses and
+# locations (distinct responses; JSON validity as DuckDB's json_valid).
+_DISTINCT_RESPONSES_SQL = "SELECT DISTINCT ON (response_id) * FROM api_responses"
+_GATE_SQL = (
+    "coalesce(json_type(body) = 'OBJECT' AND json_type(body, '$.current') = 'OBJECT' "
+    "AND len(json_keys(body, '$.current')) > 0 "
+    "AND list_has_all(json_keys(body, '$.current'), "
+    "['temperature_2m', 'relative_humidity_2m', 'wind_speed_10m', 'weather_code']), false)")
+_REASON_SQL = (
+    "CASE WHEN status IS NULL THEN 'no_answer' WHEN status <> 200 THEN 'http_status' "
+    "WHEN body IS NULL OR NOT coalesce(json_valid(body), false) THEN 'not_json' "
+    f"WHEN NOT {_GATE_SQL} THEN 'bad_shape' END")
+
+FETCH_REQUESTS_SQL = f"""
+SELECT location_id, latitude, longitude, '{REQUEST_VARIABLES}' AS variables,
+       'Africa/Tunis' AS timezone, CAST({REQUEST_TIMEOUT_SECONDS} AS INTEGER) AS timeout_seconds
+FROM locations WHERE active
+"""
+
+FETCH_ERRORS_SQL = f"""
+SELECT response_id, location_id, requested_at, status,
+       CASE WHEN status IS NULL THEN 'transport' WHEN status NOT BETWEEN 200 AND 299 THEN 'http'
+            ELSE 'json' END AS kind
+FROM ({_DISTINCT_RESPONSES_SQL})
+WHERE status IS NULL OR status NOT BETWEEN 200 AND 299 OR body IS NULL OR NOT coalesce(json_valid(body), false)
+"""
+
+REJECTED_RESPONSES_SQL = f"""
+SELECT response_id, location_id, requested_at, status, body, {_REASON_SQL} AS reason
+FROM ({_DISTINCT_RESPONSES_SQL}) WHERE {_REASON_SQL} IS NOT NULL
+"""
+
+POLL_AND_PUBLISH_SQL = f"""
+SELECT response_id, location_id, requested_at, body AS value
+FROM ({_DISTINCT_RESPONSES_SQL}) WHERE {_REASON_SQL} IS NULL
+"""

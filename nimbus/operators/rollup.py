@@ -33,3 +33,21 @@ def hourly_rollup(silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> Da
                    F.max("wind_speed_10m").alias("max_wind_speed"),
                    F.count(F.lit(1)).alias("observation_count")))
     return hourly.withColumn("updated_at", as_of_stamp(as_of)).select(*GOLD_COLUMNS)
+
+
+# DuckDB statement computing the same rollup over the ``observations`` table,
+# stamped with the default run stamp; used to check :func:`hourly_rollup`.
+HOURLY_ROLLUP_SQL = """
+SELECT timezone('Africa/Tunis', date_trunc('hour', timezone('Africa/Tunis', weather_time))) AS hour,
+       latitude, longitude,
+       avg(temperature_2m) AS avg_temperature,
+       min(temperature_2m) AS min_temperature,
+       max(temperature_2m) AS max_temperature,
+       avg(CAST(relative_humidity_2m AS DOUBLE)) AS avg_humidity,
+       avg(wind_speed_10m) AS avg_wind_speed,
+       max(wind_speed_10m) AS max_wind_speed,
+       count(*) AS observation_count,
+       TIMESTAMPTZ '2026-05-01 00:00:00+00' AS updated_at
+FROM observations
+GROUP BY 1, 2, 3
+"""

@@ -54,3 +54,28 @@ def serving_upsert(served_gold: DataFrame, serving: DataFrame) -> DataFrame:
 def serving_only_rows(serving: DataFrame, served_gold: DataFrame) -> DataFrame:
     """Serving rows with no Gold counterpart; the export never deletes them."""
     return serving.join(served_gold.select(*GOLD_KEY), GOLD_KEY, "left_anti")
+
+
+# DuckDB statements stating the serving-side results over gold_hourly and
+# serving_hourly, hours read on the Africa/Tunis wall clock.
+_SERVED_GOLD_SQL = "SELECT timezone('Africa/Tunis', hour) AS hour, * EXCLUDE (hour) FROM gold_hourly"
+_SAME_SQL = " AND ".join(f"g.{m} IS NOT DISTINCT FROM s.{m}" for m in GOLD_METRICS)
+
+STAGING_ROWS_SQL = (
+    "SELECT strftime(timezone('Africa/Tunis', hour), '%Y-%m-%d %H:%M:%S') AS hour, * EXCLUDE (hour) "
+    "FROM gold_hourly")
+
+SERVING_CHANGE_SET_SQL = (
+    f"SELECT g.* FROM ({_SERVED_GOLD_SQL}) g WHERE NOT EXISTS (SELECT 1 FROM serving_hourly s "
+    f"WHERE s.hour = g.hour AND s.latitude = g.latitude AND s.longitude = g.longitude AND {_SAME_SQL})")
+
+SERVING_ONLY_ROWS_SQL = (
+    f"SELECT s.* FROM serving_hourly s WHERE NOT EXISTS (SELECT 1 FROM ({_SERVED_GOLD_SQL}) g "
+    "WHERE s.hour = g.hour AND s.latitude = g.latitude AND s.longitude = g.longitude)")
+
+SERVING_EXPORT_SQL = (
+    f"SELECT * FROM ({SERVING_CHANGE_SET_SQL}) UNION ALL "
+    f"SELECT s.* FROM serving_hourly s WHERE NOT EXISTS (SELECT 1 FROM ({SERVING_CHANGE_SET_SQL}) c "
+    "WHERE s.hour = c.hour AND s.latitude = c.latitude AND s.longitude = c.longitude)")
+
+SERVING_BOOTSTRAP_SQL = _SERVED_GOLD_SQL
