@@ -23,7 +23,14 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table, spread over the session's cores when it arrives in fewer
+        splits than that (one small file, one row group). Large inputs are
+        left exactly as the scan splits them."""
+        df = self.spark.read.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def feed(self) -> DataFrame:
         """Raw topic records."""

@@ -44,15 +44,12 @@ class SilverTable:
         batch writes nothing and creates no table. A batch applied twice
         changes nothing the second time. Returns whether anything was written.
         """
-        batch = clean_batch.persist()
+        source = latest_per_key(clean_batch).persist()
         try:
-            if batch.isEmpty():
-                return False
-            upsert_partitioned(self.spark, self.path, latest_per_key(batch), merge_newer_wins,
-                               SILVER_COLUMNS, DATE_PARTITION, _silver_date, self.fmt)
-            return True
+            return upsert_partitioned(self.spark, self.path, source, merge_newer_wins,
+                                      SILVER_COLUMNS, DATE_PARTITION, _silver_date, self.fmt)
         finally:
-            batch.unpersist()
+            source.unpersist()
 
     def read_dates(self, dates: list) -> DataFrame:
         """Rows of the given partition dates only (pruned at the scan)."""

@@ -31,7 +31,7 @@ _DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timede
 
 # Files per Silver micro-batch when streaming from Bronze (one file per
 # ingest date and writer task), so a drain runs as several micro-batches.
-SILVER_FILES_PER_TRIGGER = 8
+SILVER_FILES_PER_TRIGGER = 16
 
 
 def feed_topic(folder: str) -> FileTopic:

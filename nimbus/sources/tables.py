@@ -48,20 +48,21 @@ def _touched_values(source: DataFrame, partition_col: str) -> list:
 
 
 def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, merge, columns: list,
-                       partition_col: str, partition_of, fmt: str = "parquet") -> None:
+                       partition_col: str, partition_of, fmt: str = "parquet") -> bool:
     """Upsert ``source`` into the partitioned table at ``path``.
 
     ``merge(target, source)`` returns the merged rows of the touched
     partitions; ``partition_of(df)`` gives the partition column of a row.
-    Creates the table on first write.
+    An empty source writes nothing and creates nothing; otherwise the table
+    is created on first write. Returns whether anything was written.
     """
     source = source.withColumn(partition_col, partition_of(source))
-    if not table_exists(spark, path, fmt):
-        write_table(source.select(*columns, partition_col), path, partition_col, fmt)
-        return
     touched = _touched_values(source, partition_col)
     if not touched:
-        return
+        return False
+    if not table_exists(spark, path, fmt):
+        write_table(source.select(*columns, partition_col), path, partition_col, fmt)
+        return True
     target = (spark.read.format(fmt).load(path)
               .where(F.col(partition_col).isin(touched)).select(*columns))
     merged = merge(target, source.select(*columns))
@@ -72,3 +73,4 @@ def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, merge,
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).save(path))
     delete_own_path(spark, staged)
+    return True
