@@ -23,19 +23,23 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table, spread over the session's cores when it arrives in fewer
-        splits than that (one small file, one row group). Large inputs are
-        left exactly as the scan splits them."""
-        df = self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    def feed(self) -> DataFrame:
+        """Raw topic records.
+
+        JSON parsing is row-local work that runs before any shuffle, so a feed
+        arriving in fewer splits than the session has cores (one small file,
+        one row group) is spread over them first. A large feed keeps the
+        scan's splits. Tables whose first step is a join or an aggregation
+        are left alone: that shuffle spreads them anyway.
+        """
+        df = self.read(self.FEED)
         cores = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
         return df
 
-    def feed(self) -> DataFrame:
-        """Raw topic records."""
-        return self.read(self.FEED)
-
     def bronze(self) -> DataFrame:
         """The feed in Bronze row shape."""
         return decode_envelope(self.feed())

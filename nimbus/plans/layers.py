@@ -20,13 +20,19 @@ from nimbus.sources.tables import read_table, table_exists, upsert_partitioned,
 
 
 class SilverTable:
-    """One row per observation key, partitioned by the UTC date of its time."""
+    """One row per observation key, partitioned by the UTC date of its time.
+
+    An instance is its table's single writer: once it has seen or created the
+    table it does not check again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark, self.path, self.fmt = spark, path, fmt
+        self._exists = False
 
     def exists(self) -> bool:
-        return table_exists(self.spark, self.path, self.fmt)
+        self._exists = self._exists or table_exists(self.spark, self.path, self.fmt)
+        return self._exists
 
     def read(self) -> DataFrame:
         """Current rows; a table not created yet reads as empty."""
@@ -36,6 +42,7 @@ class SilverTable:
         """Write Silver rows as the table's whole content."""
         write_table(rows.select(*SILVER_COLUMNS).withColumn(DATE_PARTITION, _silver_date(rows)),
                     self.path, DATE_PARTITION, self.fmt)
+        self._exists = True
 
     def upsert_batch(self, clean_batch: DataFrame) -> bool:
         """Apply a batch of clean observations newer-wins.
@@ -46,8 +53,11 @@ class SilverTable:
         """
         source = latest_per_key(clean_batch).persist()
         try:
-            return upsert_partitioned(self.spark, self.path, source, merge_newer_wins,
-                                      SILVER_COLUMNS, DATE_PARTITION, _silver_date, self.fmt)
+            written = upsert_partitioned(self.spark, self.path, source, merge_newer_wins,
+                                         SILVER_COLUMNS, DATE_PARTITION, _silver_date, self.fmt,
+                                         exists=True if self._exists else None)
+            self._exists = self._exists or written
+            return written
         finally:
             source.unpersist()
 

@@ -116,14 +116,22 @@ def silver_replay(spark, folder, zone=DEFAULT_ZONE, replay_checkpoint: str = Non
 
 
 def silver_incremental_batches(spark, folder, zone=DEFAULT_ZONE):
-    """Apply the feed one UTC log-date batch at a time, in date order."""
+    """Apply the feed one UTC log-date batch at a time, in date order.
+
+    The feed is cleaned once into a table partitioned by log date; each batch
+    then reads only its own partition.
+    """
     run = new_run_dir(spark, "silver-batches")
     t = Tables(spark, folder)
     silver = _silver_from(spark, t.observations(), f"{run}/silver")
-    bronze = t.bronze().withColumn("_log_date", utc_date(F.col("kafka_timestamp")))
-    dates = sorted(r[0] for r in bronze.select("_log_date").distinct().collect())
+    by_day = f"{run}/clean_by_day"
+    (clean.clean_observations(t.bronze(), zone)
+     .withColumn("_log_date", utc_date(F.col("kafka_timestamp")))
+     .write.partitionBy("_log_date").parquet(by_day))
+    batches = spark.read.parquet(by_day)
+    dates = sorted(r[0] for r in batches.select("_log_date").distinct().collect())
     for day in dates:
-        silver.upsert_batch(clean.clean_observations(bronze.where(F.col("_log_date") == day).drop("_log_date"), zone))
+        silver.upsert_batch(batches.where(F.col("_log_date") == day).drop("_log_date"))
     return silver.read()
 
 

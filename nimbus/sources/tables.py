@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nimbus.sources.workspace import delete_own_path, new_run_dir
+from nimbus.sources.workspace import delete_own_path, new_run_dir, path_has_data
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when ``path`` holds a readable table."""
+    """True when ``path`` holds a readable table.
+
+    A folder that does not exist or is empty is no table; otherwise the
+    schema is read, which for Parquet means one footer.
+    """
+    if not path_has_data(spark, path):
+        return False
     try:
         spark.read.format(fmt).load(path).schema
         return True
@@ -48,19 +54,21 @@ def _touched_values(source: DataFrame, partition_col: str) -> list:
 
 
 def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, merge, columns: list,
-                       partition_col: str, partition_of, fmt: str = "parquet") -> bool:
+                       partition_col: str, partition_of, fmt: str = "parquet",
+                       exists: bool = None) -> bool:
     """Upsert ``source`` into the partitioned table at ``path``.
 
     ``merge(target, source)`` returns the merged rows of the touched
     partitions; ``partition_of(df)`` gives the partition column of a row.
     An empty source writes nothing and creates nothing; otherwise the table
-    is created on first write. Returns whether anything was written.
+    is created on first write. ``exists`` skips the existence check when the
+    caller knows. Returns whether anything was written.
     """
     source = source.withColumn(partition_col, partition_of(source))
     touched = _touched_values(source, partition_col)
     if not touched:
         return False
-    if not table_exists(spark, path, fmt):
+    if not (table_exists(spark, path, fmt) if exists is None else exists):
         write_table(source.select(*columns, partition_col), path, partition_col, fmt)
         return True
     target = (spark.read.format(fmt).load(path)

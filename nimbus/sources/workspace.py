@@ -29,9 +29,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/nimbus-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging data), on any Hadoop file system."""
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder holding at least one entry, on any Hadoop
+    file system, without listing it recursively or launching a job."""
+    fs, hadoop_path = _hadoop(spark, path)
+    return bool(fs.exists(hadoop_path)) and len(fs.listStatus(hadoop_path)) > 0
+
+
+def delete_own_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (staging data), on any Hadoop file system."""
+    fs, hadoop_path = _hadoop(spark, path)
     fs.delete(hadoop_path, True)
