@@ -151,3 +151,23 @@ UNION ALL SELECT 'null_updated_at', count(*) FILTER (WHERE updated_at IS NULL) F
 UNION ALL SELECT 'duplicate_key', count(*) FROM (
     SELECT 1 FROM served GROUP BY hour, latitude, longitude HAVING count(*) > 1)
 """
+
+
+# Lateness thresholds of the arrival report, in days after the observation.
+LATE_DAYS = (1, 3, 7)
+
+
+def late_arrivals(clean: DataFrame) -> DataFrame:
+    """Per location and UTC log date: valid messages, and how many arrived
+    more than one, three and seven days after their observation time.
+
+    Late messages are why a Silver micro-batch touches many date partitions;
+    this report sizes that window. One map-side combined aggregation.
+    """
+    lag = F.unix_micros(F.col("kafka_timestamp")) - F.unix_micros(F.col("weather_time"))
+    day = 86_400_000_000
+    return (clean.groupBy("latitude", "longitude",
+                          F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(day)).cast("int"))
+                          .alias("log_date"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 *[F.count_if(lag > F.lit(d * day)).alias(f"later_than_{d}d") for d in LATE_DAYS]))

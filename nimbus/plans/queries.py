@@ -84,6 +84,11 @@ def repeated_feed_keys(spark, folder, zone=DEFAULT_ZONE):
     return latest.repeated_keys(clean.clean_observations(_t(spark, folder).bronze(), zone))
 
 
+def late_arrivals(spark, folder, zone=DEFAULT_ZONE):
+    """Valid messages per location and log day, with counts of late ones."""
+    return audit.late_arrivals(clean.clean_observations(_t(spark, folder).bronze(), zone))
+
+
 def approx_distinct_keys(spark, folder, zone=DEFAULT_ZONE):
     """Estimated distinct observation times per location, to size Silver."""
     return audit.approx_distinct_times(clean.clean_observations(_t(spark, folder).bronze(), zone))

@@ -94,3 +94,16 @@ def test_gated_rollup_lets_an_older_passing_version_win(spark):
     assert [r.avg_temperature for r in rows] == [1.0]
     ungated = rollup.hourly_rollup(latest.latest_per_key(clean.clean_observations(b)), AS_OF).collect()
     assert [r.avg_temperature for r in ungated] == [9.0]
+
+
+def test_late_arrivals_match_row_by_row_model(spark, odd):
+    valid = [p for p in (bf.parse(r) for r in bf.read(odd, "weather_feed")) if not bf.reasons(p)]
+    groups = {}
+    for p in valid:
+        k = (p["latitude"], p["longitude"], p["kafka_timestamp"].astimezone(UTC).date())
+        lag = p["kafka_timestamp"] - p["weather_time"]
+        g = groups.setdefault(k, [0, 0, 0, 0])
+        g[0] += 1
+        for i, d in enumerate((1, 3, 7)):
+            g[i + 1] += lag > dt.timedelta(days=d)
+    assert spark_bag(q.late_arrivals(spark, odd)) == bf.bag([(*k, *v) for k, v in groups.items()])
