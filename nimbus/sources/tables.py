@@ -41,11 +41,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 
 
 def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str = "parquet") -> None:
-    """Create (or replace) a table from ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Create (or replace) a table from ``df``.
+
+    A partitioned write is rebalanced on the partition column first: adaptive
+    execution then gives each date few tasks and splits a large date into
+    chunks of the advisory size, so every partition gets a few right-sized
+    files instead of one per task and date.
+    """
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.save(path)
+        df.hint("rebalance", partition_col).write.format(fmt).mode("overwrite").partitionBy(partition_col).save(path)
+    else:
+        df.write.format(fmt).mode("overwrite").save(path)
 
 
 def _touched_values(source: DataFrame, partition_col: str) -> list:
@@ -77,6 +83,7 @@ def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, merge,
     staged = new_run_dir(spark, "stage")
     merged.withColumn(partition_col, partition_of(merged)).write.format(fmt).save(staged)
     (spark.read.format(fmt).load(staged).select(*columns, partition_col)
+     .hint("rebalance", partition_col)
      .write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).save(path))
