@@ -171,3 +171,15 @@ def late_arrivals(clean: DataFrame) -> DataFrame:
                           .alias("log_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  *[F.count_if(lag > F.lit(d * day)).alias(f"later_than_{d}d") for d in LATE_DAYS]))
+
+# DuckDB statement stating the late-arrival report over clean observations
+# given as the ``clean_observations`` view.
+LATE_ARRIVALS_SQL = """
+SELECT latitude, longitude, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS log_date,
+       count(*) AS messages,
+       count(*) FILTER (WHERE kafka_timestamp - weather_time > INTERVAL 1 DAY) AS later_than_1d,
+       count(*) FILTER (WHERE kafka_timestamp - weather_time > INTERVAL 3 DAY) AS later_than_3d,
+       count(*) FILTER (WHERE kafka_timestamp - weather_time > INTERVAL 7 DAY) AS later_than_7d
+FROM clean_observations
+GROUP BY 1, 2, 3
+"""

@@ -89,3 +89,16 @@ def test_query_matches_reference_sql(spark, request, name, scale):
         got = [r for r in got if r[:3] not in skip]
         want = [r for r in want if r[:3] not in skip]
     assert collections.Counter(got) == collections.Counter(want)
+
+
+def test_late_arrivals_match_reference_sql(spark, odd):
+    clean_rows = comparable(q.clean_observations(spark, odd)).toPandas()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("clean_micros", clean_rows)
+    con.execute("CREATE VIEW clean_observations AS SELECT * REPLACE ("
+                "CAST(make_timestamp(weather_time) AS TIMESTAMPTZ) AS weather_time, "
+                "CAST(make_timestamp(kafka_timestamp) AS TIMESTAMPTZ) AS kafka_timestamp) FROM clean_micros")
+    want = collections.Counter(tuple(canon(v) for v in r) for r in con.execute(audit.LATE_ARRIVALS_SQL).fetchall())
+    got = collections.Counter(tuple(canon(v) for v in r) for r in q.late_arrivals(spark, odd).collect())
+    assert got == want
