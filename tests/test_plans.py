@@ -31,3 +31,10 @@ def test_no_python_in_the_refinery_plans(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     text = plan(q.duplicate_observation_keys(spark, small))
     assert "ReadSchema: struct<latitude:double,longitude:double,weather_time:timestamp>" in text
+
+
+def test_session_helper_keeps_adaptive_execution_on(spark):
+    from nimbus.session import RECOMMENDED, build_session
+    session = build_session()
+    assert session is spark or session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert RECOMMENDED["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
