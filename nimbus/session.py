@@ -8,7 +8,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
 }
@@ -16,8 +15,8 @@ RECOMMENDED = {
 
 def build_session(app_name: str = "nimbus", master: str = None, shuffle_partitions: int = None,
                   extra: dict = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution, skew handling and
-    dynamic partition overwrite on. ``shuffle_partitions`` should be sized
+    """Create or reuse a session with adaptive execution and skew handling on
+    (upserts choose dynamic partition overwrite per write). ``shuffle_partitions`` should be sized
     so one shuffle partition fits an executor core's memory at the target
     volume (for example total shuffle bytes / 200 MB)."""
     builder = SparkSession.builder.appName(app_name)

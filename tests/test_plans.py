@@ -37,4 +37,4 @@ def test_session_helper_keeps_adaptive_execution_on(spark):
     from nimbus.session import RECOMMENDED, build_session
     session = build_session()
     assert session is spark or session.conf.get("spark.sql.adaptive.enabled") == "true"
-    assert RECOMMENDED["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
+    assert RECOMMENDED["spark.sql.adaptive.skewJoin.enabled"] == "true"
