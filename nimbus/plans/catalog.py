@@ -35,10 +35,12 @@ class Tables:
         are left alone: that shuffle spreads them anyway.
         """
         df = self.read(self.FEED)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-        return df
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        return df.repartition(cores) if splits < cores else df
 
     def bronze(self) -> DataFrame:
         """The feed in Bronze row shape."""

@@ -36,13 +36,23 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def path_has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder holding at least one entry, on any Hadoop
-    file system, without listing it recursively or launching a job."""
-    fs, hadoop_path = _hadoop(spark, path)
+    """True when ``path`` may hold data: a folder with at least one entry on
+    any Hadoop file system, checked without a job. Where the file system
+    cannot be reached from here (a remote session) it answers True and lets
+    the reader decide."""
+    try:
+        fs, hadoop_path = _hadoop(spark, path)
+    except Exception:
+        return True
     return bool(fs.exists(hadoop_path)) and len(fs.listStatus(hadoop_path)) > 0
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging data), on any Hadoop file system."""
-    fs, hadoop_path = _hadoop(spark, path)
+    """Remove a folder this run created (staging data), on any Hadoop file
+    system; where the file system cannot be reached it is left for the run
+    folder's retention."""
+    try:
+        fs, hadoop_path = _hadoop(spark, path)
+    except Exception:
+        return
     fs.delete(hadoop_path, True)
