@@ -114,3 +114,11 @@ def rejected_observations(bronze: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
     flat = flatten_payload(bronze, LINEAGE + ["raw_json"], zone)
     return (flat.select(*LINEAGE, "raw_json", failed_rules().alias("reasons"))
             .where(F.size("reasons") > 0))
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected records per failed rule and UTC log date, to watch feed
+    quality over time. A record failing several rules counts once per rule."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(86_400_000_000)).cast("int"))
+    return (rejected.select(day.alias("log_date"), F.explode("reasons").alias("rule"))
+            .groupBy("log_date", "rule").agg(F.count(F.lit(1)).alias("records")))

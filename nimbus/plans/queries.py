@@ -57,6 +57,11 @@ def clean_observations(spark, folder, zone=DEFAULT_ZONE):
     return clean.clean_observations(_t(spark, folder).bronze(), zone)
 
 
+def quarantine_summary(spark, folder, zone=DEFAULT_ZONE):
+    """Rejected feed records per failed rule and log day."""
+    return clean.quarantine_summary(clean.rejected_observations(_t(spark, folder).bronze(), zone))
+
+
 def shape_gate(spark, folder):
     """Whether each feed record has the shape the publisher requires."""
     return gate.shape_gate(_t(spark, folder).bronze())

@@ -135,3 +135,13 @@ def test_lineage_is_carried(spark):
         "topic", "partition", "offset", F.unix_micros("kafka_timestamp").alias("ts")).first()
     assert (row.topic, row.partition, row.offset) == ("weather", 7, 42)
     assert row.ts == round(LOG_TIME.timestamp() * 1e6)
+
+
+def test_quarantine_summary_counts_each_failed_rule(spark, odd):
+    feed = bf.read(odd, "weather_feed")
+    counts = {}
+    for r in feed:
+        for rule in bf.reasons(bf.parse(r)):
+            k = (r["timestamp"].astimezone(dt.timezone.utc).date(), rule)
+            counts[k] = counts.get(k, 0) + 1
+    assert spark_bag(q.quarantine_summary(spark, odd)) == bf.bag([(*k, n) for k, n in counts.items()])
