@@ -183,3 +183,16 @@ SELECT latitude, longitude, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS lo
 FROM clean_observations
 GROUP BY 1, 2, 3
 """
+
+
+def feed_freshness(silver: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per location: the newest observation time Silver holds, against the
+    newest valid observation time and log time in the raw layer, to spot
+    stalled polls or a Silver stream falling behind. Locations on one side
+    only keep nulls on the other. Both sides are aggregated map-side before
+    the join on the location."""
+    held = silver.groupBy("latitude", "longitude").agg(F.max("weather_time").alias("silver_newest_time"))
+    fed = clean.groupBy("latitude", "longitude").agg(F.max("weather_time").alias("feed_newest_time"),
+                                                     F.max("kafka_timestamp").alias("feed_newest_log_time"))
+    return (held.join(fed, ["latitude", "longitude"], "full_outer")
+            .select("latitude", "longitude", "silver_newest_time", "feed_newest_time", "feed_newest_log_time"))

@@ -94,6 +94,12 @@ def late_arrivals(spark, folder, zone=DEFAULT_ZONE):
     return audit.late_arrivals(clean.clean_observations(_t(spark, folder).bronze(), zone))
 
 
+def feed_freshness(spark, folder, zone=DEFAULT_ZONE):
+    """Newest observation per location in Silver against the raw layer."""
+    t = _t(spark, folder)
+    return audit.feed_freshness(t.observations(), clean.clean_observations(t.bronze(), zone))
+
+
 def approx_distinct_keys(spark, folder, zone=DEFAULT_ZONE):
     """Estimated distinct observation times per location, to size Silver."""
     return audit.approx_distinct_times(clean.clean_observations(_t(spark, folder).bronze(), zone))

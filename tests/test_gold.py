@@ -107,3 +107,18 @@ def test_late_arrivals_match_row_by_row_model(spark, odd):
         for i, d in enumerate((1, 3, 7)):
             g[i + 1] += lag > dt.timedelta(days=d)
     assert spark_bag(q.late_arrivals(spark, odd)) == bf.bag([(*k, *v) for k, v in groups.items()])
+
+
+def test_feed_freshness_matches_row_by_row_model(spark, odd):
+    valid = [p for p in (bf.parse(r) for r in bf.read(odd, "weather_feed")) if not bf.reasons(p)]
+    held = {}
+    for o in bf.read(odd, "observations"):
+        k = (o["latitude"], o["longitude"])
+        held[k] = max(held.get(k, o["weather_time"]), o["weather_time"])
+    fed = {}
+    for p in valid:
+        k = (p["latitude"], p["longitude"])
+        t, lt = fed.get(k, (p["weather_time"], p["kafka_timestamp"]))
+        fed[k] = (max(t, p["weather_time"]), max(lt, p["kafka_timestamp"]))
+    expect = [(*k, held.get(k), *(fed.get(k) or (None, None))) for k in set(held) | set(fed)]
+    assert spark_bag(q.feed_freshness(spark, odd)) == bf.bag(expect)
