@@ -40,7 +40,9 @@ class Tables:
             splits = df.rdd.getNumPartitions()
         except Exception:
             return df
-        return df.repartition(cores) if splits < cores else df
+        # Hashing on the log position is deterministic on retry without the
+        # local sort a round-robin spread needs, and positions are unique.
+        return df.repartition(cores, "partition", "offset") if splits < cores else df
 
     def bronze(self) -> DataFrame:
         """The feed in Bronze row shape."""
