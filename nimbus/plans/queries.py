@@ -6,7 +6,6 @@ They compose the operators over the folder's tables (see
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nimbus.operators import audit, clean, gate, latest, merge, responses, rollup, serving
 from nimbus.plans.catalog import Tables

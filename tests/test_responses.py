@@ -60,3 +60,13 @@ def test_fetch_runs_one_call_per_request(spark):
     assert sorted(rows) == [1, 2, 3, 4, 5]
     assert rows[2].body == '{"latitude": 2.0}' and rows[3].status is None and "made up" in rows[3].error
     assert out.where(F.col("status") == 200).count() == 4
+
+
+def test_encoded_documents_write_null_members(spark):
+    import json
+
+    from nimbus.functions.json_doc import encode_json
+    df = spark.createDataFrame([("Tunis", None, 0.0)], "city string, note string, t double")
+    raw = df.select(encode_json(F.struct("city", "note", F.struct(F.col("t").alias("temperature_2m")).alias("current")))
+                    .alias("v")).first().v
+    assert json.loads(bytes(raw).decode("utf-8")) == {"city": "Tunis", "note": None, "current": {"temperature_2m": 0.0}}
