@@ -249,12 +249,12 @@ def rejected_responses(spark, folder):
     return spark.read.parquet(f"{run}/rejected")
 
 
-def poll_and_publish(spark, folder, topic=None):
+def poll_and_publish(spark, folder, topic=None, topic_partitions: int = 12):
     """Publish accepted poll answers to the topic; quarantine the rest.
 
     ``topic`` defaults to a file topic in the run folder. On the file topic a
-    message's partition follows its location and its offset is the
-    response id, which is unique and time-ordered.
+    message's partition follows its location (one of ``topic_partitions``)
+    and its offset is the response id, which is unique and time-ordered.
     """
     run = new_run_dir(spark, "publish")
     decided = responses.publish_decision(Tables(spark, folder).responses())
@@ -268,7 +268,7 @@ def poll_and_publish(spark, folder, topic=None):
         topic.publish(accepted.select(
             F.encode(F.col("value"), "UTF-8").alias("value"),
             F.lit(TOPIC).alias("topic"),
-            F.pmod(F.xxhash64("location_id"), F.lit(12)).cast("int").alias("partition"),
+            F.pmod(F.xxhash64("location_id"), F.lit(topic_partitions)).cast("int").alias("partition"),
             F.col("response_id").alias("offset"),
             F.col("requested_at").alias("timestamp"),
             F.lit(0).alias("timestamp_type")))

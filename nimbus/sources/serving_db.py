@@ -57,6 +57,10 @@ class JdbcServingSink:
     table: str = "weather_hourly"
     staging_table: str = "weather_hourly_staging"
     driver: str = "org.postgresql.Driver"
+    # At most this many concurrent connections load the staging table, each
+    # inserting in batches of ``batch_size`` rows.
+    write_connections: int = 8
+    batch_size: int = 10_000
 
     @classmethod
     def from_env(cls, environ=os.environ, **kwargs) -> "JdbcServingSink":
@@ -73,6 +77,8 @@ class JdbcServingSink:
          .option("user", self.user).option("password", self.password)
          .option("driver", self.driver)
          .option("createTableColumnTypes", "hour VARCHAR(19)")
+         .option("numPartitions", self.write_connections)
+         .option("batchsize", self.batch_size)
          .mode("overwrite").save())
 
     def export(self, spark: SparkSession, gold: DataFrame, zone: str = DEFAULT_ZONE) -> int:
