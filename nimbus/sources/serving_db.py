@@ -1,6 +1,6 @@
 """The serving table: staged in full, then upserted changed-only.
 
-Two sinks share one contract. :class:`JdbcServingSink` targets PostgreSQL:
+Two sinks share one interface. :class:`JdbcServingSink` targets PostgreSQL:
 Gold is written to a staging table over JDBC (hour as wall-clock text, so no
 driver can shift it), then one set-based ``INSERT ... ON CONFLICT`` runs in a
 single transaction that rolls back and re-raises on error.
