@@ -122,3 +122,16 @@ def test_feed_freshness_matches_row_by_row_model(spark, odd):
         fed[k] = (max(t, p["weather_time"]), max(lt, p["kafka_timestamp"]))
     expect = [(*k, held.get(k), *(fed.get(k) or (None, None))) for k in set(held) | set(fed)]
     assert spark_bag(q.feed_freshness(spark, odd)) == bf.bag(expect)
+
+
+def test_gated_paths_match_row_by_row_model(spark, odd):
+    feed = bf.read(odd, "weather_feed")
+    parsed = [(bf.gate(r["value"]), bf.parse(r)) for r in feed]
+    matrix = {}
+    for passed, p in parsed:
+        k = (passed, not bf.reasons(p))
+        matrix[k] = matrix.get(k, 0) + 1
+    assert spark_bag(q.gate_filter_matrix(spark, odd)) == bf.bag([(*k, n) for k, n in matrix.items()])
+    winners = bf.latest([p for passed, p in parsed if passed and not bf.reasons(p)])
+    expect = [(k[0], k[1], k[2], *v) for k, v in bf.rollup(winners).items()]
+    assert spark_bag(q.gated_hourly_stats(spark, odd).drop("updated_at")) == bf.bag(expect)
