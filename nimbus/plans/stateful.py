@@ -196,7 +196,7 @@ def serving_export(spark, folder, zone=DEFAULT_ZONE):
     run = new_run_dir(spark, "serving-export")
     t = Tables(spark, folder)
     sink = TableServingSink(f"{run}/serving", f"{run}/staging")
-    write_table(t.serving(), sink.path)
+    sink.create_from(t.serving())
     affected = sink.export(spark, t.gold(), zone)
     print(f"serving upsert: {affected} row(s) affected")
     return sink.read(spark)
@@ -221,7 +221,7 @@ def end_to_end_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     _silver_from(spark, t.observations(), paths.silver)
     _gold_from(spark, t.gold(), paths.gold)
     sink = TableServingSink(f"{run}/serving", f"{run}/staging")
-    write_table(t.serving(), sink.path)
+    sink.create_from(t.serving())
     refresh_all(spark, feed_topic(folder), paths, sink, as_of, zone, SILVER_FILES_PER_TRIGGER)
     return sink.read(spark)
 

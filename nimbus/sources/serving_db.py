@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators.serving import serving_upsert, staging_rows
-from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS, GOLD_METRICS, SERVING_SCHEMA
-from nimbus.sources.tables import read_table, write_table
+from nimbus.operators.serving import serving_change_set, serving_upsert, staging_rows
+from nimbus.schemas import DATE_PARTITION, DEFAULT_ZONE, GOLD_COLUMNS, GOLD_METRICS, SERVING_SCHEMA
+from nimbus.sources.tables import read_table, upsert_partitioned, write_table
 from nimbus.sources.workspace import delete_own_path, new_run_dir
 
 # The five settings a JDBC export needs, all required.
@@ -106,7 +106,8 @@ class JdbcServingSink:
 
 @dataclass
 class TableServingSink:
-    """Serving table kept as Parquet at ``path``; staging at ``staging_path``."""
+    """Serving table kept as Parquet at ``path``, partitioned by the date of
+    its wall-clock hour; staging at ``staging_path``."""
 
     path: str
     staging_path: str
@@ -114,6 +115,11 @@ class TableServingSink:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, SERVING_SCHEMA).select(*GOLD_COLUMNS)
 
+    def create_from(self, rows: DataFrame) -> None:
+        """Write serving rows as the table's whole content."""
+        write_table(rows.select(*GOLD_COLUMNS).withColumn(DATE_PARTITION, _serving_date(rows)),
+                    self.path, DATE_PARTITION)
+
     def stage(self, gold: DataFrame, zone: str) -> None:
         """Replace the staging table with all of Gold, hour as wall-clock text."""
         write_table(staging_rows(gold, zone), self.staging_path)
@@ -121,20 +127,27 @@ class TableServingSink:
     def export(self, spark: SparkSession, gold: DataFrame, zone: str = DEFAULT_ZONE) -> int:
         """Stage Gold, then write new and changed hours; returns affected rows.
 
-        The new content is computed from the staging table and the current
-        serving rows, written to a run folder, and only then swapped in, so a
-        failure before the swap leaves the serving table unchanged. A missing
-        serving table is created.
+        Only the change set is merged, so only the dates it touches are
+        rewritten; it is written to a run folder first, so a failure before
+        the swap leaves the serving table unchanged. A missing serving table
+        is created.
         """
         self.stage(gold, zone)
         staged = spark.read.parquet(self.staging_path).withColumn(
             "hour", F.col("hour").cast("timestamp_ntz"))
-        current = self.read(spark)
-        result = new_run_dir(spark, "serving")
-        serving_upsert(staged, current).write.parquet(result)
-        merged = spark.read.parquet(result)
-        affected = merged.where("written").count()
-        write_table(merged.select(*GOLD_COLUMNS), self.path)
-        delete_own_path(spark, result)
+        changes_path = new_run_dir(spark, "serving-changes")
+        serving_change_set(staged.select(*GOLD_COLUMNS), self.read(spark)).write.parquet(changes_path)
+        changes = spark.read.parquet(changes_path)
+        affected = changes.count()
+        upsert_partitioned(spark, self.path, changes, _replace_on_key, GOLD_COLUMNS,
+                           DATE_PARTITION, _serving_date)
+        delete_own_path(spark, changes_path)
         return affected
 
+
+def _replace_on_key(target: DataFrame, changes: DataFrame) -> DataFrame:
+    return serving_upsert(changes, target).drop("written")
+
+
+def _serving_date(df: DataFrame):
+    return df["hour"].cast("date")

@@ -36,7 +36,7 @@ def test_export_twice_affects_nothing_the_second_time(spark, small):
     run = new_run_dir(spark, "test-serving")
     sink = TableServingSink(f"{run}/serving", f"{run}/staging")
     g = spark.read.parquet(f"{small}/gold_hourly.parquet")
-    spark.read.parquet(f"{small}/serving_hourly.parquet").write.parquet(sink.path)
+    sink.create_from(spark.read.parquet(f"{small}/serving_hourly.parquet"))
     first = sink.export(spark, g)
     assert first == serving.serving_change_set(serving.serving_form(g), spark.read.parquet(f"{small}/serving_hourly.parquet")).count()
     assert first > 0
