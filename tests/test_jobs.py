@@ -26,3 +26,18 @@ def test_bootstraps_equal_their_batch_definitions(spark, small):
     assert spark_bag(st.bronze_ingest(spark, small)) == spark_bag(q.decode_envelope(spark, small))
     for name in ["silver_refresh", "silver_resume", "silver_replay"]:
         assert spark_bag(getattr(st, name)(spark, small)) == spark_bag(q.merge_newer_wins(spark, small)), name
+
+
+def test_published_answers_stream_into_bronze(spark, small):
+    from nimbus.sources.topic import FileTopic
+    from nimbus.sources.workspace import new_run_dir
+    from nimbus.streaming.bronze import read_bronze, run_bronze
+    from nimbus.streaming.runmode import AVAILABLE_NOW
+    run = new_run_dir(spark, "test-publish")
+    topic = FileTopic(f"{run}/topic")
+    accepted = st.poll_and_publish(spark, small, topic=topic)
+    run_bronze(spark, topic, f"{run}/bronze", f"{run}/cp", AVAILABLE_NOW)
+    bronze = read_bronze(spark, f"{run}/bronze")
+    assert bronze.count() == accepted.count() > 0
+    assert spark_bag(bronze.select("raw_json")) == spark_bag(accepted.select("value"))
+    assert bronze.where("kafka_key IS NOT NULL").count() == 0
