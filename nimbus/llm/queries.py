@@ -1,8 +1,15 @@
 """The corpus jobs over one folder of tables, each ``(spark, folder) -> DataFrame``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nimbus.llm.mixing import mix_sources
 from nimbus.llm.near_dedup import near_duplicates
+from nimbus.llm.quality_rules import apply_quality_rules
+from nimbus.llm.ring_shards import shard_documents
+from nimbus.llm.secret_scan import KINDS, scan_secrets
+from nimbus.llm.tables import RunTables
+from nimbus.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,3 +19,44 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, on two-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), width=2)
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures, and whether the quality rules keep it."""
+    return apply_quality_rules(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back."""
+    path = RunTables(spark, "web-archive").path("archives")
+    write_archives(table(spark, folder, "pages"), path)
+    return read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards whose row counts differ by one at most."""
+    placed = shard_documents(table(spark, folder, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "home_shard")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of sources takes."""
+    return mix_sources(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def _listed(spans: Column) -> Column:
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of its secrets and their number by kind."""
+    found = scan_secrets(table(spark, folder, "documents"))
+    of_kind = lambda k: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(k))).cast("bigint").alias(f"n_{k}")
+    known = F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(_listed(known).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
+                        of_kind("random"))
