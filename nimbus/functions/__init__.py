@@ -2,7 +2,6 @@
 
 from nimbus.functions.compare import metrics_differ, newer_version, null_safe_same
 from nimbus.functions.json_doc import (
-    current_keys,
     encode_json,
     is_json_value,
     parse_payload,
@@ -17,7 +16,7 @@ from nimbus.functions.timeutil import (
 )
 
 __all__ = [
-    "current_keys", "encode_json", "hour_in_zone", "is_json_value", "metrics_differ",
+    "encode_json", "hour_in_zone", "is_json_value", "metrics_differ",
     "newer_version", "null_safe_same", "parse_local_time", "parse_payload",
     "passes_shape_gate", "utc_date", "wall_clock", "wall_clock_text",
 ]

@@ -1,69 +1,85 @@
-"""JSON document expressions: typed parse, key presence, validity and encoding."""
+"""JSON document expressions: typed parse, key presence, validity and encoding.
+
+One rule decides everywhere whether a text is JSON. Spark's parser stops after
+the first complete value, so the text is parsed as the one element of an array
+in an object that ends with a marker: the marker is only reached, and the array
+has one element, if the text is one value with nothing after it. Quotes must be double; the bare tokens NaN and Infinity are
+numbers; a repeated member name is allowed.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nimbus.schemas import CORRUPT_RECORD, PAYLOAD_DDL, REQUIRED_CURRENT_KEYS
+from nimbus.schemas import CORRUPT_RECORD, PAYLOAD_TYPE, REQUIRED_CURRENT_KEYS
 
-_CORRUPT_OPTION = {"columnNameOfCorruptRecord": CORRUPT_RECORD}
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
+# No document has a member of this name, so only the end of the text shows it.
+_END = "nimbus_end_of_document"
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse a document against the payload schema, permissively.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also inside a filter."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-    A field of the wrong JSON type (humidity ``60.0`` or ``"60"`` for an
-    integer) nulls only itself, and a ``current`` that is not an object nulls
-    only ``current``; either also fills the corrupt-record field. Use
-    :func:`keep_well_formed` to null every field of a broken document.
-    """
-    return F.from_json(text, PAYLOAD_DDL, _CORRUPT_OPTION)
 
+def _parse(text: Column, document_type: str = "STRING") -> Column:
+    fields = f"documents ARRAY<{document_type}>, {_END} BOOLEAN, {CORRUPT_RECORD} STRING"
+    return F.from_json(F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_END}":true}}')), fields, _OPTIONS)
 
-def is_well_formed_object(text: Column) -> Column:
-    """True when the text is one syntactically valid JSON object.
 
-    Every member is read as text, so no value can fail a type conversion and
-    only a syntax error (or a non-object) fills the corrupt-record field.
-    Bare ``NaN`` and ``Infinity`` tokens are accepted.
-    """
-    probe = F.from_json(text, f"_probe STRING, {CORRUPT_RECORD} STRING", _CORRUPT_OPTION)
-    return text.isNotNull() & probe.isNotNull() & probe.getField(CORRUPT_RECORD).isNull()
+def _document(parsed: Column) -> Column:
+    return F.get(parsed["documents"], 0)
 
 
-def keep_well_formed(doc: Column, text: Column) -> Column:
-    """``doc`` when the source text is well formed, else null.
+def _faultless(parsed: Column) -> Column:
+    whole = parsed[_END] & (F.size(parsed["documents"]) == 1) & parsed[CORRUPT_RECORD].isNull()
+    return F.coalesce(whole, F.lit(False))
 
-    Spark keeps the fields read before a syntax error; a broken document must
-    instead null them all. The second, type-free parse runs only for the rare
-    rows whose typed parse flagged a problem.
-    """
-    suspect = doc.getField(CORRUPT_RECORD).isNotNull()
-    return F.when(~suspect | is_well_formed_object(text), doc)
+
+def is_json_value(text: Column) -> Column:
+    """True when the text holds one JSON value of any kind, white space around
+    it allowed; false for null, empty or malformed text."""
+    return _let(_parse(text), _faultless)
 
 
-def current_keys(text: Column) -> Column:
-    """The member names of the document's ``current`` object.
+def parse_payload(text: Column) -> Column:
+    """The document's fields as the payload declares them, or null.
 
-    Null unless the text is a well-formed JSON object whose ``current`` is an
-    object. A typed struct cannot tell a missing key from a null value, so the
-    object is read as a map and only its keys are kept.
+    A field of the wrong JSON type (humidity ``60.0`` or ``"60"``, a numeric
+    time zone) nulls only itself, and a ``current`` that is not an object nulls
+    only ``current``. A broken text or one that is not an object is null. A
+    second parse, which reads no values, tells mistyped fields from broken text
+    and runs only for the rare rows whose typed parse found a fault.
     """
-    parsed = F.from_json(text, f"current MAP<STRING, STRING>, {CORRUPT_RECORD} STRING", _CORRUPT_OPTION)
-    return F.when(parsed.getField(CORRUPT_RECORD).isNull(), F.map_keys(parsed.getField("current")))
+    return _let(_parse(text, PAYLOAD_TYPE), lambda p: F.when(_faultless(p) | is_json_value(text), _document(p)))
 
 
-def passes_shape_gate(text: Column) -> Column:
-    """True when the text is a non-empty JSON object whose ``current`` is a
-    non-empty object holding every required key; values are not examined."""
-    keys = current_keys(text)
-    required = F.array(*[F.lit(k) for k in REQUIRED_CURRENT_KEYS])
-    return F.coalesce((F.size(keys) > 0) & (F.size(F.array_except(required, keys)) == 0), F.lit(False))
+def json_string(value: Column) -> Column:
+    """A VARIANT value as text if the document held a string there, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def is_json_value(text: Column) -> Column:
-    """True when the text holds one JSON value of any kind, white space around
-    it allowed; false for null, empty or malformed text."""
-    return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
+def number_not_text(number: Column, text: Column, path: str) -> Column:
+    """``number`` unless the document held it as the *text* "NaN" or "Infinity",
+    which Spark reads as numbers too. Ordinary numbers are not looked at twice."""
+    nested = "VARIANT"
+    for name in reversed(path.split(".")):
+        nested = f"STRUCT<{name}: {nested}>"
+    value = _document(_parse(text, nested))
+    for name in path.split("."):
+        value = value[name]
+    odd = F.isnan(number) | (F.abs(number) == F.lit(float("inf")))
+    return F.when(~F.coalesce(odd, F.lit(False)) | (F.schema_of_variant(value) != "STRING"), number)
+
+
+def passes_shape_gate(text: Column) -> Column:
+    """True when the text is a JSON object whose ``current`` is an object
+    holding every required key; values are not examined."""
+    required = F.array(*[F.lit(k) for k in REQUIRED_CURRENT_KEYS])
+    return _let(_parse(text, "STRUCT<current: MAP<STRING, STRING>>"), lambda p: _faultless(p) & F.coalesce(
+        F.size(F.array_except(required, F.map_keys(_document(p)["current"]))) == 0, F.lit(False)))
 
 
 def encode_json(record: Column) -> Column:

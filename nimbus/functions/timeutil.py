@@ -37,10 +37,13 @@ def parse_local_time(text: Column, zone: str, strict: bool = False) -> Column:
 
 def hour_in_zone(ts: Column, zone: str) -> Column:
     """The instant at which the hour holding ``ts`` starts, hours being cut on
-    the wall clock of ``zone`` (so half-hour zones cut at :30 UTC)."""
-    shifted = F.unix_micros(F.from_utc_timestamp(ts, zone))
-    floored = F.timestamp_micros(shifted - F.pmod(shifted, F.lit(_HOUR_MICROS)))
-    return F.to_utc_timestamp(floored, zone)
+    the wall clock of ``zone`` (so half-hour zones cut at :30 UTC).
+
+    The time since the full local hour is taken off the instant itself, so the
+    two hours that share a wall-clock hour when clocks go back stay apart.
+    """
+    local = F.unix_micros(F.from_utc_timestamp(ts, zone))
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(local, F.lit(_HOUR_MICROS)))
 
 
 def wall_clock(ts: Column, zone: str) -> Column:

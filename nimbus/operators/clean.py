@@ -7,7 +7,7 @@ same code serves batch jobs and stream micro-batches.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.json_doc import keep_well_formed, parse_payload
+from nimbus.functions.json_doc import json_string, number_not_text, parse_payload
 from nimbus.functions.timeutil import parse_local_time
 from nimbus.schemas import DEFAULT_ZONE, LINEAGE, SILVER_COLUMNS
 
@@ -32,19 +32,18 @@ def flatten_payload(bronze: DataFrame, carry: list, zone: str = DEFAULT_ZONE,
     raw = F.col("raw_json")
     text = [] if "raw_json" in carry else [raw]
     parsed = bronze.select(*carry, *text, F.inline(F.array(F.struct(parse_payload(raw).alias("doc")))))
-    checked = parsed.select(
-        *carry, F.inline(F.array(F.struct(keep_well_formed(F.col("doc"), raw).alias("doc")))))
     doc, cur = F.col("doc"), F.col("doc.current")
-    return checked.select(
+    number = lambda parent, path: number_not_text(parent.getField(path.split(".")[-1]), raw, path).alias(path.split(".")[-1])
+    return parsed.select(
         *carry,
-        doc.getField("latitude").alias("latitude"),
-        doc.getField("longitude").alias("longitude"),
-        doc.getField("timezone").alias("timezone"),
-        doc.getField("elevation").alias("elevation"),
+        number(doc, "latitude"),
+        number(doc, "longitude"),
+        json_string(doc.getField("timezone")).alias("timezone"),
+        number(doc, "elevation"),
         parse_local_time(cur.getField("time"), zone, strict_time).alias("weather_time"),
-        cur.getField("temperature_2m").alias("temperature_2m"),
+        number(cur, "current.temperature_2m"),
         cur.getField("relative_humidity_2m").alias("relative_humidity_2m"),
-        cur.getField("wind_speed_10m").alias("wind_speed_10m"),
+        number(cur, "current.wind_speed_10m"),
         cur.getField("weather_code").alias("weather_code"),
     )
 

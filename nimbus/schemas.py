@@ -35,15 +35,13 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("kafka_timestamp", T.TimestampType()),
 ])
 
-# The document fields Silver keeps, typed as the payload declares them. The
-# corrupt-record column makes a syntactically broken document null every
-# field, while a single mistyped field still nulls only itself.
+# The document fields Silver keeps, typed as the payload declares them. The time
+# zone keeps its JSON type, as Spark would turn any value into text.
 CORRUPT_RECORD = "_corrupt_record"
-PAYLOAD_DDL = (
-    "latitude DOUBLE, longitude DOUBLE, timezone STRING, elevation DOUBLE, "
-    "current STRUCT<time: STRING, interval: INT, temperature_2m: DOUBLE, "
-    "relative_humidity_2m: INT, wind_speed_10m: DOUBLE, weather_code: INT>, "
-    f"{CORRUPT_RECORD} STRING"
+PAYLOAD_TYPE = (
+    "STRUCT<latitude: DOUBLE, longitude: DOUBLE, timezone: VARIANT, elevation: DOUBLE, "
+    "current: STRUCT<time: STRING, temperature_2m: DOUBLE, "
+    "relative_humidity_2m: INT, wind_speed_10m: DOUBLE, weather_code: INT>>"
 )
 
 # Keys the publisher requires inside the document's `current` object.

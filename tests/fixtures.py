@@ -1,34 +1,22 @@
-"""Hand-built Bronze rows around one default observation document."""
+"""Bronze rows built by the tests from invented observation documents."""
 
-import copy
 import datetime as dt
 import json
 
 from nimbus.schemas import BRONZE_SCHEMA
 
 UTC = dt.timezone.utc
-LOG_TIME = dt.datetime(2026, 9, 22, 10, 0, tzinfo=UTC)
+LOG_TIME = dt.datetime(2026, 3, 14, 8, 1, 30, tzinfo=UTC)
+_PLACE = {"latitude": -41.28125, "longitude": 174.78125, "timezone": "Pacific/Auckland", "elevation": 31.0}
+_READING = {"time": "2026-03-14T08:45", "interval": 900, "temperature_2m": 16.4, "relative_humidity_2m": 77,
+            "wind_speed_10m": 23.8, "weather_code": 3}
 
-DEFAULT_DOC = {
-    "latitude": 36.8, "longitude": 10.1, "timezone": "Africa/Tunis", "elevation": 10.0,
-    "current": {"time": "2026-09-22T12:15", "temperature_2m": 20.0, "relative_humidity_2m": 60,
-                "wind_speed_10m": 4.0, "weather_code": 1},
-}
 
-
-def doc(**changes):
-    """The default document with top-level or ``current`` fields changed.
-
-    A value of ``...`` removes the field.
-    """
-    d = copy.deepcopy(DEFAULT_DOC)
-    for name, value in changes.items():
-        target = d if name in d else d["current"]
-        if value is ...:
-            target.pop(name, None)
-        else:
-            target[name] = value
-    return json.dumps(d, allow_nan=True)
+def doc(**fields):
+    """The text of a valid document with some fields given another value, or
+    left out if the value is ``...``."""
+    given = lambda part: {k: v for k, v in {**part, **{f: x for f, x in fields.items() if f in part}}.items() if v is not ...}
+    return json.dumps({**given(_PLACE), "current": given(_READING)})
 
 
 def bronze(spark, texts, log_times=None, offsets=None, partitions=None):

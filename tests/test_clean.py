@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from nimbus.functions import passes_shape_gate
 from nimbus.operators import clean, gate
 from nimbus.plans import queries as q
 from nimbus.plans.catalog import Tables
@@ -16,17 +17,44 @@ def kept_offsets(df):
     return sorted(r.offset for r in df.select("offset").collect())
 
 
-def test_rejects_bounds_and_missing_values(spark):
-    texts = [doc(), doc(relative_humidity_2m=-1), doc(relative_humidity_2m=101), doc(wind_speed_10m=-1.0),
-             doc(temperature_2m=None), doc(time=None), "{}"]
-    out = clean.clean_observations(bronze(spark, texts))
-    assert kept_offsets(out) == [0]
-    assert out.first().temperature_2m == 20.0
+# Each rule just within its limit, just beyond it, and without a value.
+RULE_CASES = [
+    ("relative_humidity_2m", [0, 100], [-1, 101, None, ...]),
+    ("wind_speed_10m", [0.0, 0.1, 300], [-0.1, None, ...]),
+    ("temperature_2m", [0.0, -89.2, 56.7], [None, ..., "16.4"]),
+    ("elevation", [0, -430.5], [None, ...]),
+    ("latitude", [0.0, 90], [None, ..., [1]]),
+    ("longitude", [-180, 0.0], [None, ..., {}]),
+    ("timezone", ["", "GMT"], [None, ..., 1, ["GMT"]]),
+    ("time", ["2026-01-01T00:00"], [None, ..., "", 20260101]),
+]
+
+
+@pytest.mark.parametrize("field,good,bad", RULE_CASES)
+def test_each_rule_at_its_limits(spark, field, good, bad):
+    texts = [doc(**{field: value}) for value in good + bad]
+    assert kept_offsets(clean.clean_observations(bronze(spark, texts))) == list(range(len(good)))
+
+
+# Text that goes wrong after a valid start, made up for the test.
+@pytest.mark.parametrize("text", [doc() + " trailing", doc() + doc(), doc() + ',"more":1', doc()[:-1], doc().replace('"', "'"),
+                                  "{}],[{}", doc() + "]"])
+def test_text_that_is_not_one_document_is_broken(spark, text):
+    row = clean.parse_flatten(bronze(spark, [text])).first()
+    assert all(row[c] is None for c in bf.SILVER[:9])
+    assert not gate.shape_gate(bronze(spark, [text])).first().passed
 
 
-def test_boundary_values_pass(spark):
-    texts = [doc(temperature_2m=0.0, relative_humidity_2m=0, wind_speed_10m=0.0), doc(relative_humidity_2m=100)]
-    assert kept_offsets(clean.clean_observations(bronze(spark, texts))) == [0, 1]
+def test_number_tokens_and_number_texts_differ(spark):
+    token, text = doc(wind_speed_10m=math.nan), doc(wind_speed_10m="NaN", elevation="Infinity")
+    first, second = clean.parse_flatten(bronze(spark, [token, text])).orderBy("offset").collect()
+    assert math.isnan(first.wind_speed_10m)
+    assert second.wind_speed_10m is None and second.elevation is None and second.temperature_2m == first.temperature_2m
+
+
+def test_gate_parses_each_document_once(spark):
+    plan = bronze(spark, [doc()]).where(passes_shape_gate(F.col("raw_json")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def test_null_weather_code_and_nan_wind_are_kept(spark):
@@ -41,7 +69,7 @@ def test_broken_json_and_mistyped_humidity_are_dropped(spark):
              doc(relative_humidity_2m="60")]
     parsed = clean.parse_flatten(bronze(spark, texts)).orderBy("offset").collect()
     assert all(parsed[0][c] is None for c in bf.SILVER[:9])
-    assert parsed[1].relative_humidity_2m is None and parsed[1].temperature_2m == 20.0
+    assert parsed[1].relative_humidity_2m is None and parsed[1].temperature_2m == 16.4
     assert parsed[2].relative_humidity_2m is None
     assert clean.clean_observations(bronze(spark, texts)).count() == 0
 
@@ -104,6 +132,16 @@ def test_gate_and_filter_disagree_by_design(spark):
     assert got == {(True, True): 1, (True, False): 1, (False, True): 1, (False, False): 1}
 
 
+@pytest.mark.parametrize("name,passes", [
+    ("filter_required", lambda r: all(r[c] is not None for c in bf.REQUIRED)),
+    ("filter_humidity_range", lambda r: r["relative_humidity_2m"] is not None and 0 <= r["relative_humidity_2m"] <= 100),
+    ("filter_wind_lower_bound", lambda r: r["wind_speed_10m"] is not None and not r["wind_speed_10m"] < 0),
+])
+def test_single_rules_match_row_by_row_model(spark, odd, name, passes):
+    parsed = [bf.parse(r) for r in bf.read(odd, "weather_feed")]
+    assert spark_bag(getattr(q, name)(spark, odd)) == bf.bag([[p[c] for c in bf.SILVER] for p in parsed if passes(p)])
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_parse_clean_and_gate_match_row_by_row_model(spark, request, scale):
     folder = request.getfixturevalue(scale)

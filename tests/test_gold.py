@@ -5,7 +5,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from nimbus.functions.timeutil import hour_in_zone
-from nimbus.operators import clean, merge, rollup
+from nimbus.operators import audit, clean, merge, rollup
 from nimbus.plans import queries as q
 from nimbus.schemas import GOLD_SCHEMA
 from tests import bruteforce as bf
@@ -22,16 +22,24 @@ def silver(spark, readings):
     return clean.clean_observations(bronze(spark, texts))
 
 
-def test_hourly_metrics_and_hour_boundary(spark):
-    s = silver(spark, [("2026-09-22T12:15", 10.0, 40, 2.0), ("2026-09-22T12:45", 30.0, 80, 6.0),
-                       ("2026-09-22T13:00", 20.0, 60, 4.0)])
-    rows = rollup.hourly_rollup(s, AS_OF).orderBy("hour").collect()
-    first, second = rows
-    assert (first.avg_temperature, first.min_temperature, first.max_temperature) == (20.0, 10.0, 30.0)
-    assert (first.avg_humidity, first.avg_wind_speed, first.max_wind_speed, first.observation_count) == (60.0, 4.0, 6.0, 2)
-    assert second.observation_count == 1
-    hours = rollup.hourly_rollup(s, AS_OF).select(F.unix_micros("hour").alias("h")).orderBy("h").collect()
-    assert [r.h for r in hours] == [round(dt.datetime(2026, 9, 22, h, tzinfo=UTC).timestamp() * 1e6) for h in (11, 12)]
+def test_hours_are_cut_at_the_full_hour_and_summed_up(spark):
+    s = silver(spark, [("2026-03-14T05:59", -3.5, 91, 0.0), ("2026-03-14T06:00", -2.0, 90, 7.5), ("2026-03-14T06:15", 1.0, 70, 0.5),
+                       ("2026-03-14T06:59:59", 2.5, 80, 1.0)])
+    got = {r.h: r for r in rollup.hourly_rollup(s, AS_OF).withColumn("h", F.unix_micros("hour")).collect()}
+    before, hour = [round(dt.datetime(2026, 3, 14, h, tzinfo=UTC).timestamp() * 1e6) for h in (4, 5)]
+    assert set(got) == {before, hour} and got[before].observation_count == 1
+    r = got[hour]
+    assert (r.min_temperature, r.avg_temperature, r.max_temperature) == (-2.0, 0.5, 2.5)
+    assert (r.avg_humidity, r.avg_wind_speed, r.max_wind_speed, r.observation_count) == (80.0, 3.0, 7.5, 3)
+
+
+def test_the_hour_that_clocks_repeat_stays_two_hours(spark):
+    # Clocks in Paris go back from 03:00 to 02:00 at 01:00 UTC on 25 October.
+    texts = [doc(time=f"2026-10-25T{h}:30:00+00:00") for h in ("00", "01")]
+    fresh = rollup.hourly_rollup(clean.clean_observations(bronze(spark, texts)), AS_OF, "Europe/Paris")
+    assert fresh.count() == 2
+    broken = {r.rule: r.violations for r in audit.serving_contract(fresh, "Europe/Paris").collect()}
+    assert broken["duplicate_key"] == 1
 
 
 def test_nan_ranks_above_every_number(spark):

@@ -39,10 +39,11 @@ def test_offset_then_partition_break_ties(spark):
     assert rows[0].partition == 4
 
 
-def test_keys_differ_by_location(spark):
-    texts = [doc(temperature_2m=10.0), doc(temperature_2m=30.0), doc(latitude=40.0)]
-    rows = latest.latest_per_key(clean.clean_observations(bronze(spark, texts, offsets=[0, 1, 2]))).collect()
-    assert sorted((r.latitude, r.temperature_2m) for r in rows) == [(36.8, 30.0), (40.0, 20.0)]
+def test_place_and_time_together_make_the_key(spark):
+    texts = [doc(longitude=5.5, temperature_2m=1.0), doc(longitude=-5.5), doc(longitude=5.5, time="2026-03-14T09:00"),
+             doc(longitude=5.5, temperature_2m=2.0)]
+    rows = latest.latest_per_key(clean.clean_observations(bronze(spark, texts))).collect()
+    assert sorted(r.offset for r in rows) == [1, 2, 3]
 
 
 def test_offset_time_and_plain_time_name_one_key(spark):
