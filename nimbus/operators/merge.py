@@ -79,6 +79,12 @@ def merge_decisions(target: DataFrame, source: DataFrame) -> DataFrame:
     return per_key.select(*SILVER_KEY, action.alias("action"))
 
 
+def silver_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows an upsert inserts or puts in place of an older version."""
+    written = merge_decisions(target, source).where("action <> 'keep'")
+    return source.join(written, SILVER_KEY, "left_semi").select(*SILVER_COLUMNS)
+
+
 def touched_hours(target: DataFrame, source: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distinct Gold keys (hour, latitude, longitude) of rows an upsert writes.
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators.envelope import decode_envelope
 
+FEED_PARTITIONS_CONF = "spark.nimbus.feedPartitions"
+
 
 class Tables:
     """Reads the layer tables of a folder; nothing is read until asked."""
@@ -26,23 +28,15 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def feed(self) -> DataFrame:
-        """Raw topic records.
+        """Raw topic records, in the splits of the scan.
 
-        JSON parsing is row-local work that runs before any shuffle, so a feed
-        arriving in fewer splits than the session has cores (one small file,
-        one row group) is spread over them first. A large feed keeps the
-        scan's splits. Tables whose first step is a join or an aggregation
-        are left alone: that shuffle spreads them anyway.
+        A feed that lies in too few files for the cluster can be dealt out
+        before it is parsed: set ``spark.nimbus.feedPartitions`` to the number
+        of parts. Hashing on the log position is the same on every retry.
         """
-        df = self.read(self.FEED)
-        try:
-            cores = self.spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            return df
-        # Hashing on the log position is deterministic on retry without the
-        # local sort a round-robin spread needs, and positions are unique.
-        return df.repartition(cores, "partition", "offset") if splits < cores else df
+        parts = self.spark.conf.get(FEED_PARTITIONS_CONF, None)
+        feed = self.read(self.FEED)
+        return feed.repartition(int(parts), "partition", "offset") if parts else feed
 
     def bronze(self) -> DataFrame:
         """The feed in Bronze row shape."""

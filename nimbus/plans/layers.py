@@ -5,18 +5,27 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators.latest import latest_per_key
-from nimbus.operators.merge import merge_changed_only, merge_newer_wins
+from nimbus.operators.merge import gold_changes, merge_changed_only, merge_newer_wins, silver_changes
 from nimbus.operators.rollup import hourly_rollup
 from nimbus.schemas import (
     DATE_PARTITION,
     DEFAULT_ZONE,
     GOLD_COLUMNS,
     GOLD_KEY,
+    GOLD_METRICS,
     GOLD_SCHEMA,
     SILVER_COLUMNS,
+    SILVER_KEY,
     SILVER_SCHEMA,
 )
-from nimbus.sources.tables import read_table, table_exists, upsert_partitioned, write_table
+from nimbus.sources.tables import UpsertRule, read_table, table_exists, upsert_partitioned, write_table
+
+NEWER_WINS = UpsertRule(
+    SILVER_KEY, SILVER_COLUMNS, silver_changes, merge_newer_wins,
+    "(s.kafka_timestamp, s.offset, s.partition) > (t.kafka_timestamp, t.offset, t.partition)")
+CHANGED_ONLY = UpsertRule(
+    GOLD_KEY, GOLD_COLUMNS, gold_changes, merge_changed_only,
+    " OR ".join(f"NOT (t.{m} <=> s.{m})" for m in GOLD_METRICS))
 
 
 class SilverTable:
@@ -51,15 +60,10 @@ class SilverTable:
         batch writes nothing and creates no table. A batch applied twice
         changes nothing the second time. Returns whether anything was written.
         """
-        source = latest_per_key(clean_batch).persist()
-        try:
-            written = upsert_partitioned(self.spark, self.path, source, merge_newer_wins,
-                                         SILVER_COLUMNS, DATE_PARTITION, _silver_date, self.fmt,
-                                         exists=True if self._exists else None)
-            self._exists = self._exists or written
-            return written
-        finally:
-            source.unpersist()
+        written = upsert_partitioned(self.spark, self.path, latest_per_key(clean_batch), NEWER_WINS, DATE_PARTITION,
+                                     _silver_date, self.fmt, exists=True if self._exists else None)
+        self._exists = self._exists or written
+        return written
 
     def read_dates(self, dates: list) -> DataFrame:
         """Rows of the given partition dates only (pruned at the scan)."""
@@ -85,19 +89,19 @@ class GoldTable:
         write_table(rows.select(*GOLD_COLUMNS).withColumn(DATE_PARTITION, _gold_date(rows)),
                     self.path, DATE_PARTITION, self.fmt)
 
-    def upsert(self, fresh: DataFrame) -> None:
-        """Changed-only upsert of rollup rows; creates the table when absent."""
-        upsert_partitioned(self.spark, self.path, fresh, merge_changed_only,
-                           GOLD_COLUMNS, DATE_PARTITION, _gold_date, self.fmt)
+    def upsert(self, fresh: DataFrame) -> bool:
+        """Changed-only upsert of rollup rows; creates the table when absent.
+        Returns whether anything was written."""
+        return upsert_partitioned(self.spark, self.path, fresh, CHANGED_ONLY, DATE_PARTITION, _gold_date, self.fmt)
 
     def refresh(self, silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE,
-                only_keys: DataFrame = None) -> None:
+                only_keys: DataFrame = None) -> bool:
         """Roll Silver up and upsert the result; with ``only_keys``, only those
         (hour, latitude, longitude) keys are recomputed and merged."""
         fresh = hourly_rollup(silver, as_of, zone)
         if only_keys is not None:
             fresh = fresh.join(only_keys.select(*GOLD_KEY), GOLD_KEY, "left_semi")
-        self.upsert(fresh)
+        return self.upsert(fresh)
 
 
 def _silver_date(df: DataFrame):

@@ -7,7 +7,7 @@ They compose the operators over the folder's tables (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import audit, clean, gate, latest, merge, responses, rollup, serving
+from nimbus.operators import audit, clean, gate, latest, merge, reports, responses, rollup, serving
 from nimbus.plans.catalog import Tables
 from nimbus.schemas import DEFAULT_ZONE
 
@@ -226,3 +226,26 @@ def fetch_requests(spark, folder, zone=DEFAULT_ZONE):
 def fetch_errors(spark, folder):
     """Polls whose fetch failed."""
     return responses.fetch_errors(_t(spark, folder).responses())
+
+
+# --- Reports --------------------------------------------------------------
+
+def coverage_gaps(spark, folder):
+    """Holes in each location's hourly record."""
+    return reports.coverage_gaps(_t(spark, folder).gold())
+
+
+def temperature_anomalies(spark, folder, zone=DEFAULT_ZONE):
+    """Every hour's temperature against what is normal there at that time of day."""
+    return reports.temperature_anomalies(_t(spark, folder).gold(), zone)
+
+
+def poll_outages(spark, folder):
+    """Each location's runs of failed polls."""
+    return reports.poll_outages(_t(spark, folder).responses())
+
+
+def duplicate_locations(spark, folder):
+    """Registered locations that resolve to one point."""
+    t = _t(spark, folder)
+    return reports.duplicate_locations(t.locations(), t.responses())

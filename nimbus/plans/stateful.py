@@ -6,6 +6,7 @@ wrote, read back from storage.
 """
 
 import datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +14,23 @@ from pyspark.sql import functions as F
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators import clean, latest, merge, responses, rollup
 from nimbus.plans.catalog import Tables
-from nimbus.plans.jobs import RefreshPaths, audit_job, gold_job, refresh_all
+from nimbus.plans.jobs import RefreshPaths, audit_job, gold_job, poll_job, publish_job, refresh_all
 from nimbus.plans.layers import GoldTable, SilverTable
 from nimbus.plans.queries import DEFAULT_AS_OF
-from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS, TOPIC
+from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS
+from nimbus.sources.fetch import recorded_answers
 from nimbus.sources.serving_db import TableServingSink
 from nimbus.sources.tables import write_table
 from nimbus.sources.topic import FileTopic
-from nimbus.sources.workspace import new_run_dir
-from nimbus.streaming.bronze import read_bronze, run_bronze
-from nimbus.streaming.runmode import AVAILABLE_NOW, CONTINUOUS
+from nimbus.sources.workspace import delete_own_path, new_run_dir
+from nimbus.streaming.bronze import read_bronze, run_bronze, start_bronze
+from nimbus.streaming.runmode import AVAILABLE_NOW
 from nimbus.streaming.silver import run_silver
 
 # A Gold hour and the observations in it can sit on neighbouring UTC dates
 # in zones whose offset is not a whole hour.
 _DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timedelta(days=1))
 
-# Files per Silver micro-batch when streaming from Bronze (one file per
-# ingest date and writer task), so a drain runs as several micro-batches.
-SILVER_FILES_PER_TRIGGER = 16
-
 
 def feed_topic(folder: str) -> FileTopic:
     """The folder's feed table as a topic source."""
@@ -66,6 +64,29 @@ def bronze_ingest(spark, folder):
     return read_bronze(spark, _ingest(spark, folder, run))
 
 
+def wait_for_batches(query, batches: int, seconds: float = 120) -> None:
+    """Wait until ``batches`` micro-batches with rows are committed, or the
+    stream is idle, stopped or out of time."""
+    deadline = time.time() + seconds
+    while query.isActive and time.time() < deadline:
+        rows = [p["numInputRows"] for p in query.recentProgress]
+        if sum(n > 0 for n in rows) >= batches or 0 in rows:
+            return
+        time.sleep(0.1)
+
+
+def stop_and_resume_bronze(spark, topic, first_run_batches: int = 2) -> DataFrame:
+    """Stop the Bronze stream part way, resume it from its checkpoint and
+    return the table: every record once, as one uninterrupted run leaves it."""
+    run = new_run_dir(spark, "bronze-resume")
+    checkpoint = f"{run}/checkpoints/bronze"
+    query = start_bronze(spark, topic, f"{run}/bronze", checkpoint)
+    wait_for_batches(query, first_run_batches)
+    query.stop()
+    run_bronze(spark, topic, f"{run}/bronze", checkpoint, AVAILABLE_NOW)
+    return read_bronze(spark, f"{run}/bronze")
+
+
 # --- Silver ---------------------------------------------------------------
 
 def silver_bootstrap(spark, folder, zone=DEFAULT_ZONE):
@@ -81,24 +102,23 @@ def silver_refresh(spark, folder, zone=DEFAULT_ZONE):
     run = new_run_dir(spark, "silver-refresh")
     bronze = _ingest(spark, folder, run)
     silver = _silver_from(spark, Tables(spark, folder).observations(), f"{run}/silver")
-    run_silver(spark, bronze, silver.path, f"{run}/checkpoints/silver", AVAILABLE_NOW, zone,
-               SILVER_FILES_PER_TRIGGER)
+    run_silver(spark, bronze, silver.path, f"{run}/checkpoints/silver", AVAILABLE_NOW, zone)
     return silver.read()
 
 
-def silver_resume(spark, folder, zone=DEFAULT_ZONE, first_run_batches: int = 2):
+def silver_resume(spark, folder, zone=DEFAULT_ZONE, first_run_batches: int = 1, max_bytes_per_trigger: int = 16 << 30):
     """Stop the Silver stream after some micro-batches, then resume it.
 
     The first run ends right after a batch's upsert and before its progress
-    is recorded, so the restart replays that batch and must change nothing.
+    is recorded, so the restart replays that batch and must change nothing. A
+    feed with fewer batches drains in the first run.
     """
     run = new_run_dir(spark, "silver-resume")
     bronze = _ingest(spark, folder, run)
     silver = _silver_from(spark, Tables(spark, folder).observations(), f"{run}/silver")
     checkpoint = f"{run}/checkpoints/silver"
-    run_silver(spark, bronze, silver.path, checkpoint, CONTINUOUS, zone,
-               SILVER_FILES_PER_TRIGGER, stop_after_batches=first_run_batches)
-    run_silver(spark, bronze, silver.path, checkpoint, AVAILABLE_NOW, zone, SILVER_FILES_PER_TRIGGER)
+    run_silver(spark, bronze, silver.path, checkpoint, AVAILABLE_NOW, zone, max_bytes_per_trigger, first_run_batches)
+    run_silver(spark, bronze, silver.path, checkpoint, AVAILABLE_NOW, zone, max_bytes_per_trigger)
     return silver.read()
 
 
@@ -108,10 +128,8 @@ def silver_replay(spark, folder, zone=DEFAULT_ZONE, replay_checkpoint: str = Non
     run = new_run_dir(spark, "silver-replay")
     bronze = _ingest(spark, folder, run)
     silver = _silver_from(spark, Tables(spark, folder).observations(), f"{run}/silver")
-    run_silver(spark, bronze, silver.path, f"{run}/checkpoints/silver", AVAILABLE_NOW, zone,
-               SILVER_FILES_PER_TRIGGER)
-    run_silver(spark, bronze, silver.path, replay_checkpoint or f"{run}/checkpoints/replay",
-               AVAILABLE_NOW, zone, SILVER_FILES_PER_TRIGGER)
+    run_silver(spark, bronze, silver.path, f"{run}/checkpoints/silver", AVAILABLE_NOW, zone)
+    run_silver(spark, bronze, silver.path, replay_checkpoint or f"{run}/checkpoints/replay", AVAILABLE_NOW, zone)
     return silver.read()
 
 
@@ -132,6 +150,7 @@ def silver_incremental_batches(spark, folder, zone=DEFAULT_ZONE):
     dates = sorted(r[0] for r in batches.select("_log_date").distinct().collect())
     for day in dates:
         silver.upsert_batch(batches.where(F.col("_log_date") == day).drop("_log_date"))
+    delete_own_path(spark, by_day)
     return silver.read()
 
 
@@ -153,40 +172,42 @@ def gold_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     return gold_job(spark, t.observations(), f"{run}/gold", as_of, zone)
 
 
-def _upsert_feed(spark, folder, run, zone):
-    """Silver before, the feed's newest versions, and the Silver table after."""
-    t = Tables(spark, folder)
-    silver = _silver_from(spark, t.observations(), f"{run}/silver")
-    source = latest.latest_per_key(clean.clean_observations(t.bronze(), zone))
-    return silver, source
+def _feed_versions(spark, folder, run, zone) -> DataFrame:
+    """The feed's newest valid versions, parsed and reduced once into a table."""
+    write_table(latest.latest_per_key(clean.clean_observations(Tables(spark, folder).bronze(), zone)), f"{run}/versions")
+    return spark.read.parquet(f"{run}/versions")
 
 
 def gold_incremental_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     """Upsert the feed into Silver, then recompute only the touched hours."""
     run = new_run_dir(spark, "gold-incremental")
-    silver, source = _upsert_feed(spark, folder, run, zone)
-    touched_path = f"{run}/touched"
-    write_table(merge.touched_hours(silver.read(), source, zone), touched_path)
+    t = Tables(spark, folder)
+    silver, source = _silver_from(spark, t.observations(), f"{run}/silver"), _feed_versions(spark, folder, run, zone)
+    write_table(merge.touched_hours(silver.read(), source, zone), f"{run}/touched")
     silver.upsert_batch(source)
-    touched = spark.read.parquet(touched_path)
-    gold = _gold_from(spark, Tables(spark, folder).gold(), f"{run}/gold")
+    touched = spark.read.parquet(f"{run}/touched")
+    gold = _gold_from(spark, t.gold(), f"{run}/gold")
     dates = [r[0] for r in touched.select(utc_date(F.col("hour"))).distinct().collect()]
     nearby = sorted({d + delta for d in dates for delta in _DAY_SPAN})
     gold.refresh(silver.read_dates(nearby), as_of, zone, only_keys=touched)
+    for name in ("versions", "touched", "silver"):
+        delete_own_path(spark, f"{run}/{name}")
     return gold.read()
 
 
 def late_corrections(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     """Feed through Silver into Gold; report the Gold rows inserted or revised."""
     run = new_run_dir(spark, "late-corrections")
-    silver, source = _upsert_feed(spark, folder, run, zone)
-    silver.upsert_batch(source)
-    gold = _gold_from(spark, Tables(spark, folder).gold(), f"{run}/gold")
-    fresh = rollup.hourly_rollup(silver.read(), as_of, zone)
-    changes_path = f"{run}/changes"
-    write_table(merge.gold_changes(gold.read(), fresh), changes_path)
-    gold.upsert(fresh)
-    return spark.read.parquet(changes_path).select(*GOLD_COLUMNS, "change")
+    t = Tables(spark, folder)
+    silver = _silver_from(spark, t.observations(), f"{run}/silver")
+    silver.upsert_batch(clean.clean_observations(t.bronze(), zone))
+    gold = _gold_from(spark, t.gold(), f"{run}/gold")
+    write_table(merge.gold_changes(gold.read(), rollup.hourly_rollup(silver.read(), as_of, zone)), f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes").select(*GOLD_COLUMNS, "change")
+    gold.upsert(changes)
+    for name in ("silver", "gold"):
+        delete_own_path(spark, f"{run}/{name}")
+    return changes
 
 
 # --- Serving --------------------------------------------------------------
@@ -211,9 +232,8 @@ def serving_bootstrap(spark, folder, zone=DEFAULT_ZONE):
     return sink.read(spark)
 
 
-def end_to_end_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
-    """Bronze, Silver, Gold and serving in order, from copies of the folder's layers."""
-    run = new_run_dir(spark, "refresh")
+def _refresh_copies(spark, folder, run, topic, as_of, zone) -> DataFrame:
+    """Refresh copies of the folder's layers from ``topic``; the serving table."""
     t = Tables(spark, folder)
     paths = RefreshPaths(bronze=f"{run}/bronze", bronze_checkpoint=f"{run}/checkpoints/bronze",
                          silver=f"{run}/silver", silver_checkpoint=f"{run}/checkpoints/silver",
@@ -222,10 +242,41 @@ def end_to_end_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     _gold_from(spark, t.gold(), paths.gold)
     sink = TableServingSink(f"{run}/serving", f"{run}/staging")
     sink.create_from(t.serving())
-    refresh_all(spark, feed_topic(folder), paths, sink, as_of, zone, SILVER_FILES_PER_TRIGGER)
+    refresh_all(spark, topic, paths, sink, as_of, zone)
+    for path in (paths.bronze, paths.silver, paths.gold, sink.staging_path):
+        delete_own_path(spark, path)
     return sink.read(spark)
 
 
+def end_to_end_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
+    """Bronze, Silver, Gold and serving in order, from copies of the folder's layers."""
+    return _refresh_copies(spark, folder, new_run_dir(spark, "refresh"), feed_topic(folder), as_of, zone)
+
+
+def poll_to_serving(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE, fetch=None, fail_on_rejection=False):
+    """The whole scheduled run: poll every active location, publish the good
+    answers and carry them through every layer into the serving table.
+
+    ``fetch`` turns requests into answers; without one the folder's recorded
+    responses answer.
+    """
+    run = new_run_dir(spark, "poll-to-serving")
+    t, topic = Tables(spark, folder), FileTopic(f"{run}/topic")
+    poll_job(spark, t.locations(), topic, f"{run}/poll", fetch or recorded_answers(t.responses()), zone, fail_on_rejection)
+    return _refresh_copies(spark, folder, run, topic, as_of, zone)
+
+
+def fetch_observations(spark, folder, zone=DEFAULT_ZONE, fetch=None):
+    """Each answer to one request per active location, as raw JSON.
+
+    ``fetch`` is the forecast service; without one the newest recorded response
+    of each location answers.
+    """
+    t = Tables(spark, folder)
+    answers = (fetch or recorded_answers(t.responses(), newest_only=True))(responses.fetch_requests(t.locations(), zone))
+    return answers.select("location_id", "status", F.col("body").alias("raw_json"))
+
+
 # --- Audits and quarantines -----------------------------------------------
 
 def silver_audit(spark, folder):
@@ -251,28 +302,6 @@ def rejected_responses(spark, folder):
 
 def poll_and_publish(spark, folder, topic=None, topic_partitions: int = 12):
     """Publish accepted poll answers to the topic; quarantine the rest.
-
-    ``topic`` defaults to a file topic in the run folder. On the file topic a
-    message's partition follows its location (one of ``topic_partitions``)
-    and its offset is the response id, which is unique and time-ordered.
-    """
+    ``topic`` defaults to a file topic in the run folder."""
     run = new_run_dir(spark, "publish")
-    decided = responses.publish_decision(Tables(spark, folder).responses())
-    decided_path = f"{run}/decided"
-    write_table(decided, decided_path)
-    decided = spark.read.parquet(decided_path)
-    write_table(responses.rejected_responses(decided), f"{run}/rejected")
-    accepted = responses.accepted_documents(decided)
-    topic = topic or FileTopic(f"{run}/topic")
-    if isinstance(topic, FileTopic):
-        topic.publish(accepted.select(
-            F.encode(F.col("value"), "UTF-8").alias("value"),
-            F.lit(TOPIC).alias("topic"),
-            F.pmod(F.xxhash64("location_id"), F.lit(topic_partitions)).cast("int").alias("partition"),
-            F.col("response_id").alias("offset"),
-            F.col("requested_at").alias("timestamp"),
-            F.lit(0).alias("timestamp_type")))
-    else:
-        topic.publish(accepted.select(F.encode(F.col("value"), "UTF-8").alias("value")))
-    return accepted
-
+    return publish_job(spark, Tables(spark, folder).responses(), topic or FileTopic(f"{run}/topic"), run, topic_partitions)

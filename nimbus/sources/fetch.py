@@ -8,6 +8,7 @@ one bad location cannot fail a whole poll. Spark may rerun a task, so write
 the answers once (:func:`record_answers`) before using them.
 """
 
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -15,12 +16,14 @@ import urllib.request
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The public forecast endpoint whose answers the feed holds.
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 
 ANSWER_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()),
     T.StructField("location_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
@@ -40,6 +43,14 @@ def request_params(request: dict) -> dict:
     }
 
 
+def _body(answer) -> str | None:
+    """The text of an error answer, or null if the connection broke off."""
+    try:
+        return answer.read().decode("utf-8", "replace")
+    except (http.client.HTTPException, OSError):
+        return None
+
+
 class HttpTransport:
     """GET over HTTPS with the standard library; the status is read before
     the body, and an error status keeps its body unparsed."""
@@ -54,19 +65,21 @@ class HttpTransport:
             with urllib.request.urlopen(url, timeout=request["timeout_seconds"]) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", "replace"), None
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+            return exc.code, _body(exc), None
+        except (http.client.HTTPException, OSError, ValueError) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def fetch_observations(requests: DataFrame, transport_factory=HttpTransport, partitions: int = None) -> DataFrame:
+def fetch_observations(requests: DataFrame, transport_factory=HttpTransport, partitions: int = 64) -> DataFrame:
     """One answer row per planned request: status, body text, error, timing.
 
     ``transport_factory`` is called once per task and must return an object
-    with ``fetch(request: dict) -> (status, body, error)``.
+    with ``fetch(request: dict) -> (status, body, error)``. Requests are dealt
+    out over ``partitions`` tasks, which bounds how many are open at once. An
+    answer's ``response_id`` joins the second of its request and the location,
+    so ids follow time and a location is polled once a second at most.
     """
-    if partitions:
-        requests = requests.repartition(partitions)
+    requests = requests.repartition(partitions, "location_id")
 
     def answer(batches):
         transport = transport_factory()
@@ -75,6 +88,7 @@ def fetch_observations(requests: DataFrame, transport_factory=HttpTransport, par
             for request in batch.to_pylist():
                 started = time.time()
                 status, body, error = transport.fetch(request)
+                out["response_id"].append(int(started) << 32 | request["location_id"] & 0xFFFFFFFF)
                 out["location_id"].append(request["location_id"])
                 out["requested_at"].append(int(started * 1_000_000))
                 out["status"].append(status)
@@ -82,13 +96,14 @@ def fetch_observations(requests: DataFrame, transport_factory=HttpTransport, par
                 out["body"].append(body)
                 out["error"].append(error)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["location_id"], pa.int64()),
+                [pa.array(out["response_id"], pa.int64()),
+                 pa.array(out["location_id"], pa.int64()),
                  pa.array(out["requested_at"], pa.timestamp("us", tz="UTC")),
                  pa.array(out["status"], pa.int32()),
                  pa.array(out["elapsed_ms"], pa.int32()),
                  pa.array(out["body"], pa.string()),
                  pa.array(out["error"], pa.string())],
-                schema=pa.schema([("location_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")),
+                schema=pa.schema([("response_id", pa.int64()), ("location_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")),
                                   ("status", pa.int32()), ("elapsed_ms", pa.int32()),
                                   ("body", pa.string()), ("error", pa.string())]))
 
@@ -100,3 +115,17 @@ def record_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFr
     answers.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
+
+def recorded_answers(responses: DataFrame, newest_only: bool = False):
+    """A fetch step that answers from a log of earlier polls, for replays and
+    places without network: every distinct recorded response of the locations
+    asked for, repeats of one response counted once, or only the newest of each
+    location."""
+    def fetch(requests: DataFrame) -> DataFrame:
+        asked = requests.select("location_id").distinct()
+        answers = responses.join(asked, "location_id", "left_semi").select(*ANSWER_SCHEMA.fieldNames())
+        if newest_only:
+            newest = F.max_by(F.struct("*"), F.struct("requested_at", "response_id"))
+            return answers.groupBy("location_id").agg(newest.alias("newest")).select("newest.*")
+        return answers.dropDuplicates(["response_id"])
+    return fetch

@@ -3,26 +3,39 @@
 Two sinks share one interface. :class:`JdbcServingSink` targets PostgreSQL:
 Gold is written to a staging table over JDBC (hour as wall-clock text, so no
 driver can shift it), then one set-based ``INSERT ... ON CONFLICT`` runs in a
-single transaction that rolls back and re-raises on error.
+transaction. Both check Gold against the serving table's constraints first.
 :class:`TableServingSink` keeps the serving table as Parquet and applies the
 same change set with a Spark join, for places without a database.
 """
 
 import os
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.operators.audit import serving_contract
 from nimbus.operators.serving import serving_change_set, serving_upsert, staging_rows
-from nimbus.schemas import DATE_PARTITION, DEFAULT_ZONE, GOLD_COLUMNS, GOLD_METRICS, SERVING_SCHEMA
-from nimbus.sources.tables import read_table, upsert_partitioned, write_table
+from nimbus.schemas import DATE_PARTITION, DEFAULT_ZONE, GOLD_COLUMNS, GOLD_KEY, GOLD_METRICS, SERVING_SCHEMA
+from nimbus.sources.tables import UpsertRule, read_table, upsert_partitioned, write_table
 from nimbus.sources.workspace import delete_own_path, new_run_dir
 
 # The five settings a JDBC export needs, all required.
 DB_SETTINGS = ["SERVING_DB_HOST", "SERVING_DB_PORT", "SERVING_DB_NAME", "SERVING_DB_USER", "SERVING_DB_PASSWORD"]
 
 
+class ServingContractError(ValueError):
+    """Gold breaks a constraint of the serving table; nothing was written."""
+
+
+def check_contract(gold: DataFrame, zone: str) -> None:
+    """Raise if a required value is missing or two hours share a wall-clock key."""
+    broken = {r.rule: r.violations for r in serving_contract(gold, zone).collect() if r.violations}
+    if broken:
+        raise ServingContractError(", ".join(f"{rule}: {n} row(s)" for rule, n in broken.items()))
+
+
 def serving_table_ddl(table: str) -> str:
     """The serving table: wall-clock hour, zoned stamp, composite primary key."""
     metrics = ",\n".join(f"    {m} DOUBLE PRECISION" for m in GOLD_METRICS[:-1])
@@ -70,38 +83,44 @@ class JdbcServingSink:
         host, port, name, user, password = (environ[k] for k in DB_SETTINGS)
         return cls(url=f"jdbc:postgresql://{host}:{port}/{name}", user=user, password=password, **kwargs)
 
+    def connection(self) -> dict:
+        """The options that Spark's writer and the upsert's session share."""
+        return {"user": self.user, "password": self.password, "driver": self.driver}
+
     def stage(self, gold: DataFrame, zone: str) -> None:
         """Replace the staging table with all of Gold."""
-        (staging_rows(gold, zone).write.format("jdbc")
-         .option("url", self.url).option("dbtable", self.staging_table)
-         .option("user", self.user).option("password", self.password)
-         .option("driver", self.driver)
-         .option("createTableColumnTypes", "hour VARCHAR(19)")
-         .option("numPartitions", self.write_connections)
-         .option("batchsize", self.batch_size)
-         .mode("overwrite").save())
+        (staging_rows(gold, zone).write.format("jdbc").mode("overwrite")
+         .options(url=self.url, dbtable=self.staging_table, createTableColumnTypes="hour VARCHAR(19)",
+                  numPartitions=self.write_connections, batchsize=self.batch_size, **self.connection())
+         .save())
+
+    def run_together(self, spark: SparkSession, *statements: str) -> int:
+        """Run all statements or none; returns the rows the last one affected.
+
+        The driver comes from Spark's own registry, which also sees drivers
+        shipped with the application. Leaving before the commit, for whatever
+        reason, takes everything back; after it there is nothing to take back.
+        """
+        jvm = spark.sparkContext._jvm
+        registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+        registry.register(self.driver)
+        settings = jvm.java.util.Properties()
+        for name, value in self.connection().items():
+            settings.setProperty(name, value)
+        with ExitStack() as leaving:
+            session = registry.get(self.driver).connect(self.url, settings)
+            leaving.callback(session.close)
+            session.setAutoCommit(False)
+            leaving.callback(session.rollback)
+            affected = [session.prepareStatement(sql).executeUpdate() for sql in statements]
+            session.commit()
+            return affected[-1]
 
     def export(self, spark: SparkSession, gold: DataFrame, zone: str = DEFAULT_ZONE) -> int:
-        """Stage Gold, then upsert in one transaction; returns affected rows."""
+        """Check and stage Gold, then upsert it; returns affected rows."""
+        check_contract(gold, zone)
         self.stage(gold, zone)
-        jvm = spark.sparkContext._jvm
-        jvm.java.lang.Class.forName(self.driver)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)
-        try:
-            conn.setAutoCommit(False)
-            stmt = conn.createStatement()
-            try:
-                stmt.executeUpdate(serving_table_ddl(self.table))
-                affected = stmt.executeUpdate(serving_upsert_sql(self.table, self.staging_table))
-                conn.commit()
-                return affected
-            except Exception:
-                conn.rollback()
-                raise
-            finally:
-                stmt.close()
-        finally:
-            conn.close()
+        return self.run_together(spark, serving_table_ddl(self.table), serving_upsert_sql(self.table, self.staging_table))
 
 
 @dataclass
@@ -127,26 +146,25 @@ class TableServingSink:
     def export(self, spark: SparkSession, gold: DataFrame, zone: str = DEFAULT_ZONE) -> int:
         """Stage Gold, then write new and changed hours; returns affected rows.
 
-        Only the change set is merged, so only the dates it touches are
-        rewritten; it is written to a run folder first, so a failure before
-        the swap leaves the serving table unchanged. A missing serving table
-        is created.
+        Gold is checked against the table's constraints first. Only the change
+        set is merged, so only the dates it touches are rewritten. A missing
+        serving table is created.
         """
+        check_contract(gold, zone)
         self.stage(gold, zone)
-        staged = spark.read.parquet(self.staging_path).withColumn(
-            "hour", F.col("hour").cast("timestamp_ntz"))
+        staged = spark.read.parquet(self.staging_path).withColumn("hour", F.col("hour").cast("timestamp_ntz"))
         changes_path = new_run_dir(spark, "serving-changes")
         serving_change_set(staged.select(*GOLD_COLUMNS), self.read(spark)).write.parquet(changes_path)
         changes = spark.read.parquet(changes_path)
         affected = changes.count()
-        upsert_partitioned(spark, self.path, changes, _replace_on_key, GOLD_COLUMNS,
-                           DATE_PARTITION, _serving_date)
+        upsert_partitioned(spark, self.path, changes, REPLACE_ON_KEY, DATE_PARTITION, _serving_date)
         delete_own_path(spark, changes_path)
         return affected
 
 
-def _replace_on_key(target: DataFrame, changes: DataFrame) -> DataFrame:
-    return serving_upsert(changes, target).drop("written")
+# The change set is known, so every row of it is written.
+REPLACE_ON_KEY = UpsertRule(GOLD_KEY, GOLD_COLUMNS, lambda target, source: source,
+                            lambda target, source: serving_upsert(source, target).drop("written"), "true")
 
 
 def _serving_date(df: DataFrame):

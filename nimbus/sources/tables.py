@@ -1,15 +1,16 @@
-"""Layer tables on plain Parquet: snapshot scan, create on first write, and
-partition-scoped upserts.
-
-Silver and Gold are partitioned by the UTC date of their key time. An upsert
-reads only the partitions its source touches, merges them, stages the result
-under the run folder and swaps those partitions in with dynamic partition
-overwrite. The key fixes the date, so a row never moves partition.
-
-This is single-writer and the swap is not atomic across partitions; a table
-format with transactions (Delta) can be chosen with ``fmt`` where that matters.
+"""Layer tables: snapshot scan, create on first write, and upserts that write
+only what changed.
+
+Silver and Gold are partitioned by the UTC date of their key time. The key
+fixes the date, so a row never moves partition. On Delta an upsert is one
+``MERGE``. On plain Parquet it finds the rows that change the table, merges the
+dates they lie on and swaps those partitions in; that serves one writer, and a
+crash during the swap can leave some dates old and some new, or one incomplete.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,24 @@ from pyspark.sql.types import StructType
 
 from nimbus.sources.workspace import delete_own_path, new_run_dir, path_has_data
 
+DELTA = "delta"
+
+
+@dataclass(frozen=True)
+class UpsertRule:
+    """How a source changes a table.
+
+    ``changes(target, source)`` gives the source rows to write, ``merge`` the
+    table after them, and ``replaces`` says in SQL when a source row ``s``
+    takes the place of a stored row ``t`` with the same ``key``.
+    """
+
+    key: list
+    columns: list
+    changes: Callable[[DataFrame, DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    replaces: str
+
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when ``path`` holds a readable table.
@@ -54,38 +73,50 @@ def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str =
         df.write.format(fmt).mode("overwrite").save(path)
 
 
-def _touched_values(source: DataFrame, partition_col: str) -> list:
-    """Distinct partition values of a batch: at most one per calendar day."""
-    return [r[0] for r in source.select(partition_col).distinct().collect()]
+def _dates(rows: DataFrame, partition_col: str) -> list:
+    """Distinct partition values: at most one per calendar day."""
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
 
+def _merge_into(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule) -> None:
+    same = " AND ".join(f"t.{k} = s.{k}" for k in rule.key)
+    spark.sql(f"MERGE INTO delta.`{path}` t USING {{source}} s ON {same} "
+              f"WHEN MATCHED AND ({rule.replaces}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *", source=source)
 
-def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, merge, columns: list,
-                       partition_col: str, partition_of, fmt: str = "parquet",
-                       exists: bool = None) -> bool:
-    """Upsert ``source`` into the partitioned table at ``path``.
 
-    ``merge(target, source)`` returns the merged rows of the touched
-    partitions; ``partition_of(df)`` gives the partition column of a row.
-    An empty source writes nothing and creates nothing; otherwise the table
-    is created on first write. ``exists`` skips the existence check when the
-    caller knows. Returns whether anything was written.
+def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule, partition_col: str,
+                       partition_of, fmt: str = "parquet", exists: bool = None) -> bool:
+    """Upsert ``source`` into the table at ``path``; returns whether it wrote.
+
+    An empty source writes nothing and creates nothing; otherwise the table is
+    created on first write. A source that changes no row replaces no file.
+    ``partition_of(df)`` gives the partition column of a row. ``exists`` skips
+    the existence check when the caller knows.
     """
-    source = source.withColumn(partition_col, partition_of(source))
-    touched = _touched_values(source, partition_col)
-    if not touched:
-        return False
-    if not (table_exists(spark, path, fmt) if exists is None else exists):
-        write_table(source.select(*columns, partition_col), path, partition_col, fmt)
+    run = new_run_dir(spark, "upsert")
+    dated = lambda df: df.select(*rule.columns).withColumn(partition_col, partition_of(df))
+    read = lambda name: spark.read.parquet(f"{run}/{name}")
+    try:
+        dated(source).write.parquet(f"{run}/incoming")
+        incoming = read("incoming")
+        dates = _dates(incoming, partition_col)
+        if not dates:
+            return False
+        if not (table_exists(spark, path, fmt) if exists is None else exists):
+            write_table(incoming, path, partition_col, fmt)
+            return True
+        if fmt == DELTA:
+            _merge_into(spark, path, incoming, rule)
+            return True
+        stored = lambda dates: (spark.read.format(fmt).load(path).where(F.col(partition_col).isin(dates)).select(*rule.columns))
+        dated(rule.changes(stored(dates), incoming.select(*rule.columns))).write.parquet(f"{run}/changes")
+        changes = read("changes")
+        dates = _dates(changes, partition_col)
+        if not dates:
+            return False
+        dated(rule.merge(stored(dates), changes.select(*rule.columns))).write.parquet(f"{run}/merged")
+        (read("merged").hint("rebalance", partition_col).write.format(fmt).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).save(path))
         return True
-    target = (spark.read.format(fmt).load(path)
-              .where(F.col(partition_col).isin(touched)).select(*columns))
-    merged = merge(target, source.select(*columns))
-    staged = new_run_dir(spark, "stage")
-    merged.withColumn(partition_col, partition_of(merged)).write.format(fmt).save(staged)
-    (spark.read.format(fmt).load(staged).select(*columns, partition_col)
-     .hint("rebalance", partition_col)
-     .write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).save(path))
-    delete_own_path(spark, staged)
-    return True
+    finally:
+        delete_own_path(spark, run)

@@ -15,6 +15,11 @@ from nimbus.schemas import ENVELOPE_SCHEMA, TOPIC
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records as Spark's Kafka source gives them, under the envelope's names."""
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*ENVELOPE_COLUMNS)
+
+
 @dataclass
 class KafkaTopic:
     """A Kafka topic; ``options`` are passed through (``kafka.*`` security etc.)."""
@@ -33,7 +38,7 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.max_offsets_per_trigger)
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return reader.load().select(*ENVELOPE_COLUMNS)
+        return from_kafka(reader.load())
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         reader = (spark.read.format("kafka")
@@ -42,13 +47,14 @@ class KafkaTopic:
                   .option("startingOffsets", "earliest"))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return reader.load().select(*ENVELOPE_COLUMNS)
+        return from_kafka(reader.load())
 
     def publish(self, values: DataFrame, flush_timeout_ms: int = 10_000) -> None:
         """Append ``value`` (bytes) rows as keyless messages.
 
         Every replica must confirm (``acks=all``), the producer is idempotent,
         and a message still unsent after ``flush_timeout_ms`` fails the write.
+        One request may take half of that, as Kafka wants room for a retry.
         """
         (values.select(F.col("value").cast("binary").alias("value"))
          .write.format("kafka")
@@ -57,7 +63,7 @@ class KafkaTopic:
          .option("kafka.acks", "all")
          .option("kafka.enable.idempotence", "true")
          .option("kafka.delivery.timeout.ms", str(flush_timeout_ms))
-         .option("kafka.request.timeout.ms", str(flush_timeout_ms))
+         .option("kafka.request.timeout.ms", str(flush_timeout_ms // 2))
          .options(**self.options)
          .save())
 

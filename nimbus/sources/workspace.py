@@ -1,8 +1,7 @@
 """Run folders under the cluster's shared checkpoint directory.
 
 Jobs that write tables or stream checkpoints put them under
-``spark.checkpoint.dir``, which a cluster points at shared storage. A folder
-of our own is chosen only when the session names none (local runs, tests).
+``spark.checkpoint.dir``, which a cluster points at shared storage.
 """
 
 import tempfile
@@ -14,13 +13,17 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local one if unset."""
+    """The session's checkpoint directory.
+
+    A local session without one gets a temporary folder. On a cluster that
+    would be a different disk for every executor, so it is an error there.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="nimbus-checkpoints-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

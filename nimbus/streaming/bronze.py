@@ -21,26 +21,30 @@ INGEST_DATE = "ingest_date"
 
 
 def start_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
-                 mode: str = CONTINUOUS) -> StreamingQuery:
-    """Start the Bronze stream from ``topic`` (a KafkaTopic or FileTopic)."""
+                 mode: str = CONTINUOUS, fmt: str = "parquet", interval: str = None) -> StreamingQuery:
+    """Start the Bronze stream from ``topic`` (a KafkaTopic or FileTopic).
+
+    Every micro-batch writes at least one file for each log date, so give a
+    continuous stream an ``interval`` ("5 minutes") on a busy topic.
+    """
     check_run_mode(mode)
     bronze = decode_envelope(topic.read_stream(spark)).withColumn(
         INGEST_DATE, utc_date(F.col("kafka_timestamp")))
-    writer = (bronze.writeStream.format("parquet").outputMode("append")
+    writer = (bronze.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy(INGEST_DATE))
-    return apply_trigger(writer, mode).start(bronze_path)
+    return apply_trigger(writer, mode, interval).start(bronze_path)
 
 
 def run_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
-               mode: str = CONTINUOUS) -> None:
+               mode: str = CONTINUOUS, fmt: str = "parquet", interval: str = None) -> None:
     """Run the Bronze stream until it stops (``available-now``: until drained)."""
-    start_bronze(spark, topic, bronze_path, checkpoint, mode).awaitTermination()
+    start_bronze(spark, topic, bronze_path, checkpoint, mode, fmt, interval).awaitTermination()
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
     """Bronze as a batch: only the micro-batches the sink committed."""
-    return spark.read.parquet(bronze_path).select(*BRONZE_COLUMNS)
+    return spark.read.format(fmt).load(bronze_path).select(*BRONZE_COLUMNS)
 
 
 def bronze_stream_schema():

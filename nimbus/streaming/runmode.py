@@ -12,9 +12,9 @@ def check_run_mode(mode: str) -> str:
     return mode
 
 
-def apply_trigger(writer, mode: str):
-    """``continuous`` keeps the default micro-batch trigger and runs until
-    stopped; ``available-now`` drains what is there in micro-batches and exits."""
+def apply_trigger(writer, mode: str, interval: str = None):
+    """``continuous`` starts a micro-batch every ``interval``, or as soon as the
+    last one is done, and runs until stopped; ``available-now`` drains what is there in micro-batches and exits."""
     if check_run_mode(mode) == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
-    return writer
+    return writer.trigger(processingTime=interval) if interval else writer

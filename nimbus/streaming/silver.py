@@ -7,6 +7,7 @@ batch's upsert returns, and a replayed batch changes nothing, so a crash at
 any point leaves Silver as one uninterrupted run would.
 """
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,15 +27,21 @@ class StopAfterBatches(Exception):
 
 
 def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
-                 mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_files_per_trigger: int = None,
-                 stop_after_batches: int = None) -> StreamingQuery:
-    """Start the Silver stream over the Bronze table at ``bronze_path``."""
+                 mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None,
+                 stop_after_batches: int = None, fmt: str = "parquet") -> StreamingQuery:
+    """Start the Silver stream over the Bronze table at ``bronze_path``.
+
+    ``max_bytes_per_trigger`` bounds one micro-batch. Each batch costs a
+    merge of the dates it touches, so few large batches are cheapest.
+    """
     check_run_mode(mode)
-    reader = spark.readStream.schema(bronze_stream_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    valid = clean_observations(reader.parquet(bronze_path), zone)
-    silver = SilverTable(spark, silver_path)
+    reader = spark.readStream.format(fmt)
+    if fmt == "parquet":
+        reader = reader.schema(bronze_stream_schema())
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    valid = clean_observations(reader.load(bronze_path), zone)
+    silver = SilverTable(spark, silver_path, fmt)
     done = {"batches": 0}
 
     def upsert(batch_df, batch_id):
@@ -48,15 +55,15 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkp
 
 
 def run_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
-               mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_files_per_trigger: int = None,
-               stop_after_batches: int = None) -> bool:
+               mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None,
+               stop_after_batches: int = None, fmt: str = "parquet") -> bool:
     """Run the Silver stream; returns False when it ended early on request."""
     query = start_silver(spark, bronze_path, silver_path, checkpoint, mode, zone,
-                         max_files_per_trigger, stop_after_batches)
+                         max_bytes_per_trigger, stop_after_batches, fmt)
     try:
         query.awaitTermination()
-    except Exception as exc:
-        if "StopAfterBatches" in str(exc):
+    except StreamingQueryException as exc:
+        if StopAfterBatches.__name__ in str(exc):
             return False
         raise
     return True
