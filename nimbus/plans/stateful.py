@@ -33,8 +33,9 @@ _DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timede
 
 
 def feed_topic(folder: str) -> FileTopic:
-    """The folder's feed table as a topic source."""
-    return FileTopic(folder, glob=f"{Tables.FEED}.parquet")
+    """The folder's feed table as a topic source. A stream takes a pattern, but
+    not a path, for a table that may be one file or a folder of files."""
+    return FileTopic(f"{folder}/{Tables.FEED}.parque[t]")
 
 
 def _ingest(spark: SparkSession, folder: str, run: str) -> str:

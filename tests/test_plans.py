@@ -13,7 +13,7 @@ def optimized(df):
 
 def test_payload_is_parsed_once_per_row(spark, small):
     text = optimized(q.clean_observations(spark, small))
-    assert text.count("from_json(StructField(latitude") == 1
+    assert text.count("StructField(timezone,VariantType") == 1
 
 
 def test_latest_per_key_limits_groups_before_the_shuffle(spark, small):

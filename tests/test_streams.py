@@ -46,9 +46,9 @@ def test_silver_stream_equals_one_batch_upsert_and_replay_changes_nothing(spark,
     silver = SilverTable(spark, f"{run}/silver")
     silver.create_from(Tables(spark, small).observations())
     finished = run_silver(spark, f"{run}/bronze", silver.path, f"{run}/cps", "continuous",
-                          max_files_per_trigger=3, stop_after_batches=2)
+                          max_bytes_per_trigger=400_000, stop_after_batches=2)
     assert finished is False
-    run_silver(spark, f"{run}/bronze", silver.path, f"{run}/cps", AVAILABLE_NOW, max_files_per_trigger=3)
+    run_silver(spark, f"{run}/bronze", silver.path, f"{run}/cps", AVAILABLE_NOW, max_bytes_per_trigger=400_000)
     expect = spark_bag(q.merge_newer_wins(spark, small))
     assert spark_bag(silver.read()) == expect
     run_silver(spark, f"{run}/bronze", silver.path, f"{run}/replay", AVAILABLE_NOW)
