@@ -12,9 +12,9 @@ totals are summed first, and only rows within a bin are ordered.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbus.llm.columns import WORD
 from nimbus.llm.tables import RunTables
 
-WORD = r"[^\x20\x09-\x0D]+"
 # Source weights, dealt out in order of the source names and repeated.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 # Key bins for each doubling of the key: a bin holds about a thousandth of a source.
