@@ -5,11 +5,7 @@ the largest permuted value are kept, so a signature needs half as many
 permutations. Bands of the signature are bucket keys, and documents that share
 a bucket are compared on their full shingle sets.
 
-No bucket is expanded into all its pairs. Documents with equal sets are one
-node. Each node is first compared with a few members of its buckets, which
-joins a group of near copies into one component whatever its size. Only
-buckets that still hold several components are then searched in full, in
-blocks: members outside the bucket's main component against all members.
+Documents with equal sets count as one item of that search.
 """
 
 import hashlib
@@ -17,10 +13,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.llm.components import components
+from nimbus.llm.bucket_search import similar_components
 from nimbus.llm.tables import RunTables
 from nimbus.llm.texthash import mix, shingle_sets
 
@@ -28,10 +24,6 @@ from nimbus.llm.texthash import mix, shingle_sets
 BAND_ROWS = 5
 # Chance that a pair of documents just at the threshold never shares a bucket.
 MISS_CHANCE = 1e-6
-# Bucket members each document is compared with before any bucket is searched in full.
-FIRST_PARTNERS = 3
-# Sets held together by one comparison.
-BLOCK_QUERIES, BLOCK_MEMBERS = 128, 512
 
 
 def band_count(percent: int, rows: int = BAND_ROWS, miss: float = MISS_CHANCE) -> int:
@@ -79,50 +71,23 @@ def _shingle_rows(width: int):
             for first, sets in shingle_sets(batch.column(1), width):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["id", "shingles"])
+                    ["id", "content"])
     return run
 
 
-def _compare(percent: int):
-    """Links between the queries of a block and its members, on full sets."""
-    def run(table: pa.Table) -> pa.Table:
-        ids, labels = table["id"].to_numpy(), table["label"].to_numpy()
-        query = table["query"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
-        asked, members = np.flatnonzero(query), np.flatnonzero(~query)
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        if len(asked) and len(members):
-            values = np.concatenate([sets[i] for i in members])
-            sizes = np.array([len(sets[i]) for i in members])
-            starts = np.cumsum(sizes) - sizes
-            for q in asked:
-                own = sets[q]
-                found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
-                shared = np.add.reduceat(found.astype(np.int64), starts)
-                near = 100 * shared >= percent * (len(own) + sizes - shared)
-                hits = ids[members[near & (labels[members] != labels[q])]]
-                a.append(np.full(len(hits), ids[q]))
-                b.append(hits)
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-    return run
-
-
-def _links(roles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between queries and members of the same group.
-
-    ``roles`` has ``group, id, label, query``. Groups are cut into blocks of
-    bounded size; pairs with equal labels are known to be joined and skipped.
-    """
-    sizes = roles.groupBy("group").agg(
-        F.ceil(F.count_if("query") / BLOCK_QUERIES).alias("rows"),
-        F.ceil(F.count_if(~F.col("query")) / BLOCK_MEMBERS).alias("columns"))
-    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
-    every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
-    cells = (roles.join(sizes.where("rows > 0 and columns > 0"), "group")
-             .withColumn("row", F.explode(F.when(F.col("query"), own("rows")).otherwise(every("rows"))))
-             .withColumn("column", F.explode(F.when(F.col("query"), every("columns")).otherwise(own("columns")))))
-    return (cells.join(sets, "id").select("group", "row", "column", "id", "label", "query", "shingles")
-            .groupBy("group", "row", "column").applyInArrow(_compare(percent), "a bigint, b bigint"))
+def _near(percent: int):
+    """Compares full shingle sets."""
+    def near(queries: list[bytes], members: list[bytes]) -> np.ndarray:
+        values = np.frombuffer(b"".join(members), np.uint64)
+        sizes = np.array([len(m) // 8 for m in members])
+        starts, found = np.cumsum(sizes) - sizes, np.empty((len(queries), len(members)), bool)
+        for row, query in enumerate(queries):
+            own = np.frombuffer(query, np.uint64)
+            hits = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+            shared = np.add.reduceat(hits.astype(np.int64), starts)
+            found[row] = 100 * shared >= percent * (len(own) + sizes - shared)
+        return found
+    return near
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -146,42 +111,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = tables.write(source.mapInArrow(
         _sketch(width, band_count(percent)), "id bigint, n_shingles bigint, set_key binary, bands array<bigint>"), "sketches")
 
-    nodes = (sketches.where("id is not null and set_key is not null").groupBy("set_key")
-             .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
-    meetings = nodes.select("node", F.explode("bands").alias("bucket"))
-    # Buckets with the same members are searched once. The member nearest to
-    # the bucket's key is its centre, so centres differ from band to band.
-    shared = (meetings.groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.sum("node").alias("s"),
-                   F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("nearest"))
-              .where("n > 1").groupBy("n", "x", "s")
-              .agg(F.min(F.struct("bucket", "nearest")).alias("one")).select("one.*"))
-    buckets = tables.write(meetings.join(shared, "bucket").select(
-        "bucket", "node", F.col("nearest").bitwiseXOR(F.col("bucket")).alias("centre")), "buckets")
-    searched = buckets.select(F.col("node").alias("id")).distinct()
-    sets = tables.write(source.join(searched, "id", "left_semi").mapInArrow(
-        _shingle_rows(width), "id bigint, shingles binary").where("length(shingles) > 0"), "sets")
-
-    first = (buckets.where("node <> centre").groupBy("node", "centre").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "centre")))
-             .where(F.col("rank") <= FIRST_PARTNERS))
-    centre = first.select(F.col("centre").alias("group"), F.col("centre").alias("id"), F.lit(True).alias("query")).distinct()
-    stars = centre.union(first.select(F.col("centre").alias("group"), F.col("node").alias("id"), F.lit(False)))
-    near = components(_links(stars.withColumn("label", F.col("id")), sets, percent), tables)
-
-    labelled = tables.write(buckets.join(near.withColumnRenamed("id", "node"), "node", "left")
-                            .select("bucket", F.col("node").alias("id"),
-                                    F.coalesce("component", "node").alias("label")), "labelled")
-    parts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    split = (parts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
-             .where("parts > 1"))
-    open_rows = labelled.join(split, "bucket").withColumnRenamed("bucket", "group")
-    roles = (open_rows.select("group", "id", "label", F.lit(False).alias("query"))
-             .union(open_rows.where("label <> main").select("group", "id", "label", F.lit(True))))
-    more = _links(roles, sets, percent)
-    found = tables.write(components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), tables),
-                         "components")
-    tables.drop(buckets, sets, labelled)
+    nodes = tables.write(sketches.where("id is not null and set_key is not null").groupBy("set_key")
+                         .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "nodes")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return (source.join(wanted.select("id").distinct(), "id", "left_semi")
+                .mapInArrow(_shingle_rows(width), "id bigint, content binary").where("length(content) > 0"))
+
+    found = similar_components(nodes.select(F.col("node").alias("id"), "bands"), sets_of, _near(percent), tables)
 
     # Only sets with copies or links need a lookup; every other row is its own component.
     known = (nodes.select("set_key", "node", "copies").join(found.withColumnRenamed("id", "node"), "node", "left")
