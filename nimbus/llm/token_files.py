@@ -35,10 +35,28 @@ def _library(path: str):
     return tokenizer, {}
 
 
+def piece_encoder(tokenizer):
+    """Encode pieces of text by the library's own steps.
+
+    Whole encodings also carry offsets and masks, which cost more than the ids.
+    Lower-case ASCII letters need no step but the model's.
+    """
+    model, normal, split = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def one(piece: str) -> list[int]:
+        if "<" in piece:  # perhaps a special token
+            return tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece.isascii() and piece.isalpha() and piece.islower():
+            return [t.id for t in model.tokenize(piece)]
+        return [t.id for part, _ in split.pre_tokenize_str(normal.normalize_str(piece)) for t in model.tokenize(part)]
+
+    return lambda pieces: [one(piece) for piece in pieces]
+
+
 def _encode(name: str, end_id: int):
     def run(batches):
         tokenizer, known = _library(SparkFiles.get(name))
-        encode = lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        encode = piece_encoder(tokenizer)
         before = 0
         for keys, ids in encode_texts(((b.column(0), b.column(1)) for b in batches), encode, known, end_id):
             bounds = ids.offsets.to_numpy().astype(np.int64)

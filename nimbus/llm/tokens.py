@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from nimbus.llm.texthash import WHITE_SPACE, text_slices
 
 # Encoded pieces to remember, and the longest of them in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
 
 # Kinds of bytes. Apostrophes belong to contractions and <|> to special tokens,
 # so they join either neighbour, as do parts of characters beyond ASCII.
