@@ -33,11 +33,14 @@ def default_rules() -> list[Rule]:
     """Junk that the measures of length and repetition do not show."""
     text, letters = F.col("text"), r"[^\p{L}]+"
     lines = F.split("text", "\n")
+    count = lambda mark: F.length(text) - F.length(without(text, mark))
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * F.col("word_chars")),
         Rule("word length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
-        Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.size(lines)),
-        Rule("exclamation", F.length(text) - F.length(without(text, "!")) > 0.5 * F.col("n_words")),
+        # In a text of a few lines one repeated heading is no sign of junk.
+        Rule("repeated lines", (F.col("n_dup_lines") >= 5) & (F.col("n_dup_lines") > 0.3 * F.size(lines))),
+        Rule("exclamation", count("!") > 0.5 * F.col("n_words")),
+        Rule("table", count("|") > 0.2 * F.col("n_words")),
         Rule("capitals", let(F.regexp_replace(text, letters, ""), lambda x: F.length(F.regexp_replace(x, r"\p{Lu}+", ""))
                              < 0.5 * F.length(x))),
         Rule("few letters", F.length(F.regexp_replace(text, letters, "")) < 0.6 * F.col("word_chars")),
@@ -80,14 +83,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                     ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed")))
 
 
-def cascade_order(measured: DataFrame, rules: list[Rule], rows: int) -> list[Rule]:
+def cascade_order(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col: str = "text") -> list[Rule]:
     """``rules`` by documents rejected per second of work on a sample.
 
-    ``rows`` is the number of rows in ``measured``. The sample is written once,
-    so each rule is timed alone.
+    The sample is measured and written once, so each rule is timed alone.
     """
-    tables = RunTables(measured.sparkSession, "rule-sample")
-    sample = tables.write(measured.sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=1), "sample")
+    tables = RunTables(docs.sparkSession, "rule-sample")
+    drawn = docs.sample(min(1.0, SAMPLE_ROWS / max(docs.count(), 1)), seed=1)
+    sample = tables.write(measure(drawn, id_col, text_col), "sample")
 
     def seconds_and_rejected(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -116,7 +119,7 @@ def apply_quality_rules(docs: DataFrame, rules: list[Rule] | None = None, id_col
     measured = measure(docs, id_col, text_col)
     rules = default_rules() if rules is None else rules
     passed = ~F.col("base_failed")
-    for rule in cascade_order(measured, rules, docs.count()):
+    for rule in cascade_order(docs, rules, id_col, text_col):
         passed = passed & ~F.coalesce(rule.broken, F.lit(False))
     return measured.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            "n_repeat_words", "base_failed", passed.alias("kept"))
