@@ -1,13 +1,15 @@
 """Groups of similar items that share hash buckets, without expanding buckets
 into pairs.
 
-Each item is first compared with a few members of its buckets, which joins a
-group of near copies into one component whatever its size. Only buckets that
-still hold several components are then searched in full, in blocks: members
-outside the bucket's main component against all members.
+Each item is first compared with a few members of its buckets, which joins most
+of a group of near copies whatever its size. Items that stay apart are then
+compared with one member of the largest component in each of their buckets.
+Only buckets that still hold several components are searched in full, in
+blocks: members outside the bucket's main component against all members.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from nimbus.llm.tables import RunTables
 FIRST_PARTNERS = 3
 # Bands of bucket keys from which those members are taken.
 FIRST_BANDS = 12
+# Rounds in which items that stayed apart try the main component of each bucket.
+STRAGGLER_ROUNDS = 2
 # Items held together by one comparison.
 BLOCK_QUERIES, BLOCK_MEMBERS = 128, 512
 
@@ -67,6 +71,35 @@ def _links(roles: DataFrame, contents: DataFrame, near: Near) -> DataFrame:
             .groupBy("group", "row", "column").applyInArrow(compare, "a bigint, b bigint"))
 
 
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Roles in which each ``centre`` is compared with the ids it is paired with."""
+    centres = pairs.select(F.col("centre").alias("group"), F.col("centre").alias("id"), F.lit(True).alias("query")).distinct()
+    members = pairs.select(F.col("centre").alias("group"), "id", F.lit(False).alias("query"))
+    return centres.union(members).withColumn("label", F.col("id"))
+
+
+def _labelled(items: DataFrame, joined: DataFrame) -> DataFrame:
+    """``(id, label, size, bucket)`` for every bucket of every item: its
+    component and the number of items in it."""
+    sizes = joined.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (items.join(joined.join(sizes, "component"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("size"),
+                    F.explode("bands").alias("bucket")))
+
+
+def _stragglers(labelled: DataFrame) -> DataFrame:
+    """``(id, centre)``: items outside the largest component in a bucket, with
+    a member of that component, which differs from bucket to bucket."""
+    # Larger components first, then one of them, then one of its members.
+    order = (F.shiftleft(F.least("size", F.lit((1 << 20) - 1)).cast("bigint"), 42)
+             + F.shiftleft(F.pmod(F.xxhash64("label"), F.lit(1 << 20)), 22) + F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 22)))
+    mains = (labelled.withColumn("order", order).groupBy("bucket")
+             .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max_by("label", "order").alias("main"),
+                  F.max_by("id", "order").alias("centre"))
+             .where("low < high").select(F.col("bucket").alias("at"), "main", "centre"))
+    return labelled.join(mains, (F.col("bucket") == F.col("at")) & (F.col("label") != F.col("main"))).select("id", "centre").distinct()
+
+
 def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], near: Near, tables: RunTables) -> DataFrame:
     """``(id, component)`` for every item that is similar to another.
 
@@ -84,15 +117,27 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
         meetings.join(centres, "bucket").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "centre")))
         .where(F.col("rank") <= FIRST_PARTNERS).select("id", "centre"), "partners")
-    stars = (first.select(F.col("centre").alias("group"), F.col("centre").alias("id"), F.lit(True).alias("query")).distinct()
-             .union(first.select(F.col("centre").alias("group"), "id", F.lit(False))))
+    stars = _stars(first)
     # The list of ids has no bound, so contents are shuffled to it at every size.
-    contents = tables.write(fetch(stars.hint("merge")), "contents")
-    joined = components(_links(stars.withColumn("label", F.col("id")), contents, near), tables)
+    fetched = [tables.write(fetch(stars.hint("merge")), "contents")]
+
+    def contents_of(roles: DataFrame) -> DataFrame:
+        known = reduce(DataFrame.union, fetched)
+        fetched.append(tables.write(fetch(roles.join(known, "id", "left_anti")), "contents"))
+        return known.union(fetched[-1])
+
+    def join_more(joined: DataFrame, links: DataFrame) -> DataFrame:
+        return components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), tables)
+
+    joined = components(_links(stars, fetched[0], near), tables)
+    for _ in range(STRAGGLER_ROUNDS):
+        pairs = tables.write(_stragglers(_labelled(items, joined)), "stragglers")
+        if pairs.isEmpty():
+            return joined
+        joined = join_more(joined, _links(_stars(pairs), contents_of(_stars(pairs)), near))
 
     # Then every bucket of every band that still holds several components.
-    labelled = items.join(joined, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("label"), F.explode("bands").alias("bucket"))
+    labelled = _labelled(items, joined).drop("size")
     split = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("bucket"))
     unsettled = tables.write(labelled.join(split, "bucket"), "unsettled")
@@ -104,9 +149,6 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     members = unsettled.join(main, "bucket").withColumnRenamed("bucket", "group")
     roles = (members.select("group", "id", "label", F.lit(False).alias("query"))
              .union(members.where("label <> main").select("group", "id", "label", F.lit(True))))
-    more = tables.write(fetch(roles.join(contents, "id", "left_anti")), "contents")
-    links = _links(roles, contents.union(more), near)
-    found = tables.write(components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), tables),
-                         "components")
-    tables.drop(first, contents, more, unsettled)
+    found = tables.write(join_more(joined, _links(roles, contents_of(roles), near)), "components")
+    tables.drop(first, unsettled, *fetched)
     return found
