@@ -27,6 +27,9 @@ KINDS = [*PATTERNS, "random"]
 
 # Strings put to the tests, and the alphabets they may be written in, smallest first.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+PART = r"[^\x20]{20,}"
+# Signs of base64 and of base64url; no alphabet holds a string with both.
+SIGNS = ["+/", "_-"]
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
@@ -43,17 +46,23 @@ STEPS, LAST_POWER = 20, 15
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def find_all(text: Column, pattern: str, kind: int, accept=None) -> Column:
+def _span(start: Column, kind: int, end: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+
+
+def find_all(text: Column, pattern: str, kind: int, accept=None, within=None) -> Column:
     """Spans of all matches from left to right, in characters from 0.
 
     Splitting at the matches gives the text between them, so lengths add up to
-    positions. ``accept`` maps a match to whether it counts.
+    positions. ``accept`` maps a match to whether it counts; ``within`` maps it
+    to the spans inside it that count in its place.
     """
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        grown = F.concat(state["spans"], span)
+        spans = (let(start, lambda at: F.transform(within(pair["match"]), lambda s: _span(at + s["start"], kind, at + s["end"])))
+                 if within else F.array(_span(start, kind, end)))
+        grown = F.concat(state["spans"], spans)
         return F.struct(end.alias("at"), (F.when(accept(pair["match"]), grown).otherwise(state["spans"])
                                           if accept else grown).alias("spans"))
 
@@ -129,12 +138,42 @@ def _class_and_step(token: Column) -> Column:
     return let(encoding_of(token), described)
 
 
+def strings_in(run: Column) -> Column:
+    """The strings to test in a run of code characters, each with its ``start``.
+
+    That is the run itself, unless it has signs of both base64 and base64url, as
+    a key in a path or behind a prefix may: then it is cut at the signs of one
+    and, apart from that, at those of the other, and all long parts are tested.
+    """
+    def placed(reading: Column) -> Column:
+        starts = find_all(reading, PART, 0)["start"]
+        return F.arrays_zip(starts.alias("start"), F.regexp_extract_all(reading, F.lit(PART), F.lit(0)).alias("token"))
+
+    mixed = F.lit(True)
+    for signs in SIGNS:
+        mixed &= F.length(F.translate(run, signs, "")) < F.length(run)
+    readings = F.array(*[F.translate(run, signs, "  ") for signs in SIGNS])
+    whole = F.array(F.struct(F.lit(0).alias("start"), run.alias("token")))
+    return F.when(mixed, F.flatten(F.transform(readings, placed))).otherwise(whole)
+
+
+def _joined(spans: Column) -> Column:
+    """Spans in order, those that overlap made one."""
+    def step(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(last["end"] > span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(span)))
+    return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), step)
+
+
 def dismissal_steps(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """For each class of strings, the step of p-values from which they count as
     ordinary. Counts cover every string of every text; at most one number for
     each class reaches the driver."""
-    token = F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0)))
-    counts = (docs.where(F.regexp_like(F.col(text_col), F.lit(CANDIDATE))).select(token.alias("token"))
+    run = F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0)))
+    counts = (docs.where(F.regexp_like(F.col(text_col), F.lit(CANDIDATE))).select(run.alias("run"))
+              .select(F.explode(strings_in(F.col("run"))["token"]).alias("token"))
               .select(_class_and_step(F.col("token")).alias("x")).where("x is not null")
               .groupBy("x.class", "x.step").agg(F.count(F.lit(1)).alias("n")))
     below = Window.partitionBy("class").orderBy(F.desc("step"))
@@ -153,7 +192,12 @@ def random_strings(text: Column, dismissed: dict[str, int]) -> Column:
         limit = lambda x: F.coalesce(F.try_element_at(limits, x["class"]), F.lit(never)) if dismissed else F.lit(never)
         return let(_class_and_step(token), lambda x: x.isNotNull() & (x["step"] < limit(x)))
 
-    return find_all(text, CANDIDATE, KINDS.index("random"), looks_random)
+    def random_parts(run: Column) -> Column:
+        found = F.filter(strings_in(run), lambda s: looks_random(s["token"]))
+        return _joined(F.transform(found, lambda s: _span(s["start"], kind, s["start"] + F.length(s["token"]))))
+
+    kind = KINDS.index("random")
+    return find_all(text, CANDIDATE, kind, within=random_parts)
 
 
 def secret_spans(text: Column, dismissed: dict[str, int]) -> Column:
