@@ -144,17 +144,27 @@ def strings_in(run: Column) -> Column:
     That is the run itself, unless it has signs of both base64 and base64url, as
     a key in a path or behind a prefix may: then it is cut at the signs of one
     and, apart from that, at those of the other, and all long parts are tested.
+    Where the run holds a known form, what adjoins it is tested without it too,
+    as the form would make a random neighbour look less even.
     """
     def placed(reading: Column) -> Column:
         starts = find_all(reading, PART, 0)["start"]
         return F.arrays_zip(starts.alias("start"), F.regexp_extract_all(reading, F.lit(PART), F.lit(0)).alias("token"))
 
-    mixed = F.lit(True)
-    for signs in SIGNS:
-        mixed &= F.length(F.translate(run, signs, "")) < F.length(run)
-    readings = F.array(*[F.translate(run, signs, "  ") for signs in SIGNS])
-    whole = F.array(F.struct(F.lit(0).alias("start"), run.alias("token")))
-    return F.when(mixed, F.flatten(F.transform(readings, placed))).otherwise(whole)
+    def mixed(reading: Column) -> Column:
+        has = [F.length(F.translate(reading, signs, "")) < F.length(reading) for signs in SIGNS]
+        return has[0] & has[1]
+
+    def cut(readings: Column) -> Column:
+        parts = F.flatten(F.transform(readings, lambda r: F.when(
+            mixed(r), F.array(*[F.translate(r, signs, "  ") for signs in SIGNS])).otherwise(F.array(r))))
+        return F.array_distinct(F.flatten(F.transform(parts, placed)))
+
+    def tested(known: Column) -> Column:
+        rest = F.aggregate(known, run, lambda left, k: F.overlay(left, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1))
+        whole = F.array(F.struct(F.lit(0).alias("start"), run.alias("token")))
+        return F.when(mixed(run) | (F.size(known) > 0), cut(F.array_distinct(F.array(run, rest)))).otherwise(whole)
+    return let(known_secrets(run), tested)
 
 
 def _joined(spans: Column) -> Column:
@@ -202,10 +212,11 @@ def random_strings(text: Column, dismissed: dict[str, int]) -> Column:
 
 def secret_spans(text: Column, dismissed: dict[str, int]) -> Column:
     """All spans in order of start, then kind. A random string within a known
-    form is part of that form and is not listed again."""
+    form is part of that form and is not listed again; one that reaches
+    beyond it is."""
     def merged(known: Column) -> Column:
         fresh = F.filter(random_strings(text, dismissed), lambda r: ~F.exists(
-            known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+            known, lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
         return F.array_sort(F.concat(known, fresh))
     return let(known_secrets(text), merged)
 
