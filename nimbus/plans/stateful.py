@@ -20,7 +20,7 @@ from nimbus.plans.queries import DEFAULT_AS_OF
 from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS
 from nimbus.sources.fetch import recorded_answers
 from nimbus.sources.serving_db import TableServingSink
-from nimbus.sources.tables import write_table
+from nimbus.sources.tables import table_bytes, write_table
 from nimbus.sources.topic import FileTopic
 from nimbus.sources.workspace import delete_own_path, new_run_dir
 from nimbus.streaming.bronze import read_bronze, run_bronze, start_bronze
@@ -107,17 +107,20 @@ def silver_refresh(spark, folder, zone=DEFAULT_ZONE):
     return silver.read()
 
 
-def silver_resume(spark, folder, zone=DEFAULT_ZONE, first_run_batches: int = 1, max_bytes_per_trigger: int = 16 << 30):
+def silver_resume(spark, folder, zone=DEFAULT_ZONE, first_run_batches: int = 2, max_bytes_per_trigger: int = None):
     """Stop the Silver stream after some micro-batches, then resume it.
 
     The first run ends right after a batch's upsert and before its progress
-    is recorded, so the restart replays that batch and must change nothing. A
-    feed with fewer batches drains in the first run.
+    is recorded, so the restart goes on after the batches before it, replays
+    that batch and must change nothing. Unless ``max_bytes_per_trigger`` is
+    given, a micro-batch takes a third of Bronze, or one file if that is more.
+    A feed with fewer batches drains in the first run.
     """
     run = new_run_dir(spark, "silver-resume")
     bronze = _ingest(spark, folder, run)
     silver = _silver_from(spark, Tables(spark, folder).observations(), f"{run}/silver")
     checkpoint = f"{run}/checkpoints/silver"
+    max_bytes_per_trigger = max_bytes_per_trigger or table_bytes(spark, bronze) // 3 + 1
     run_silver(spark, bronze, silver.path, checkpoint, AVAILABLE_NOW, zone, max_bytes_per_trigger, first_run_batches)
     run_silver(spark, bronze, silver.path, checkpoint, AVAILABLE_NOW, zone, max_bytes_per_trigger)
     return silver.read()

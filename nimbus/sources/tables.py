@@ -73,6 +73,12 @@ def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str =
         df.write.format(fmt).mode("overwrite").save(path)
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a Parquet table's files, from their listing alone."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def _dates(rows: DataFrame, partition_col: str) -> list:
     """Distinct partition values: at most one per calendar day."""
     return [r[0] for r in rows.select(partition_col).distinct().collect()]

@@ -1,5 +1,6 @@
 """Table and stream jobs equal the batch operators they are built from."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -87,6 +88,19 @@ def test_a_short_feed_can_be_stopped_and_resumed(spark, small, days):
     assert spark_bag(result) == spark_bag(q.merge_newer_wins(spark, folder))
 
 
+def test_a_resumed_stream_goes_on_after_a_committed_batch(spark, small, monkeypatch):
+    committed = []
+
+    def run(spark, bronze, silver, checkpoint, *options):
+        st_run(spark, bronze, silver, checkpoint, *options)
+        committed.append(sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits")))
+
+    st_run = st.run_silver
+    monkeypatch.setattr(st, "run_silver", run)
+    assert spark_bag(st.silver_resume(spark, small)) == spark_bag(q.merge_newer_wins(spark, small))
+    assert committed[0] == 1 and committed[1] > 2
+
+
 def test_a_cluster_needs_a_shared_folder():
     class Cluster:
         class conf:
