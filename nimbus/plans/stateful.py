@@ -274,7 +274,7 @@ def fetch_observations(spark, folder, zone=DEFAULT_ZONE, fetch=None):
     """Each answer to one request per active location, as raw JSON.
 
     ``fetch`` is the forecast service; without one the newest recorded response
-    of each location answers.
+    of each location answers, and a 404 where there is none.
     """
     t = Tables(spark, folder)
     answers = (fetch or recorded_answers(t.responses(), newest_only=True))(responses.fetch_requests(t.locations(), zone))

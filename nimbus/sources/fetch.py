@@ -32,6 +32,9 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# What a log of earlier polls answers for a location it does not hold, in the service's own form.
+NOT_RECORDED = (404, '{"error":true,"reason":"not recorded"}')
+
 
 def request_params(request: dict) -> dict:
     """Query parameters of one planned request."""
@@ -119,13 +122,18 @@ def record_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFr
 def recorded_answers(responses: DataFrame, newest_only: bool = False):
     """A fetch step that answers from a log of earlier polls, for replays and
     places without network: every distinct recorded response of the locations
-    asked for, repeats of one response counted once, or only the newest of each
-    location."""
+    asked for, repeats of one response counted once. With ``newest_only`` every
+    location gets one answer: its newest response, good or failed, or else
+    ``NOT_RECORDED``."""
     def fetch(requests: DataFrame) -> DataFrame:
         asked = requests.select("location_id").distinct()
         answers = responses.join(asked, "location_id", "left_semi").select(*ANSWER_SCHEMA.fieldNames())
         if newest_only:
             newest = F.max_by(F.struct("*"), F.struct("requested_at", "response_id"))
-            return answers.groupBy("location_id").agg(newest.alias("newest")).select("newest.*")
+            found = answers.groupBy("location_id").agg(newest.alias("newest"))
+            missing = dict(zip(("status", "body"), map(F.lit, NOT_RECORDED)))
+            return asked.join(found, "location_id", "left").select("location_id", *[
+                F.when(F.col("newest").isNull(), missing.get(name)).otherwise(F.col("newest")[name]).alias(name)
+                for name in ANSWER_SCHEMA.fieldNames() if name != "location_id"]).select(*ANSWER_SCHEMA.fieldNames())
         return answers.dropDuplicates(["response_id"])
     return fetch

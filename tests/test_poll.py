@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 from nimbus.operators import merge, rollup, serving
 from nimbus.operators.latest import latest_per_key
 from nimbus.operators.clean import clean_observations
+from nimbus.operators.responses import fetch_requests
 from nimbus.plans import queries as q
 from nimbus.plans import stateful as st
 from nimbus.plans.catalog import Tables
 from nimbus.plans.jobs import RejectedAnswers, poll_job
-from nimbus.sources.fetch import HttpTransport, fetch_observations
+from nimbus.sources.fetch import ANSWER_SCHEMA, NOT_RECORDED, HttpTransport, fetch_observations, recorded_answers
 from nimbus.sources.topic import FileTopic, from_kafka
 from nimbus.sources.workspace import new_run_dir
 from tests.fixtures import doc
@@ -75,12 +76,20 @@ def test_the_run_carries_recorded_answers_into_the_serving_table(spark, small):
 
 def test_one_answer_for_each_polled_location(spark, small):
     t = Tables(spark, small)
-    answered = t.responses().join(t.locations().where("active"), "location_id", "left_semi").select("location_id").distinct()
-    assert spark_bag(st.fetch_observations(spark, small).select("location_id")) == spark_bag(answered)
+    assert spark_bag(st.fetch_observations(spark, small).select("location_id")) == spark_bag(
+        t.locations().where("active").select("location_id").distinct())
     live = st.fetch_observations(spark, small, fetch=lambda r: fetch_observations(r, AllGood, 2))
     assert {r.raw_json for r in live.collect()} == {ANSWER} and live.count() == t.locations().where("active").count()
 
 
+def test_a_location_without_a_recorded_answer_gets_a_404(spark):
+    log = spark.createDataFrame([(1, 0, 200, "{}"), (2, 0, 503, "busy"), (3, 1, 200, "{}")], "response_id long, location_id long, status int, body string")
+    log = log.select("*", F.timestamp_seconds("response_id").alias("requested_at"), F.lit(5).alias("elapsed_ms"), F.lit(None).cast("string").alias("error"))
+    answers = recorded_answers(log, newest_only=True)(fetch_requests(locations(spark, 5), "GMT"))
+    assert answers.columns == ANSWER_SCHEMA.fieldNames()
+    assert {r.location_id: (r.status, r.body) for r in answers.collect()} == {0: (503, "busy"), 1: (200, "{}"), 2: NOT_RECORDED, 4: NOT_RECORDED}
+
+
 class Broken(io.BytesIO):
     status = 200
 
