@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators.audit import duplicate_keys, silver_audit
+from nimbus.operators.audit import PREVIEW_ROWS, duplicate_keys, silver_audit
 from nimbus.operators.responses import accepted_documents, fetch_requests, publish_decision, rejected_responses
 from nimbus.plans.layers import GoldTable, SilverTable
 from nimbus.schemas import DEFAULT_ZONE, GOLD_KEY, SILVER_KEY, TOPIC
 from nimbus.sources.fetch import fetch_observations, record_answers
+from nimbus.sources.tables import write_table
+from nimbus.sources.workspace import new_run_dir
 from nimbus.streaming.bronze import run_bronze
 from nimbus.streaming.runmode import AVAILABLE_NOW
 from nimbus.streaming.silver import run_silver
@@ -79,11 +81,16 @@ def gold_job(spark: SparkSession, silver: DataFrame, gold_path: str, as_of=None,
 
 
 def audit_job(spark: SparkSession, bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Print Silver's earliest rows, all duplicated keys and the schema; return counts."""
+    """Print Silver's earliest rows, its first duplicated keys and the schema; return counts.
+
+    All duplicated keys and their counts are written to a table in a run
+    folder, whose path is printed.
+    """
     silver.orderBy("weather_time", "latitude", "longitude").show(20, truncate=False)
-    # Printed part by part, so a long list does not have to fit the driver.
-    for row in duplicate_keys(silver).orderBy(*SILVER_KEY).toLocalIterator():
-        print(f"{row.row_count} rows: latitude {row.latitude}, longitude {row.longitude}, {row.weather_time}")
+    path = f"{new_run_dir(spark, 'audit')}/duplicate_keys"
+    write_table(duplicate_keys(silver), path)
+    print(f"duplicated keys: all in {path}, the first {PREVIEW_ROWS} here")
+    spark.read.parquet(path).orderBy(*SILVER_KEY).show(PREVIEW_ROWS, truncate=False)
     silver.printSchema()
     return silver_audit(bronze, silver)
 

@@ -1,6 +1,7 @@
 """Table and stream jobs equal the batch operators they are built from."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,7 @@ from nimbus.plans import queries as q
 from nimbus.plans import stateful as st
 from nimbus.operators.clean import clean_observations
 from nimbus.plans.catalog import Tables
+from nimbus.plans.jobs import audit_job
 from nimbus.plans.layers import GoldTable, SilverTable
 from nimbus.sources.workspace import checkpoint_root, new_run_dir
 from tests.fixtures import bronze, doc
@@ -101,6 +103,15 @@ def test_a_resumed_stream_goes_on_after_a_committed_batch(spark, small, monkeypa
     assert committed[0] == 1 and committed[1] > 2
 
 
+def test_the_audit_writes_all_duplicated_keys_and_prints_a_few(spark, capsys):
+    silver = clean_observations(bronze(spark, [doc(time=f"2026-03-01T{h:02}:{m}") for h in range(24) for m in (10, 40)] * 2))
+    counts = {r.metric: r.amount for r in audit_job(spark, silver, silver).collect()}
+    printed = capsys.readouterr().out
+    keys = spark.read.parquet(re.search(r"all in (\S+),", printed)[1])
+    assert counts["duplicate_keys"] == keys.where("row_count = 2").count() == keys.count() == 48
+    assert len(printed.splitlines()) < 80
+
+
 def test_a_cluster_needs_a_shared_folder():
     class Cluster:
         class conf:
