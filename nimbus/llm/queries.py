@@ -2,10 +2,11 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.llm.bpe import encode_and_decode
+from nimbus.llm.centroid_clusters import cluster_vectors
 from nimbus.llm.embedding_dedup import near_duplicate_vectors
 from nimbus.llm.mixing import mix_sources
 from nimbus.llm.near_dedup import near_duplicates
@@ -104,3 +105,15 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
                         F.sha2(_listed(known).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
                         of_kind("random"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, its distance to the centroid, and how tight
+    that cluster and all clusters are."""
+    assigned, centroids = cluster_vectors(table(spark, folder, "embeddings"))
+    # One row for each cluster from here on.
+    tight = (assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+             .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())))
+    digests = centroids.select("cluster", F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(tight.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
