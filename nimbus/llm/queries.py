@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nimbus.llm.bpe import encode_and_decode
 from nimbus.llm.centroid_clusters import cluster_vectors
 from nimbus.llm.embedding_dedup import near_duplicate_vectors
+from nimbus.llm.html_text import main_texts
 from nimbus.llm.mixing import mix_sources
 from nimbus.llm.near_dedup import near_duplicates
 from nimbus.llm.quality_model import score_quality, train_quality_model
@@ -117,3 +118,8 @@ def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     digests = centroids.select("cluster", F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
     return assigned.join(F.broadcast(tight.join(digests, "cluster")), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
