@@ -25,13 +25,23 @@ def null_safe_same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+# Means that differ by less than this share are the same mean, summed up in another order.
+MEAN_TOLERANCE = 1e-12
+
+
+def _same_metric(name: str, a: Column, b: Column) -> Column:
+    if not name.startswith("avg_"):
+        return null_safe_same(a, b)
+    return null_safe_same(a, b) | F.coalesce(F.abs(a - b) < MEAN_TOLERANCE * F.abs(b), F.lit(False))
+
+
 def metrics_differ(src: dict, tgt: dict, metrics: list) -> Column:
-    """True when any of ``metrics`` differs null-safely between two rows."""
-    return ~reduce(lambda acc, m: acc & null_safe_same(src[m], tgt[m]),
-                   metrics[1:], null_safe_same(src[metrics[0]], tgt[metrics[0]]))
+    """True when any of ``metrics`` differs null-safely between two rows; means
+    may differ in their last bits."""
+    return ~reduce(lambda acc, m: acc & m, [_same_metric(m, src[m], tgt[m]) for m in metrics])
 
 
 def changed_metric_names(src: dict, tgt: dict, metrics: list) -> Column:
-    """The names of the metrics that differ null-safely, in ``metrics`` order."""
-    flagged = [F.when(~null_safe_same(src[m], tgt[m]), F.lit(m)) for m in metrics]
+    """The names of the metrics that differ as in :func:`metrics_differ`, in ``metrics`` order."""
+    flagged = [F.when(~_same_metric(m, src[m], tgt[m]), F.lit(m)) for m in metrics]
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())

@@ -3,8 +3,11 @@
 One rule decides everywhere whether a text is JSON. Spark's parser stops after
 the first complete value, so the text is parsed as the one element of an array
 in an object that ends with a marker: the marker is only reached, and the array
-has one element, if the text is one value with nothing after it. Quotes must be double; the bare tokens NaN and Infinity are
-numbers; a repeated member name is allowed.
+has one element, if the text is one value with nothing after it. A text could
+only close that array itself with a bracket of its own; one that holds such a
+bracket is parsed again as a member of an object, where after a complete value
+no text can go on that could go on in an array. Quotes must be double; the bare
+tokens NaN and Infinity are numbers; a repeated member name is allowed.
 """
 
 from collections.abc import Callable
@@ -33,15 +36,22 @@ def _document(parsed: Column) -> Column:
     return F.get(parsed["documents"], 0)
 
 
-def _faultless(parsed: Column) -> Column:
+def _faultless(parsed: Column, text: Column) -> Column:
     whole = parsed[_END] & (F.size(parsed["documents"]) == 1) & parsed[CORRUPT_RECORD].isNull()
-    return F.coalesce(whole, F.lit(False))
+    return F.coalesce(whole & (~F.contains(text, F.lit("]")) | _is_member(text)), F.lit(False))
+
+
+def _is_member(text: Column) -> Column:
+    """True when an object whose member is the text, then a marker, parses whole."""
+    fields = f"document STRING, {_END} BOOLEAN, {CORRUPT_RECORD} STRING"
+    parsed = F.from_json(F.concat(F.lit('{"document":'), text, F.lit(f',"{_END}":true}}')), fields, _OPTIONS)
+    return _let(parsed, lambda p: F.coalesce(p[_END] & p[CORRUPT_RECORD].isNull(), F.lit(False)))
 
 
 def is_json_value(text: Column) -> Column:
     """True when the text holds one JSON value of any kind, white space around
     it allowed; false for null, empty or malformed text."""
-    return _let(_parse(text), _faultless)
+    return _let(_parse(text), lambda p: _faultless(p, text))
 
 
 def parse_payload(text: Column) -> Column:
@@ -53,7 +63,7 @@ def parse_payload(text: Column) -> Column:
     second parse, which reads no values, tells mistyped fields from broken text
     and runs only for the rare rows whose typed parse found a fault.
     """
-    return _let(_parse(text, PAYLOAD_TYPE), lambda p: F.when(_faultless(p) | is_json_value(text), _document(p)))
+    return _let(_parse(text, PAYLOAD_TYPE), lambda p: F.when(_faultless(p, text) | is_json_value(text), _document(p)))
 
 
 def json_string(value: Column) -> Column:
@@ -78,7 +88,7 @@ def passes_shape_gate(text: Column) -> Column:
     """True when the text is a JSON object whose ``current`` is an object
     holding every required key; values are not examined."""
     required = F.array(*[F.lit(k) for k in REQUIRED_CURRENT_KEYS])
-    return _let(_parse(text, "STRUCT<current: MAP<STRING, STRING>>"), lambda p: _faultless(p) & F.coalesce(
+    return _let(_parse(text, "STRUCT<current: MAP<STRING, STRING>>"), lambda p: _faultless(p, text) & F.coalesce(
         F.size(F.array_except(required, F.map_keys(_document(p)["current"]))) == 0, F.lit(False)))
 
 

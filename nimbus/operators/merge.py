@@ -117,10 +117,12 @@ def merge_changed_only(target: DataFrame, source: DataFrame) -> DataFrame:
     null-safely; ``updated_at`` is never compared, so a rerun with a later
     stamp changes nothing. New keys are inserted; Gold-only keys stay.
     """
-    return _with_gold_change(target, source).drop("change")
+    return with_gold_change(target, source).drop("change")
 
 
-def _with_gold_change(target: DataFrame, source: DataFrame) -> DataFrame:
+def with_gold_change(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Gold after the upsert, each row with what it did there: 'insert',
+    'update', 'unchanged', or 'target_only' where the source lacks the key."""
     j = _gold_joined(target, source, "full_outer").withColumn("change", _gold_change())
     take_source = F.col("change").isin("insert", "update")
     return j.select(*[F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
@@ -136,7 +138,7 @@ def gold_merge_actions(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def gold_changes(target: DataFrame, source: DataFrame) -> DataFrame:
     """The Gold rows an upsert inserts or rewrites, with 'insert' / 'update'."""
-    return _with_gold_change(target, source).where(F.col("change").isin("insert", "update"))
+    return with_gold_change(target, source).where(F.col("change").isin("insert", "update"))
 
 
 def metric_changes(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.functions.exact import exact_mean
 from nimbus.functions.timeutil import hour_in_zone
 from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS
 
@@ -18,18 +19,18 @@ def hourly_rollup(silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> Da
     """Seven metrics per (hour, latitude, longitude), stamped ``updated_at``.
 
     Hours are cut on the wall clock of ``zone``. Means are unweighted and
-    unrounded; NaN ranks above every number, so one NaN makes a mean and a
+    unrounded, and no order of the rows changes a bit of them; NaN ranks above every number, so one NaN makes a mean and a
     maximum NaN while the minimum ignores it. Every Silver row counts. Hours
     without rows give no row. Partial aggregation runs map-side, so a hot
     location costs one partial row per hour and task, not one per reading.
     """
     hourly = (silver
               .groupBy(hour_in_zone(F.col("weather_time"), zone).alias("hour"), "latitude", "longitude")
-              .agg(F.avg("temperature_2m").alias("avg_temperature"),
+              .agg(exact_mean(F.col("temperature_2m")).alias("avg_temperature"),
                    F.min("temperature_2m").alias("min_temperature"),
                    F.max("temperature_2m").alias("max_temperature"),
-                   F.avg(F.col("relative_humidity_2m").cast("double")).alias("avg_humidity"),
-                   F.avg("wind_speed_10m").alias("avg_wind_speed"),
+                   exact_mean(F.col("relative_humidity_2m").cast("double")).alias("avg_humidity"),
+                   exact_mean(F.col("wind_speed_10m")).alias("avg_wind_speed"),
                    F.max("wind_speed_10m").alias("max_wind_speed"),
                    F.count(F.lit(1)).alias("observation_count")))
     return hourly.withColumn("updated_at", as_of_stamp(as_of)).select(*GOLD_COLUMNS)

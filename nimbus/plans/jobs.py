@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from nimbus.operators.audit import PREVIEW_ROWS, duplicate_keys, silver_audit
 from nimbus.operators.responses import accepted_documents, fetch_requests, publish_decision, rejected_responses
-from nimbus.plans.layers import GoldTable, SilverTable
+from nimbus.plans.layers import GoldTable, SilverTable, TouchedHours, dates_of
 from nimbus.schemas import DEFAULT_ZONE, GOLD_KEY, SILVER_KEY, TOPIC
-from nimbus.sources.fetch import fetch_observations, record_answers
+from nimbus.sources.fetch import fetch_with_retries, record_answers
 from nimbus.sources.tables import write_table
 from nimbus.sources.workspace import new_run_dir
 from nimbus.streaming.bronze import run_bronze
@@ -33,15 +33,16 @@ def publish_job(spark: SparkSession, answers: DataFrame, topic, folder: str, top
 
     The decision on every answer is written under ``folder`` first, and the
     rejected ones with their reason to its ``rejected`` table. With
-    ``fail_on_rejection`` a rejected answer then raises and nothing is
-    published. A message's partition follows its location and its offset is the
+    ``fail_on_rejection`` a location that has only rejected answers then raises
+    and nothing is published. A message's partition follows its location and its offset is the
     response id, where the topic leaves them to the writer. Returns the
     accepted documents.
     """
     publish_decision(answers).write.parquet(f"{folder}/decided")
     decided = spark.read.parquet(f"{folder}/decided")
     rejected_responses(decided).write.parquet(f"{folder}/rejected")
-    if fail_on_rejection and (rejected := spark.read.parquet(f"{folder}/rejected").count()):
+    if fail_on_rejection and (rejected := decided.groupBy("location_id").agg(F.count("reason").alias("bad"), F.count(F.lit(1)).alias("all"))
+                              .where("bad = all").agg(F.sum("bad")).first()[0]):
         raise RejectedAnswers(f"{rejected} answer(s) rejected; see {folder}/rejected")
     accepted = accepted_documents(decided)
     topic.publish(accepted.select(
@@ -54,7 +55,7 @@ def publish_job(spark: SparkSession, answers: DataFrame, topic, folder: str, top
     return accepted
 
 
-def poll_job(spark: SparkSession, locations: DataFrame, topic, folder: str, fetch=fetch_observations,
+def poll_job(spark: SparkSession, locations: DataFrame, topic, folder: str, fetch=fetch_with_retries,
              zone: str = DEFAULT_ZONE, fail_on_rejection: bool = False) -> DataFrame:
     """Ask the forecast service for every active location and publish the answers.
 
@@ -106,20 +107,38 @@ class RefreshPaths:
     silver_checkpoint: str
     gold: str
     fmt: str = "parquet"
+    # Hours that Silver changed and later layers still miss; only incremental refreshes use it.
+    touched_hours: str = None
 
 
 def refresh_all(spark: SparkSession, topic, paths: RefreshPaths, sink, as_of=None,
-                zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None) -> int:
+                zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None, incremental: bool = False) -> int:
     """One refresh through every layer, in order; returns the serving rows written.
 
     Bronze and Silver run as ``available-now`` streams that drain and exit;
     Gold and the serving export are batch steps. An exception in any stage
-    propagates and the later stages do not run. Call :func:`poll_job` before
-    it to refresh from the forecast service.
+    propagates and the later stages do not run; the next refresh goes on from
+    there. Call :func:`poll_job` before it to refresh from the forecast service.
+
+    By default Gold is rolled up from all of Silver. An ``incremental`` refresh
+    recomputes and exports only the hours that Silver changed, and reads and
+    writes only their dates: the choice for a frequent schedule. These hours
+    are forgotten only after the export.
     """
+    if incremental and not paths.touched_hours:
+        raise ValueError("an incremental refresh needs a place for touched_hours")
+    touched = TouchedHours(spark, paths.touched_hours, zone) if incremental else None
     run_bronze(spark, topic, paths.bronze, paths.bronze_checkpoint, AVAILABLE_NOW, paths.fmt)
     run_silver(spark, paths.bronze, paths.silver, paths.silver_checkpoint, AVAILABLE_NOW,
-               zone, max_bytes_per_trigger, fmt=paths.fmt)
-    silver = SilverTable(spark, paths.silver, paths.fmt).read()
-    gold = gold_job(spark, silver, paths.gold, as_of, zone, show_preview=False, fmt=paths.fmt)
-    return sink.export(spark, gold, zone)
+               zone, max_bytes_per_trigger, fmt=paths.fmt, touched=touched)
+    silver = SilverTable(spark, paths.silver, paths.fmt)
+    if not incremental:
+        gold = gold_job(spark, silver.read(), paths.gold, as_of, zone, show_preview=False, fmt=paths.fmt)
+        return sink.export(spark, gold, zone)
+    hours, gold = touched.read(), GoldTable(spark, paths.gold, paths.fmt)
+    if hours.isEmpty():
+        return 0
+    gold.refresh_hours(silver, hours, as_of, zone)
+    written = sink.export(spark, gold.read_dates(dates_of(hours)).join(hours, GOLD_KEY, "left_semi"), zone)
+    touched.forget()
+    return written

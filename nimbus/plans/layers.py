@@ -1,14 +1,15 @@
 """The Silver and Gold tables and the upserts that maintain them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.functions.timeutil import utc_date
+from nimbus.functions.timeutil import hour_in_zone, utc_date
 from nimbus.operators.latest import latest_per_key
 from nimbus.operators.merge import gold_changes, merge_changed_only, merge_newer_wins, silver_changes
 from nimbus.operators.rollup import hourly_rollup
 from nimbus.schemas import (
-    DATE_PARTITION,
     DEFAULT_ZONE,
     GOLD_COLUMNS,
     GOLD_KEY,
@@ -18,40 +19,60 @@ from nimbus.schemas import (
     SILVER_KEY,
     SILVER_SCHEMA,
 )
-from nimbus.sources.tables import UpsertRule, read_table, table_exists, upsert_partitioned, write_table
+from nimbus.sources.tables import LayerTable, UpsertRule, read_table
 
 NEWER_WINS = UpsertRule(
     SILVER_KEY, SILVER_COLUMNS, silver_changes, merge_newer_wins,
-    "(s.kafka_timestamp, s.offset, s.partition) > (t.kafka_timestamp, t.offset, t.partition)")
+    "(s.kafka_timestamp, s.offset, s.partition) > (t.kafka_timestamp, t.offset, t.partition)",
+    lambda rows: utc_date(rows["weather_time"]))
 CHANGED_ONLY = UpsertRule(
     GOLD_KEY, GOLD_COLUMNS, gold_changes, merge_changed_only,
-    " OR ".join(f"NOT (t.{m} <=> s.{m})" for m in GOLD_METRICS))
+    " OR ".join(f"NOT (t.{m} <=> s.{m})" for m in GOLD_METRICS),
+    lambda rows: utc_date(rows["hour"]))
 
+# A Gold hour and the observations in it can sit on neighbouring UTC dates
+# in zones whose offset is not a whole hour.
+_DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timedelta(days=1))
 
-class SilverTable:
-    """One row per observation key, partitioned by the UTC date of its time.
 
-    An instance is its table's single writer: once it has seen or created the
-    table it does not check again.
+def dates_of(hours: DataFrame) -> list:
+    """The UTC dates of a table of hours: at most one per calendar day."""
+    return [r[0] for r in hours.select(utc_date(F.col("hour"))).distinct().collect()]
+
+
+class TouchedHours:
+    """The Gold keys whose hour Silver upserts have changed since the last
+    :meth:`forget`, handed from the Silver stream to the Gold step.
+
+    Keys are noted before Silver changes, so a crash in between loses none; a
+    key that is noted twice, or for nothing, is only recomputed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark, self.path, self.fmt = spark, path, fmt
-        self._exists = False
+    def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
+        self.spark, self.path, self.zone = spark, path, zone
 
-    def exists(self) -> bool:
-        self._exists = self._exists or table_exists(self.spark, self.path, self.fmt)
-        return self._exists
+    def note(self, silver_rows: DataFrame) -> None:
+        """Add the hours of Silver rows that are about to be written."""
+        (silver_rows.select(hour_in_zone(F.col("weather_time"), self.zone).alias("hour"), "latitude", "longitude").distinct()
+         .write.mode("append").parquet(self.path))
 
     def read(self) -> DataFrame:
-        """Current rows; a table not created yet reads as empty."""
-        return read_table(self.spark, self.path, SILVER_SCHEMA, self.fmt).select(*SILVER_COLUMNS)
+        return read_table(self.spark, self.path, GOLD_SCHEMA).select(*GOLD_KEY).distinct()
+
+    def forget(self) -> None:
+        """Start anew, once everything after Silver is written."""
+        self.spark.createDataFrame([], GOLD_SCHEMA).select(*GOLD_KEY).write.mode("overwrite").parquet(self.path)
+
+
+class SilverTable(LayerTable):
+    """One row per observation key, partitioned by the UTC date of its time.
+    With ``touched`` every upsert notes the hours it changes there."""
 
-    def create_from(self, rows: DataFrame) -> None:
-        """Write Silver rows as the table's whole content."""
-        write_table(rows.select(*SILVER_COLUMNS).withColumn(DATE_PARTITION, _silver_date(rows)),
-                    self.path, DATE_PARTITION, self.fmt)
-        self._exists = True
+    rule, schema = NEWER_WINS, SILVER_SCHEMA
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", touched: TouchedHours = None):
+        super().__init__(spark, path, fmt)
+        self.touched = touched
 
     def upsert_batch(self, clean_batch: DataFrame) -> bool:
         """Apply a batch of clean observations newer-wins.
@@ -60,53 +81,25 @@ class SilverTable:
         batch writes nothing and creates no table. A batch applied twice
         changes nothing the second time. Returns whether anything was written.
         """
-        written = upsert_partitioned(self.spark, self.path, latest_per_key(clean_batch), NEWER_WINS, DATE_PARTITION,
-                                     _silver_date, self.fmt, exists=True if self._exists else None)
-        self._exists = self._exists or written
-        return written
-
-    def read_dates(self, dates: list) -> DataFrame:
-        """Rows of the given partition dates only (pruned at the scan)."""
-        if not self.exists():
-            return self.read()
-        return (self.spark.read.format(self.fmt).load(self.path)
-                .where(F.col(DATE_PARTITION).isin(dates)).select(*SILVER_COLUMNS))
+        return self._upsert(latest_per_key(clean_batch), self.touched and self.touched.note)
 
 
-class GoldTable:
+class GoldTable(LayerTable):
     """One row per (hour, location), partitioned by the UTC date of the hour."""
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark, self.path, self.fmt = spark, path, fmt
-
-    def exists(self) -> bool:
-        return table_exists(self.spark, self.path, self.fmt)
-
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self.path, GOLD_SCHEMA, self.fmt).select(*GOLD_COLUMNS)
-
-    def create_from(self, rows: DataFrame) -> None:
-        write_table(rows.select(*GOLD_COLUMNS).withColumn(DATE_PARTITION, _gold_date(rows)),
-                    self.path, DATE_PARTITION, self.fmt)
+    rule, schema = CHANGED_ONLY, GOLD_SCHEMA
 
     def upsert(self, fresh: DataFrame) -> bool:
         """Changed-only upsert of rollup rows; creates the table when absent.
         Returns whether anything was written."""
-        return upsert_partitioned(self.spark, self.path, fresh, CHANGED_ONLY, DATE_PARTITION, _gold_date, self.fmt)
-
-    def refresh(self, silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE,
-                only_keys: DataFrame = None) -> bool:
-        """Roll Silver up and upsert the result; with ``only_keys``, only those
-        (hour, latitude, longitude) keys are recomputed and merged."""
-        fresh = hourly_rollup(silver, as_of, zone)
-        if only_keys is not None:
-            fresh = fresh.join(only_keys.select(*GOLD_KEY), GOLD_KEY, "left_semi")
-        return self.upsert(fresh)
-
-
-def _silver_date(df: DataFrame):
-    return utc_date(df["weather_time"])
+        return self._upsert(fresh)
 
+    def refresh(self, silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> bool:
+        """Roll Silver up and upsert the result."""
+        return self.upsert(hourly_rollup(silver, as_of, zone))
 
-def _gold_date(df: DataFrame):
-    return utc_date(df["hour"])
+    def refresh_hours(self, silver: SilverTable, hours: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> bool:
+        """Recompute and upsert only the Gold keys ``hours``, from the Silver dates around them."""
+        nearby = sorted({d + delta for d in dates_of(hours) for delta in _DAY_SPAN})
+        fresh = hourly_rollup(silver.read_dates(nearby), as_of, zone)
+        return self.upsert(fresh.join(hours.select(*GOLD_KEY), GOLD_KEY, "left_semi"))

@@ -5,33 +5,30 @@ starting from copies of the folder's layer tables, and returns the table it
 wrote, read back from storage.
 """
 
-import datetime
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators import clean, latest, merge, responses, rollup
+from nimbus.operators.polling import RETRIES, polling_rounds
 from nimbus.plans.catalog import Tables
 from nimbus.plans.jobs import RefreshPaths, audit_job, gold_job, poll_job, publish_job, refresh_all
 from nimbus.plans.layers import GoldTable, SilverTable
 from nimbus.plans.queries import DEFAULT_AS_OF
+from nimbus.plans.repair import repair_job
 from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS
 from nimbus.sources.fetch import recorded_answers
-from nimbus.sources.serving_db import TableServingSink
-from nimbus.sources.tables import table_bytes, write_table
+from nimbus.sources.serving_db import ServingTable, TableServingSink
+from nimbus.sources.tables import SwapInterrupted, interrupted_swap, table_bytes, write_table
 from nimbus.sources.topic import FileTopic
 from nimbus.sources.workspace import delete_own_path, new_run_dir
-from nimbus.streaming.bronze import read_bronze, run_bronze, start_bronze
+from nimbus.streaming.bronze import compact_bronze, read_bronze, run_bronze, start_bronze
 from nimbus.streaming.runmode import AVAILABLE_NOW
 from nimbus.streaming.silver import run_silver
 
-# A Gold hour and the observations in it can sit on neighbouring UTC dates
-# in zones whose offset is not a whole hour.
-_DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timedelta(days=1))
-
-
 def feed_topic(folder: str) -> FileTopic:
     """The folder's feed table as a topic source. A stream takes a pattern, but
     not a path, for a table that may be one file or a folder of files."""
@@ -76,10 +73,19 @@ def wait_for_batches(query, batches: int, seconds: float = 120) -> None:
         time.sleep(0.1)
 
 
-def stop_and_resume_bronze(spark, topic, first_run_batches: int = 2) -> DataFrame:
+def topic_in_parts(spark, folder, run, parts: int = 12) -> FileTopic:
+    """The feed as a topic that arrives in up to ``parts`` micro-batches, each
+    with some of its log partitions: a table in one file would arrive at once."""
+    (Tables(spark, folder).feed().repartitionByRange(parts, "partition").sortWithinPartitions("offset")
+     .write.parquet(f"{run}/topic"))
+    return FileTopic(f"{run}/topic", max_files_per_trigger=1)
+
+
+def bronze_resume(spark, folder, first_run_batches: int = 2) -> DataFrame:
     """Stop the Bronze stream part way, resume it from its checkpoint and
     return the table: every record once, as one uninterrupted run leaves it."""
     run = new_run_dir(spark, "bronze-resume")
+    topic = topic_in_parts(spark, folder, run)
     checkpoint = f"{run}/checkpoints/bronze"
     query = start_bronze(spark, topic, f"{run}/bronze", checkpoint)
     wait_for_batches(query, first_run_batches)
@@ -88,6 +94,16 @@ def stop_and_resume_bronze(spark, topic, first_run_batches: int = 2) -> DataFram
     return read_bronze(spark, f"{run}/bronze")
 
 
+def bronze_compaction(spark, folder, file_bytes: int = 512 << 20):
+    """Fill Bronze in several micro-batches, merge its small files and return it."""
+    run = new_run_dir(spark, "bronze-compaction")
+    run_bronze(spark, topic_in_parts(spark, folder, run), f"{run}/bronze", f"{run}/checkpoints/bronze", AVAILABLE_NOW)
+    merged = compact_bronze(spark, f"{run}/bronze", file_bytes)
+    compacted = read_bronze(spark, f"{run}/bronze")
+    print(f"bronze compaction: {merged} file(s) merged, {len(compacted.inputFiles())} left to read")
+    return compacted
+
+
 # --- Silver ---------------------------------------------------------------
 
 def silver_bootstrap(spark, folder, zone=DEFAULT_ZONE):
@@ -191,9 +207,7 @@ def gold_incremental_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZO
     silver.upsert_batch(source)
     touched = spark.read.parquet(f"{run}/touched")
     gold = _gold_from(spark, t.gold(), f"{run}/gold")
-    dates = [r[0] for r in touched.select(utc_date(F.col("hour"))).distinct().collect()]
-    nearby = sorted({d + delta for d in dates for delta in _DAY_SPAN})
-    gold.refresh(silver.read_dates(nearby), as_of, zone, only_keys=touched)
+    gold.refresh_hours(silver, touched, as_of, zone)
     for name in ("versions", "touched", "silver"):
         delete_own_path(spark, f"{run}/{name}")
     return gold.read()
@@ -236,27 +250,71 @@ def serving_bootstrap(spark, folder, zone=DEFAULT_ZONE):
     return sink.read(spark)
 
 
-def _refresh_copies(spark, folder, run, topic, as_of, zone) -> DataFrame:
-    """Refresh copies of the folder's layers from ``topic``; the serving table."""
+def _copies(spark, folder, run) -> tuple[RefreshPaths, TableServingSink]:
+    """A deployment under ``run`` that starts with the folder's layer tables."""
     t = Tables(spark, folder)
     paths = RefreshPaths(bronze=f"{run}/bronze", bronze_checkpoint=f"{run}/checkpoints/bronze",
                          silver=f"{run}/silver", silver_checkpoint=f"{run}/checkpoints/silver",
-                         gold=f"{run}/gold")
+                         gold=f"{run}/gold", touched_hours=f"{run}/touched-hours")
     _silver_from(spark, t.observations(), paths.silver)
     _gold_from(spark, t.gold(), paths.gold)
     sink = TableServingSink(f"{run}/serving", f"{run}/staging")
     sink.create_from(t.serving())
-    refresh_all(spark, topic, paths, sink, as_of, zone)
+    return paths, sink
+
+
+def _served(spark, paths, sink) -> DataFrame:
+    """The serving table, once nothing else of the run is needed."""
     for path in (paths.bronze, paths.silver, paths.gold, sink.staging_path):
         delete_own_path(spark, path)
     return sink.read(spark)
 
 
+def _refresh_copies(spark, folder, run, topic, as_of, zone, incremental=False) -> DataFrame:
+    """Refresh copies of the folder's layers from ``topic``; the serving table."""
+    paths, sink = _copies(spark, folder, run)
+    refresh_all(spark, topic, paths, sink, as_of, zone, incremental=incremental)
+    return _served(spark, paths, sink)
+
+
 def end_to_end_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
     """Bronze, Silver, Gold and serving in order, from copies of the folder's layers."""
     return _refresh_copies(spark, folder, new_run_dir(spark, "refresh"), feed_topic(folder), as_of, zone)
 
 
+def incremental_refresh(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
+    """The frequent scheduled run: as the whole refresh, but only hours that the
+    new messages touch are recomputed and exported."""
+    return _refresh_copies(spark, folder, new_run_dir(spark, "incremental"), feed_topic(folder), as_of, zone, incremental=True)
+
+
+def refresh_after_crash(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
+    """A drill: the refresh dies half-way through its write of Silver, of Gold
+    and of the serving table, and is started again each time. The result is
+    that of an undisturbed refresh."""
+    run = new_run_dir(spark, "crash-drill")
+    paths, sink = _copies(spark, folder, run)
+    for table in (paths.silver, paths.gold, sink.path):
+        with interrupted_swap(table):
+            try:
+                refresh_all(spark, feed_topic(folder), paths, sink, as_of, zone)
+            except (SwapInterrupted, StreamingQueryException) as stopped:
+                if SwapInterrupted.__name__ not in repr(stopped) + str(stopped):
+                    raise
+    refresh_all(spark, feed_topic(folder), paths, sink, as_of, zone)
+    return _served(spark, paths, sink)
+
+
+def repair_layers(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE):
+    """Repair copies of the folder's layers and return the serving table; the
+    rows removed and rewritten are printed."""
+    run = new_run_dir(spark, "repair")
+    paths, sink = _copies(spark, folder, run)
+    repair_job(spark, SilverTable(spark, paths.silver), GoldTable(spark, paths.gold), ServingTable(spark, sink.path), f"{run}/audit",
+               as_of, zone).show()
+    return sink.read(spark)
+
+
 def poll_to_serving(spark, folder, as_of=DEFAULT_AS_OF, zone=DEFAULT_ZONE, fetch=None, fail_on_rejection=False):
     """The whole scheduled run: poll every active location, publish the good
     answers and carry them through every layer into the serving table.
@@ -309,3 +367,12 @@ def poll_and_publish(spark, folder, topic=None, topic_partitions: int = 12):
     ``topic`` defaults to a file topic in the run folder."""
     run = new_run_dir(spark, "publish")
     return publish_job(spark, Tables(spark, folder).responses(), topic or FileTopic(f"{run}/topic"), run, topic_partitions)
+
+
+def retrying_poll(spark, folder, retries: int = RETRIES):
+    """Polling rounds with retries over all active locations, answered by the
+    recorded responses in the order of their requests, without waiting."""
+    run, t = new_run_dir(spark, "retrying-poll"), Tables(spark, folder)
+    answers = recorded_answers(t.responses())(responses.fetch_requests(t.locations(), DEFAULT_ZONE))
+    write_table(responses.publish_decision(answers), f"{run}/decided")
+    return polling_rounds(spark.read.parquet(f"{run}/decided"), retries)

@@ -9,6 +9,7 @@ same change set with a Spark join, for places without a database.
 """
 
 import os
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from nimbus.operators.audit import serving_contract
 from nimbus.operators.serving import serving_change_set, serving_upsert, staging_rows
 from nimbus.schemas import DATE_PARTITION, DEFAULT_ZONE, GOLD_COLUMNS, GOLD_KEY, GOLD_METRICS, SERVING_SCHEMA
-from nimbus.sources.tables import UpsertRule, read_table, upsert_partitioned, write_table
+from nimbus.sources.tables import LayerTable, UpsertRule, write_table
 from nimbus.sources.workspace import delete_own_path, new_run_dir
 
 # The five settings a JDBC export needs, all required.
@@ -60,6 +61,18 @@ def serving_upsert_sql(table: str, staging: str) -> str:
             f"WHERE {differs}")
 
 
+def driver_connection(spark: SparkSession, sink: "JdbcServingSink"):
+    """A connection by the sink's JDBC driver, also one shipped with the application."""
+    jvm = spark.sparkContext._jvm
+    no_types, no_values = (spark.sparkContext._gateway.new_array(kind, 0) for kind in (jvm.java.lang.Class, jvm.java.lang.Object))
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    driver = loader.loadClass(sink.driver).getDeclaredConstructor(no_types).newInstance(no_values)
+    settings = jvm.java.util.Properties()
+    for name, value in sink.connection().items():
+        settings.setProperty(name, value)
+    return driver.connect(sink.url, settings)
+
+
 @dataclass
 class JdbcServingSink:
     """PostgreSQL serving table reached over JDBC."""
@@ -74,6 +87,8 @@ class JdbcServingSink:
     # inserting in batches of ``batch_size`` rows.
     write_connections: int = 8
     batch_size: int = 10_000
+    # Opens the connection of the upsert, ``(spark, sink) -> java.sql.Connection``.
+    connect: Callable = None
 
     @classmethod
     def from_env(cls, environ=os.environ, **kwargs) -> "JdbcServingSink":
@@ -97,18 +112,11 @@ class JdbcServingSink:
     def run_together(self, spark: SparkSession, *statements: str) -> int:
         """Run all statements or none; returns the rows the last one affected.
 
-        The driver comes from Spark's own registry, which also sees drivers
-        shipped with the application. Leaving before the commit, for whatever
-        reason, takes everything back; after it there is nothing to take back.
+        Leaving before the commit, for whatever reason, takes everything back
+        and passes the reason on; after it there is nothing to take back.
         """
-        jvm = spark.sparkContext._jvm
-        registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
-        registry.register(self.driver)
-        settings = jvm.java.util.Properties()
-        for name, value in self.connection().items():
-            settings.setProperty(name, value)
         with ExitStack() as leaving:
-            session = registry.get(self.driver).connect(self.url, settings)
+            session = (self.connect or driver_connection)(spark, self)
             leaving.callback(session.close)
             session.setAutoCommit(False)
             leaving.callback(session.rollback)
@@ -123,49 +131,51 @@ class JdbcServingSink:
         return self.run_together(spark, serving_table_ddl(self.table), serving_upsert_sql(self.table, self.staging_table))
 
 
+class ServingTable(LayerTable):
+    """Serving rows as Parquet, partitioned by the date of their wall-clock hour."""
+
+    # The change set is known, so every row of it is written.
+    rule = UpsertRule(GOLD_KEY, GOLD_COLUMNS, lambda target, source: source,
+                      lambda target, source: serving_upsert(source, target).drop("written"), "true",
+                      lambda rows: rows["hour"].cast("date"))
+    schema = SERVING_SCHEMA
+
+
 @dataclass
 class TableServingSink:
-    """Serving table kept as Parquet at ``path``, partitioned by the date of
-    its wall-clock hour; staging at ``staging_path``."""
+    """Serving table kept as Parquet at ``path``; staging at ``staging_path``."""
 
     path: str
     staging_path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path, SERVING_SCHEMA).select(*GOLD_COLUMNS)
+        return ServingTable(spark, self.path).read()
 
     def create_from(self, rows: DataFrame) -> None:
         """Write serving rows as the table's whole content."""
-        write_table(rows.select(*GOLD_COLUMNS).withColumn(DATE_PARTITION, _serving_date(rows)),
-                    self.path, DATE_PARTITION)
+        ServingTable(rows.sparkSession, self.path).create_from(rows)
 
     def stage(self, gold: DataFrame, zone: str) -> None:
-        """Replace the staging table with all of Gold, hour as wall-clock text."""
+        """Replace the staging table with ``gold``, hour as wall-clock text."""
         write_table(staging_rows(gold, zone), self.staging_path)
 
     def export(self, spark: SparkSession, gold: DataFrame, zone: str = DEFAULT_ZONE) -> int:
         """Stage Gold, then write new and changed hours; returns affected rows.
 
-        Gold is checked against the table's constraints first. Only the change
-        set is merged, so only the dates it touches are rewritten. A missing
-        serving table is created.
+        Gold is checked against the table's constraints first. Only the dates
+        of ``gold`` are compared, and only those with changes are rewritten. A
+        missing serving table is created.
         """
         check_contract(gold, zone)
         self.stage(gold, zone)
-        staged = spark.read.parquet(self.staging_path).withColumn("hour", F.col("hour").cast("timestamp_ntz"))
-        changes_path = new_run_dir(spark, "serving-changes")
-        serving_change_set(staged.select(*GOLD_COLUMNS), self.read(spark)).write.parquet(changes_path)
-        changes = spark.read.parquet(changes_path)
+        table = ServingTable(spark, self.path)
+        table.settle()
+        staged = table.dated(spark.read.parquet(self.staging_path).withColumn("hour", F.col("hour").cast("timestamp_ntz")))
+        dates = [r[0] for r in staged.select(DATE_PARTITION).distinct().collect()]
+        run = new_run_dir(spark, "serving-changes")
+        serving_change_set(staged, table.read_dates(dates)).write.parquet(run)
+        changes = spark.read.parquet(run)
         affected = changes.count()
-        upsert_partitioned(spark, self.path, changes, REPLACE_ON_KEY, DATE_PARTITION, _serving_date)
-        delete_own_path(spark, changes_path)
+        table.write_changes(changes)
+        delete_own_path(spark, run)
         return affected
-
-
-# The change set is known, so every row of it is written.
-REPLACE_ON_KEY = UpsertRule(GOLD_KEY, GOLD_COLUMNS, lambda target, source: source,
-                            lambda target, source: serving_upsert(source, target).drop("written"), "true")
-
-
-def _serving_date(df: DataFrame):
-    return df["hour"].cast("date")

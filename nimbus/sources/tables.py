@@ -4,21 +4,33 @@ only what changed.
 Silver and Gold are partitioned by the UTC date of their key time. The key
 fixes the date, so a row never moves partition. On Delta an upsert is one
 ``MERGE``. On plain Parquet it finds the rows that change the table, merges the
-dates they lie on and swaps those partitions in; that serves one writer, and a
-crash during the swap can leave some dates old and some new, or one incomplete.
+dates they lie on and swaps those dates in. That serves one writer.
+
+A swap replaces files one after another, so the merged dates are first written
+to a folder inside the table that ordinary readers pass over, and marked when
+they are complete. From that moment on they count: :func:`read_table` takes the
+marked dates from there, and the next write repeats the swap before anything
+else. Wherever a process dies, the table reads as wholly before or wholly after
+the write, and no stored row is lost.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nimbus.sources.workspace import delete_own_path, new_run_dir, path_has_data
+from nimbus.schemas import DATE_PARTITION
+from nimbus.sources.workspace import delete_own_path, entry_names, new_run_dir, path_has_data, write_marker
 
 DELTA = "delta"
+# Merged dates that wait for their swap, and the marks on such a folder: its rows
+# are complete, a date of the table has none left, the swap was repeated.
+PENDING, COMPLETE, EMPTIED, REPEATED = "_pending", "_complete", "_emptied-", "_repeated"
 
 
 @dataclass(frozen=True)
@@ -28,6 +40,7 @@ class UpsertRule:
     ``changes(target, source)`` gives the source rows to write, ``merge`` the
     table after them, and ``replaces`` says in SQL when a source row ``s``
     takes the place of a stored row ``t`` with the same ``key``.
+    ``partition_of`` gives the date on which a table's rows lie.
     """
 
     key: list
@@ -35,6 +48,7 @@ class UpsertRule:
     changes: Callable[[DataFrame, DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
     replaces: str
+    partition_of: Callable[[DataFrame], Column]
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -45,6 +59,8 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """
     if not path_has_data(spark, path):
         return False
+    if fmt != DELTA and _waiting(spark, path):
+        return True
     try:
         spark.read.format(fmt).load(path).schema
         return True
@@ -54,9 +70,7 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Snapshot of a table; a table that does not exist yet reads as empty."""
-    if table_exists(spark, path, fmt):
-        return spark.read.format(fmt).load(path)
-    return spark.createDataFrame([], schema)
+    return stored_rows(spark, path, fmt) if table_exists(spark, path, fmt) else spark.createDataFrame([], schema)
 
 
 def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str = "parquet") -> None:
@@ -79,9 +93,95 @@ def table_bytes(spark: SparkSession, path: str) -> int:
     return files.agg(F.sum("length")).first()[0] or 0
 
 
-def _dates(rows: DataFrame, partition_col: str) -> list:
+def _dates(rows: DataFrame) -> list:
     """Distinct partition values: at most one per calendar day."""
-    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+    return [r[0] for r in rows.select(DATE_PARTITION).distinct().collect()]
+
+
+def _waiting(spark: SparkSession, path: str) -> str | None:
+    """The complete merge whose swap did not end, if a crash left one."""
+    for name in entry_names(spark, f"{path}/{PENDING}"):
+        marks = entry_names(spark, f"{path}/{PENDING}/{name}")
+        if COMPLETE in marks and REPEATED not in marks:
+            return f"{path}/{PENDING}/{name}"
+    return None
+
+
+def _emptied(spark: SparkSession, merged: str) -> list[str]:
+    """The dates of which a merge leaves no row."""
+    return [name.removeprefix(EMPTIED) for name in entry_names(spark, merged) if name.startswith(EMPTIED)]
+
+
+def _merged_rows(spark: SparkSession, path: str, merged: str) -> DataFrame:
+    # Without any row there is no file to tell the columns.
+    reader = spark.read.schema(spark.read.parquet(path).schema) if _emptied(spark, merged) else spark.read
+    return reader.parquet(merged)
+
+
+def stored_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of an existing table, dates that wait for their swap included."""
+    merged = _waiting(spark, path) if fmt != DELTA else None
+    if not merged:
+        return spark.read.format(fmt).load(path)
+    # Dates show in the names of partition folders and of the marks on emptied dates.
+    days = [name.split("=")[1] for name in entry_names(spark, merged) if "=" in name] + _emptied(spark, merged)
+    fresh = _merged_rows(spark, path, merged)
+    try:
+        old = spark.read.parquet(path)
+    except AnalysisException:  # the table's first write was cut off
+        return fresh
+    return old.where(~F.col(DATE_PARTITION).isin([F.lit(day).cast("date") for day in days])).unionByName(fresh)
+
+
+class SwapInterrupted(RuntimeError):
+    """A drill ended a swap half-way."""
+
+
+_to_interrupt: set[str] = set()
+
+
+@contextmanager
+def interrupted_swap(path: str) -> Iterator[None]:
+    """Let the next swap into the table at ``path`` end half-way, as if its
+    process had died there: of every date it replaces, only half the rows are
+    written. For drills that prove recovery on a cluster's own storage."""
+    _to_interrupt.add(path)
+    try:
+        yield
+    finally:
+        _to_interrupt.discard(path)
+
+
+def _swap(spark: SparkSession, path: str, merged: str) -> None:
+    """Put merged dates in place of the table's. Doing it again changes nothing."""
+    rows = _merged_rows(spark, path, merged)
+    stop = path in _to_interrupt
+    if stop:
+        _to_interrupt.discard(path)
+        rows = rows.where(F.pmod(F.xxhash64(*[c for c in rows.columns if c != DATE_PARTITION]), F.lit(2)) == 0)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path)
+    if stop:
+        raise SwapInterrupted(path)
+    for day in _emptied(spark, merged):
+        rows.drop(DATE_PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{DATE_PARTITION}={day}")
+
+
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame, emptied: Iterable = ()) -> None:
+    """Replace every date that ``rows`` hold, and the ``emptied`` ones, by these rows."""
+    merged = f"{path}/{PENDING}/{uuid.uuid4().hex}"
+    for day in emptied:
+        write_marker(spark, f"{merged}/{EMPTIED}{day}")
+    rows.hint("rebalance", DATE_PARTITION).write.mode("append").partitionBy(DATE_PARTITION).parquet(merged)
+    write_marker(spark, f"{merged}/{COMPLETE}")
+    _swap(spark, path, merged)
+    delete_own_path(spark, merged)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Repeat the swap that a crash cut off, if there is one."""
+    if merged := _waiting(spark, path):
+        _swap(spark, path, merged)
+        write_marker(spark, f"{merged}/{REPEATED}")
 
 
 def _merge_into(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule) -> None:
@@ -90,39 +190,118 @@ def _merge_into(spark: SparkSession, path: str, source: DataFrame, rule: UpsertR
               f"WHEN MATCHED AND ({rule.replaces}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *", source=source)
 
 
-def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule, partition_col: str,
-                       partition_of, fmt: str = "parquet", exists: bool = None) -> bool:
+def write_changes(spark: SparkSession, path: str, changes: DataFrame, rule: UpsertRule,
+                  fmt: str = "parquet", exists: bool = None) -> bool:
+    """Merge rows into the table at ``path``, creating it if need be; returns
+    whether there were any. ``changes`` are read several times, so they should
+    be stored; they carry the partition column, and ``rule`` writes each of them."""
+    dates = _dates(changes)
+    if not dates:
+        return False
+    if not (table_exists(spark, path, fmt) if exists is None else exists):
+        if fmt == DELTA:
+            write_table(changes, path, DATE_PARTITION, fmt)
+        else:
+            replace_dates(spark, path, changes)
+    elif fmt == DELTA:
+        _merge_into(spark, path, changes, rule)
+    else:
+        finish_swap(spark, path)
+        stored = spark.read.parquet(path).where(F.col(DATE_PARTITION).isin(dates))
+        merged = rule.merge(stored.select(*rule.columns), changes.select(*rule.columns))
+        replace_dates(spark, path, merged.withColumn(DATE_PARTITION, rule.partition_of(merged)))
+    return True
+
+
+def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule,
+                       fmt: str = "parquet", exists: bool = None, before_write: Callable[[DataFrame], None] = None) -> bool:
     """Upsert ``source`` into the table at ``path``; returns whether it wrote.
 
     An empty source writes nothing and creates nothing; otherwise the table is
     created on first write. A source that changes no row replaces no file.
-    ``partition_of(df)`` gives the partition column of a row. ``exists`` skips
-    the existence check when the caller knows.
+    ``before_write`` is given the rows that change the table, right before they
+    do. ``exists`` skips the existence check when the caller knows.
     """
     run = new_run_dir(spark, "upsert")
-    dated = lambda df: df.select(*rule.columns).withColumn(partition_col, partition_of(df))
-    read = lambda name: spark.read.parquet(f"{run}/{name}")
+    if fmt != DELTA:
+        finish_swap(spark, path)
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.select(*rule.columns)
+        rows.withColumn(DATE_PARTITION, rule.partition_of(rows)).write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
     try:
-        dated(source).write.parquet(f"{run}/incoming")
-        incoming = read("incoming")
-        dates = _dates(incoming, partition_col)
+        changes = kept(source, "incoming")
+        dates = _dates(changes)
         if not dates:
             return False
-        if not (table_exists(spark, path, fmt) if exists is None else exists):
-            write_table(incoming, path, partition_col, fmt)
-            return True
-        if fmt == DELTA:
-            _merge_into(spark, path, incoming, rule)
-            return True
-        stored = lambda dates: (spark.read.format(fmt).load(path).where(F.col(partition_col).isin(dates)).select(*rule.columns))
-        dated(rule.changes(stored(dates), incoming.select(*rule.columns))).write.parquet(f"{run}/changes")
-        changes = read("changes")
-        dates = _dates(changes, partition_col)
-        if not dates:
-            return False
-        dated(rule.merge(stored(dates), changes.select(*rule.columns))).write.parquet(f"{run}/merged")
-        (read("merged").hint("rebalance", partition_col).write.format(fmt).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).save(path))
-        return True
+        exists = table_exists(spark, path, fmt) if exists is None else exists
+        if exists and (fmt != DELTA or before_write):
+            stored = spark.read.format(fmt).load(path).where(F.col(DATE_PARTITION).isin(dates)).select(*rule.columns)
+            changes = kept(rule.changes(stored, changes.select(*rule.columns)), "changes")
+        if before_write:
+            before_write(changes)
+        return write_changes(spark, path, changes, rule, fmt, exists)
     finally:
         delete_own_path(spark, run)
+
+
+class LayerTable:
+    """A table with one row per key, partitioned by the UTC date of the key's time.
+
+    An instance is its table's single writer: once it has seen or created the
+    table it does not check again.
+    """
+
+    rule: UpsertRule
+    schema = None
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+        self.spark, self.path, self.fmt = spark, path, fmt
+        self._exists = False
+
+    def exists(self) -> bool:
+        self._exists = self._exists or table_exists(self.spark, self.path, self.fmt)
+        return self._exists
+
+    def read(self) -> DataFrame:
+        """Current rows; a table not created yet reads as empty."""
+        return read_table(self.spark, self.path, self.schema, self.fmt).select(*self.rule.columns)
+
+    def read_dates(self, dates: list) -> DataFrame:
+        """Rows of the given partition dates only (pruned at the scan)."""
+        if not self.exists():
+            return self.read()
+        return stored_rows(self.spark, self.path, self.fmt).where(F.col(DATE_PARTITION).isin(dates)).select(*self.rule.columns)
+
+    def create_from(self, rows: DataFrame) -> None:
+        """Write rows as the table's whole content."""
+        write_table(self.dated(rows), self.path, DATE_PARTITION, self.fmt)
+        self._exists = True
+
+    def settle(self) -> None:
+        """Repeat a swap that a crash cut off; upserts do so by themselves."""
+        if self.fmt != DELTA:
+            finish_swap(self.spark, self.path)
+
+    def replace_dates(self, rows: DataFrame, emptied: list) -> None:
+        """Put ``rows`` in place of all rows on their dates, and none on the
+        ``emptied`` ones. The table must be settled before ``rows`` are read from it."""
+        replace_dates(self.spark, self.path, self.dated(rows), emptied)
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Rows as the table stores them, with their date."""
+        rows = rows.select(*self.rule.columns)
+        return rows.withColumn(DATE_PARTITION, self.rule.partition_of(rows))
+
+    def write_changes(self, changes: DataFrame) -> bool:
+        """Merge stored, dated rows that all change the table."""
+        written = write_changes(self.spark, self.path, changes, self.rule, self.fmt, True if self._exists else None)
+        self._exists = self._exists or written
+        return written
+
+    def _upsert(self, rows: DataFrame, before_write: Callable[[DataFrame], None] = None) -> bool:
+        written = upsert_partitioned(self.spark, self.path, rows, self.rule, self.fmt, True if self._exists else None, before_write)
+        self._exists = self._exists or written
+        return written

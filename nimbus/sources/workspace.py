@@ -44,10 +44,22 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
     cannot be reached from here (a remote session) it answers True and lets
     the reader decide."""
     try:
-        fs, hadoop_path = _hadoop(spark, path)
+        _hadoop(spark, path)
     except Exception:
         return True
-    return bool(fs.exists(hadoop_path)) and len(fs.listStatus(hadoop_path)) > 0
+    return bool(entry_names(spark, path))
+
+
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hadoop_path = _hadoop(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    fs, hadoop_path = _hadoop(spark, path)
+    fs.create(hadoop_path, True).close()
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:

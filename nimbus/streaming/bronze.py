@@ -4,8 +4,18 @@ The file sink commits each micro-batch to its metadata log only after the
 files are written, and the checkpoint records the topic position, so a
 restart with the same checkpoint reads only new records and an interrupted
 batch leaves no visible rows.
+
+Each micro-batch leaves small files. :func:`compact_bronze` merges them into
+few large ones beside the stream's own, in a folder that streams pass over, and
+:func:`read_bronze` reads the merged files in their place. The small ones stay
+for streams that have yet to read them; the storage's retention may remove them
+once every stream has.
 """
 
+import math
+import urllib.parse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,10 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators.envelope import decode_envelope
 from nimbus.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from nimbus.sources.tables import COMPLETE
+from nimbus.sources.workspace import entry_names, write_marker
 from nimbus.streaming.runmode import CONTINUOUS, apply_trigger, check_run_mode
 
 # Bronze is partitioned by the UTC date of the log time, for pruning and retention.
 INGEST_DATE = "ingest_date"
+# Folder of merged files within Bronze.
+COMPACTED = "_compacted"
 
 
 def start_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
@@ -42,9 +56,49 @@ def run_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
     start_bronze(spark, topic, bronze_path, checkpoint, mode, fmt, interval).awaitTermination()
 
 
+def _compactions(spark: SparkSession, bronze_path: str) -> list[str]:
+    """Folders of complete compactions."""
+    folders = [f"{bronze_path}/{COMPACTED}/{name}" for name in entry_names(spark, f"{bronze_path}/{COMPACTED}")]
+    return [folder for folder in folders if COMPLETE in entry_names(spark, folder)]
+
+
+def _small_files(spark: SparkSession, bronze_path: str, compactions: list[str]) -> list[str]:
+    """Files of committed micro-batches that no compaction has merged."""
+    merged = {r.name for r in spark.read.parquet(*[f"{c}/merged" for c in compactions]).collect()} if compactions else set()
+    files = [urllib.parse.unquote(f) for f in spark.read.parquet(bronze_path).inputFiles()]
+    return [f for f in files if f.rsplit("/", 1)[-1] not in merged]
+
+
 def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
-    """Bronze as a batch: only the micro-batches the sink committed."""
-    return spark.read.format(fmt).load(bronze_path).select(*BRONZE_COLUMNS)
+    """Bronze as a batch: only the micro-batches the sink committed, from the
+    merged files where there are such."""
+    compactions = _compactions(spark, bronze_path) if fmt == "parquet" else []
+    if not compactions:
+        return spark.read.format(fmt).load(bronze_path).select(*BRONZE_COLUMNS)
+    rows = spark.read.parquet(*[f"{c}/rows" for c in compactions]).select(*BRONZE_COLUMNS)
+    small = _small_files(spark, bronze_path, compactions)
+    return rows.union(spark.read.schema(BRONZE_SCHEMA).parquet(*small).select(*BRONZE_COLUMNS)) if small else rows
+
+
+def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 512 << 20) -> int:
+    """Merge the small files left since the last compaction into files of about
+    ``file_bytes``; returns how many were merged.
+
+    No record is lost, repeated or changed. A compaction counts once it is
+    complete, so an interrupted one changes nothing, and the next one starts
+    over. Streams into and out of Bronze may run meanwhile.
+    """
+    small = _small_files(spark, bronze_path, _compactions(spark, bronze_path))
+    if len(small) < 2:
+        return 0
+    size = spark.read.format("binaryFile").load(small).agg(F.sum("length")).first()[0]
+    rows = spark.read.schema(BRONZE_SCHEMA).parquet(*small).withColumn(INGEST_DATE, utc_date(F.col("kafka_timestamp")))
+    target = f"{bronze_path}/{COMPACTED}/{uuid.uuid4().hex}"
+    (rows.repartitionByRange(math.ceil(size / file_bytes), INGEST_DATE, "partition", "offset").sortWithinPartitions(INGEST_DATE, "partition", "offset")
+     .write.partitionBy(INGEST_DATE).parquet(f"{target}/rows"))
+    spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in small], "name string").coalesce(1).write.parquet(f"{target}/merged")
+    write_marker(spark, f"{target}/{COMPLETE}")
+    return len(small)
 
 
 def bronze_stream_schema():

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbus.operators.clean import clean_observations
-from nimbus.plans.layers import SilverTable
+from nimbus.plans.layers import SilverTable, TouchedHours
 from nimbus.schemas import DEFAULT_ZONE
 from nimbus.streaming.bronze import bronze_stream_schema
 from nimbus.streaming.runmode import CONTINUOUS, apply_trigger, check_run_mode
@@ -28,11 +28,14 @@ class StopAfterBatches(Exception):
 
 def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
                  mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None,
-                 stop_after_batches: int = None, fmt: str = "parquet") -> StreamingQuery:
+                 stop_after_batches: int = None, fmt: str = "parquet", interval: str = None,
+                 touched: TouchedHours = None) -> StreamingQuery:
     """Start the Silver stream over the Bronze table at ``bronze_path``.
 
     ``max_bytes_per_trigger`` bounds one micro-batch. Each batch costs a
-    merge of the dates it touches, so few large batches are cheapest.
+    merge of the dates it touches, so few large batches are cheapest; give a
+    continuous stream an ``interval`` ("5 minutes"). The hours that change are
+    noted in ``touched``, if given.
     """
     check_run_mode(mode)
     reader = spark.readStream.format(fmt)
@@ -41,7 +44,7 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkp
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     valid = clean_observations(reader.load(bronze_path), zone)
-    silver = SilverTable(spark, silver_path, fmt)
+    silver = SilverTable(spark, silver_path, fmt, touched)
     done = {"batches": 0}
 
     def upsert(batch_df, batch_id):
@@ -51,15 +54,15 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkp
             raise StopAfterBatches(f"stopped after {done['batches']} micro-batches")
 
     writer = valid.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, mode).start()
+    return apply_trigger(writer, mode, interval).start()
 
 
 def run_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
                mode: str = CONTINUOUS, zone: str = DEFAULT_ZONE, max_bytes_per_trigger: int = None,
-               stop_after_batches: int = None, fmt: str = "parquet") -> bool:
+               stop_after_batches: int = None, fmt: str = "parquet", interval: str = None, touched: TouchedHours = None) -> bool:
     """Run the Silver stream; returns False when it ended early on request."""
     query = start_silver(spark, bronze_path, silver_path, checkpoint, mode, zone,
-                         max_bytes_per_trigger, stop_after_batches, fmt)
+                         max_bytes_per_trigger, stop_after_batches, fmt, interval, touched)
     try:
         query.awaitTermination()
     except StreamingQueryException as exc:

@@ -4,8 +4,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from nimbus.functions import passes_shape_gate
-from nimbus.operators import clean, gate
+from nimbus.functions import is_json_value, passes_shape_gate
+from nimbus.operators import clean, gate, responses
 from nimbus.plans import queries as q
 from nimbus.plans.catalog import Tables
 from tests import bruteforce as bf
@@ -54,7 +54,21 @@ def test_number_tokens_and_number_texts_differ(spark):
 
 def test_gate_parses_each_document_once(spark):
     plan = bronze(spark, [doc()]).where(passes_shape_gate(F.col("raw_json")))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    # One for every text, and one for texts with brackets of their own.
+    assert plan.count("from_json") == 2
+
+
+def test_a_text_cannot_pass_by_closing_the_wrapping_it_is_parsed_in(spark):
+    # Broken on purpose: each goes on after a complete document.
+    tails = ['],"x":[1', '],"nimbus_end_of_document":true} and more', ',"nimbus_end_of_document":true} and more', '],"documents":[1', '}', ']', ',1',
+             ',"x":1', '],"nimbus_end_of_document":true}]', ',"a"],"documents":[{}']
+    whole = ['[1, {"a": [2]}]', '{"b": "]"}', '[]', ' "],[" ', doc()[:-1] + ', "minutely_15": {"time": ["a", "b"], "x": [NaN]}}']
+    rows = bronze(spark, [doc() + tail for tail in tails] + whole)
+    assert [r.ok for r in rows.select(is_json_value(F.col("raw_json")).alias("ok")).collect()] == [False] * len(tails) + [True] * len(whole)
+    assert kept_offsets(clean.clean_observations(rows)) == [len(rows.collect()) - 1]
+    assert [r.passed for r in gate.shape_gate(rows).collect()].count(True) == 1
+    answers = rows.selectExpr("offset AS response_id", "offset AS location_id", "kafka_timestamp AS requested_at", "200 AS status", "raw_json AS body")
+    assert responses.publish_decision(answers).where("reason = 'not_json'").count() == len(tails)
 
 
 def test_null_weather_code_and_nan_wind_are_kept(spark):

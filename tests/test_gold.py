@@ -1,9 +1,11 @@
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from nimbus.functions.exact import exact_mean
 from nimbus.functions.timeutil import hour_in_zone
 from nimbus.operators import audit, clean, merge, rollup
 from nimbus.plans import queries as q
@@ -143,3 +145,23 @@ def test_gated_paths_match_row_by_row_model(spark, odd):
     winners = bf.latest([p for passed, p in parsed if passed and not bf.reasons(p)])
     expect = [(k[0], k[1], k[2], *v) for k, v in bf.rollup(winners).items()]
     assert spark_bag(q.gated_hourly_stats(spark, odd).drop("updated_at")) == bf.bag(expect)
+
+
+def test_no_order_of_the_rows_changes_a_bit_of_a_mean(spark):
+    random = np.random.default_rng(1)
+    values = [*random.normal(10, 30, 3000), *random.normal(0, 1e-9, 100), 999_999.9, -0.1, None]
+    rows = spark.createDataFrame([(float(v) if v is not None else None,) for v in values], "x double")
+    found = {rows.orderBy(F.xxhash64("x", F.lit(n))).repartition(n).agg(exact_mean(F.col("x"))).first()[0] for n in range(1, 8)}
+    true = math.fsum(v for v in values if v is not None) / (len(values) - 1)
+    assert len(found) == 1 and math.isclose(found.pop(), true, rel_tol=1e-15)
+    odd = spark.createDataFrame([(1, 1.0), (1, math.inf), (2, math.inf), (2, -math.inf), (3, math.nan), (3, 1.0), (4, None), (5, 3e300), (5, 1e300)], "k int, x double")
+    got = {r.k: r.m for r in odd.groupBy("k").agg(exact_mean(F.col("x")).alias("m")).collect()}
+    assert got[1] == math.inf and math.isnan(got[2]) and math.isnan(got[3]) and got[4] is None and got[5] == 2e300
+
+
+def test_a_mean_that_differs_in_its_last_bits_is_no_change(spark):
+    hour = dt.datetime(2026, 3, 1, 1, tzinfo=UTC)
+    target = spark.createDataFrame([gold_row(hour, avg_temperature=0.3)], GOLD_SCHEMA)
+    for mean, change in [(0.1 + 0.2, "unchanged"), (0.3000001, "update"), (math.nan, "update")]:
+        source = spark.createDataFrame([gold_row(hour, avg_temperature=mean)], GOLD_SCHEMA)
+        assert merge.gold_merge_actions(target, source).first().action == change

@@ -1,7 +1,9 @@
 """Polling the forecast service: transports, publishing and the whole run."""
 
+import collections
 import http.client
 import io
+import time
 import urllib.error
 
 import pytest
@@ -11,14 +13,15 @@ from pyspark.sql import types as T
 from nimbus.operators import merge, rollup, serving
 from nimbus.operators.latest import latest_per_key
 from nimbus.operators.clean import clean_observations
-from nimbus.operators.responses import fetch_requests
+from nimbus.operators.responses import fetch_requests, publish_decision
 from nimbus.plans import queries as q
 from nimbus.plans import stateful as st
 from nimbus.plans.catalog import Tables
 from nimbus.plans.jobs import RejectedAnswers, poll_job
-from nimbus.sources.fetch import ANSWER_SCHEMA, NOT_RECORDED, HttpTransport, fetch_observations, recorded_answers
+from nimbus.sources.fetch import ANSWER_SCHEMA, NOT_RECORDED, HttpTransport, ask_all, fetch_observations, fetch_with_retries, recorded_answers, usable
 from nimbus.sources.topic import FileTopic, from_kafka
 from nimbus.sources.workspace import new_run_dir
+from tests import bruteforce as bf
 from tests.fixtures import doc
 from tests.helpers import spark_bag
 
@@ -111,6 +114,66 @@ def test_http_failures_become_answers(monkeypatch, failure, status):
     assert got == status and body is None and (error is None) == (status is not None)
 
 
+class Recovering:
+    """Fails twice for odd locations, always for location 4, and is slow for location 0."""
+
+    def __init__(self):
+        self.asked, self.open, self.most = collections.Counter(), 0, 0
+
+    def fetch(self, request):
+        self.open += 1
+        self.most = max(self.most, self.open)
+        place = request["location_id"]
+        time.sleep(0.5 if place == 0 else 0.01)
+        self.asked[place] += 1
+        self.open -= 1
+        if place == 4 or (place % 2 and self.asked[place] < 3):
+            return [(503, "busy", None), (None, None, "no route"), (200, '{"current": {}}', None)][self.asked[place] % 3]
+        return 200, ANSWER, None
+
+
+def test_failed_locations_are_asked_again_and_hold_up_no_other():
+    transport, delay = Recovering(), 0.3
+    requests = [{"location_id": n} for n in range(12)]
+    began = time.monotonic()
+    answers = [(time.monotonic() - began, a) for a in ask_all(transport, requests, open_requests=3, retries=2, delay=delay)]
+    assert transport.most <= 3 and transport.asked == {n: 3 if n % 2 or n == 4 else 1 for n in range(12)}
+    good = {a["location_id"] for _, a in answers if usable(a)}
+    assert good == set(range(12)) - {4} and len({a["response_id"] for _, a in answers}) == len(answers) == 26
+    first = {a["location_id"]: at for at, a in reversed(answers)}
+    # All others are answered once while location 0 is slow and the failed ones wait.
+    assert all(at < 0.3 for place, at in first.items() if place)
+    assert max(at for at, _ in answers) < 1.5
+
+
+def test_every_attempt_of_a_poll_is_recorded(spark):
+    run = new_run_dir(spark, "test-poll")
+    fetch = lambda r: fetch_with_retries(r, OneBadAnswer, delay=0.01, partitions=2)
+    accepted = poll_job(spark, locations(spark, 5), FileTopic(f"{run}/topic"), run, fetch)
+    assert sorted(r.location_id for r in accepted.collect()) == [0, 1, 4]
+    assert [(r.location_id, r.reason) for r in spark.read.parquet(f"{run}/rejected").collect()] == [(2, "http_status")] * 3
+
+
+@pytest.mark.parametrize("retries", [0, 2])
+def test_rounds_match_a_replay_of_the_log(spark, odd, retries):
+    answers, active = {}, {r["location_id"] for r in bf.read(odd, "locations") if r["active"]}
+    reasons = {r.response_id: r.reason for r in publish_decision(Tables(spark, odd).responses()).collect()}
+    for r in bf.read(odd, "api_responses"):
+        if r["location_id"] in active:
+            answers.setdefault(r["location_id"], {})[r["requested_at"], r["response_id"]] = r
+    expect = []
+    for place, log in answers.items():
+        log, number = [log[k] for k in sorted(log)], 0
+        while log:
+            number, used = number + 1, 1
+            while reasons[log[used - 1]["response_id"]] and used <= retries and used < len(log):
+                used += 1
+            last = log[used - 1]
+            expect.append((place, number, used, last["response_id"], last["body"], reasons[last["response_id"]]))
+            log = log[used:]
+    assert sorted(map(tuple, st.retrying_poll(spark, odd, retries).collect())) == sorted(expect)
+
+
 def test_kafka_records_get_the_envelope_names(spark):
     # The schema that Spark documents for its Kafka source.
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("topic", T.StringType()),

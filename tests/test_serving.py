@@ -1,12 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from nimbus.operators import audit, serving
 from nimbus.plans import queries as q
 from nimbus.plans import stateful as st
 from nimbus.schemas import GOLD_SCHEMA
-from nimbus.sources.serving_db import JdbcServingSink, TableServingSink, serving_table_ddl, serving_upsert_sql
+from nimbus.sources.serving_db import JdbcServingSink, ServingContractError, TableServingSink, serving_table_ddl, serving_upsert_sql
 from nimbus.sources.workspace import new_run_dir
 from tests.helpers import spark_bag
 
@@ -79,6 +80,47 @@ def test_jdbc_settings_are_required():
     assert sink.url == "jdbc:postgresql://h:5432/d" and sink.staging_table == "s1"
 
 
+class Session:
+    """Stands for a database connection and writes down what is asked of it."""
+
+    def __init__(self, broken=None):
+        self.log, self.broken = [], broken
+
+    def __getattr__(self, name):
+        return lambda *values: self.log.append((name, *values))
+
+    def prepareStatement(self, sql):
+        self.statement = sql
+        return self
+
+    def executeUpdate(self):
+        self.log.append(self.statement)
+        if self.statement == self.broken:
+            raise RuntimeError(f"cannot run {self.statement}")
+        return len(self.log)
+
+
+def test_statements_are_committed_together_or_taken_back(spark):
+    good, bad = Session(), Session(broken="two")
+    sink = lambda session: JdbcServingSink("jdbc:x", "u", "p", connect=lambda *_: session)
+    assert sink(good).run_together(spark, "one", "two") == 3
+    assert good.log[:4] == [("setAutoCommit", False), "one", "two", ("commit",)] and good.log[-1] == ("close",)
+    with pytest.raises(RuntimeError, match="cannot run two"):
+        sink(bad).run_together(spark, "one", "two", "three")
+    assert bad.log == [("setAutoCommit", False), "one", "two", ("rollback",), ("close",)]
+
+
+def test_an_export_checks_and_stages_before_it_upserts(spark, monkeypatch):
+    session, staged = Session(), []
+    sink = JdbcServingSink("jdbc:x", "u", "p", connect=lambda *_: session)
+    monkeypatch.setattr(JdbcServingSink, "stage", lambda self, gold, zone: staged.append(len(session.log)))
+    sink.export(spark, gold(spark, [dt.datetime(2026, 3, 5, 13, tzinfo=UTC)]))
+    assert staged == [0] and [s.split()[0] for s in session.log if isinstance(s, str)] == ["CREATE", "INSERT"]
+    with pytest.raises(ServingContractError, match="null_observation_count"):
+        sink.export(spark, gold(spark, [dt.datetime(2026, 3, 5, 13, tzinfo=UTC)]).withColumn("observation_count", F.lit(None).cast("long")))
+    assert staged == [0]
+
+
 def test_change_set_null_safe(spark):
     g = gold(spark, [dt.datetime(2026, 3, 5, 13, tzinfo=UTC)]).withColumn("avg_wind_speed", F.lit(None).cast("double"))
     s = serving.serving_form(g)
