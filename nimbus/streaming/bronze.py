@@ -92,10 +92,10 @@ def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 512
     if len(small) < 2:
         return 0
     size = spark.read.format("binaryFile").load(small).agg(F.sum("length")).first()[0]
-    rows = spark.read.schema(BRONZE_SCHEMA).parquet(*small).withColumn(INGEST_DATE, utc_date(F.col("kafka_timestamp")))
+    order = [utc_date(F.col("kafka_timestamp")), "partition", "offset"]
     target = f"{bronze_path}/{COMPACTED}/{uuid.uuid4().hex}"
-    (rows.repartitionByRange(math.ceil(size / file_bytes), INGEST_DATE, "partition", "offset").sortWithinPartitions(INGEST_DATE, "partition", "offset")
-     .write.partitionBy(INGEST_DATE).parquet(f"{target}/rows"))
+    (spark.read.schema(BRONZE_SCHEMA).parquet(*small).repartitionByRange(math.ceil(size / file_bytes), *order)
+     .sortWithinPartitions(*order).write.parquet(f"{target}/rows"))
     spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in small], "name string").coalesce(1).write.parquet(f"{target}/merged")
     write_marker(spark, f"{target}/{COMPLETE}")
     return len(small)
