@@ -18,6 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.tables import use_small_batches
 from nimbus.llm.tokens import encode_texts, join_tokens
 
 WORD_END = "</w>"
@@ -131,6 +132,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     length. A null, empty or blank text has no ids and decodes to an empty text.
     Repeated rows are encoded alike; other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = vocabulary.rsplit("/", 1)[-1]
 

@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.llm.components import components
@@ -25,22 +25,21 @@ FIRST_PARTNERS = 3
 FIRST_BANDS = 12
 # Rounds in which items that stayed apart try the main component of each bucket.
 STRAGGLER_ROUNDS = 2
-# Items held together by one comparison.
-BLOCK_QUERIES, BLOCK_MEMBERS = 128, 512
+# Items held together by one comparison, and bytes of their contents on each side.
+BLOCK_QUERIES, BLOCK_MEMBERS, BLOCK_BYTES = 128, 512, 8 << 20
 
 # Which of the members (columns) are similar to which of the queries (rows).
 Near = Callable[[list[bytes], list[bytes]], np.ndarray]
 
 
-def in_blocks(roles: DataFrame) -> DataFrame:
+def in_blocks(roles: DataFrame, content_bytes: Column = F.lit(0)) -> DataFrame:
     """Cut groups into blocks ``(group, row, column)`` of bounded size.
 
     ``roles`` has ``group``, ``id`` and ``query``. Every query of a group meets
     every member in exactly one block.
     """
-    sizes = roles.groupBy("group").agg(
-        F.ceil(F.count_if("query") / BLOCK_QUERIES).alias("rows"),
-        F.ceil(F.count_if(~F.col("query")) / BLOCK_MEMBERS).alias("columns"))
+    blocks = lambda side, most: F.ceil(F.greatest(F.count_if(side) / most, F.sum(F.when(side, content_bytes)) / BLOCK_BYTES))
+    sizes = roles.groupBy("group").agg(blocks(F.col("query"), BLOCK_QUERIES).alias("rows"), blocks(~F.col("query"), BLOCK_MEMBERS).alias("columns"))
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
     every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
     return (roles.join(sizes.where("rows > 0 and columns > 0"), "group")
@@ -67,7 +66,8 @@ def _links(roles: DataFrame, contents: DataFrame, near: Near) -> DataFrame:
             pairs = np.unique(np.column_stack([labels[asked[q]], labels[members[m]]]), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (in_blocks(roles).join(contents, "id").select("group", "row", "column", "label", "query", "content")
+    weighed = roles.join(contents.select("id", "bytes"), "id")
+    return (in_blocks(weighed, F.col("bytes")).drop("bytes").join(contents, "id").select("group", "row", "column", "label", "query", "content")
             .groupBy("group", "row", "column").applyInArrow(compare, "a bigint, b bigint"))
 
 
@@ -78,13 +78,14 @@ def _stars(pairs: DataFrame) -> DataFrame:
     return centres.union(members).withColumn("label", F.col("id"))
 
 
-def _labelled(items: DataFrame, joined: DataFrame) -> DataFrame:
-    """``(id, label, size, bucket)`` for every bucket of every item: its
-    component and the number of items in it."""
+def _unsettled(shared: DataFrame, joined: DataFrame, tables: RunTables) -> DataFrame:
+    """``(id, bucket, label, size)`` for the members of buckets that hold
+    several components: each item's component and the number of items in it."""
     sizes = joined.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (items.join(joined.join(sizes, "component"), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("size"),
-                    F.explode("bands").alias("bucket")))
+    labelled = shared.select("id", "bucket").join(joined.join(sizes, "component"), "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("size"))
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return tables.write(labelled.join(several.select("bucket"), "bucket"), "unsettled")
 
 
 def _stragglers(labelled: DataFrame) -> DataFrame:
@@ -107,40 +108,47 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     from band to band. ``fetch`` gives ``(id, content)`` for the ids of a table
     and ``near`` compares contents. ``component`` is the smallest id reachable.
     """
-    # The member nearest to a bucket's key is its centre, so centres differ
+    # Most buckets hold one item and are never looked at again. Of the others,
+    # the member nearest to the bucket's key is the centre, so centres differ
     # from band to band.
-    meetings = items.select("id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
-    centres = (meetings.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
-                                              F.min(F.col("id").bitwiseXOR(F.col("bucket"))).alias("nearest"))
+    meetings = items.select("id", F.posexplode("bands").alias("band", "bucket"))
+    crowded = (meetings.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(F.col("bucket"))).alias("nearest"))
                .where("n > 1").select("bucket", F.col("nearest").bitwiseXOR(F.col("bucket")).alias("centre")))
+    shared = tables.write(meetings.join(crowded, "bucket"), "shared")
     first = tables.write(
-        meetings.join(centres, "bucket").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("n"))
+        shared.where((F.col("band") < FIRST_BANDS) & (F.col("id") != F.col("centre"))).groupBy("id", "centre").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "centre")))
         .where(F.col("rank") <= FIRST_PARTNERS).select("id", "centre"), "partners")
     stars = _stars(first)
+    store = lambda wanted: tables.write(fetch(wanted).withColumn("bytes", F.octet_length("content").cast("bigint")), "contents")
     # The list of ids has no bound, so contents are shuffled to it at every size.
-    fetched = [tables.write(fetch(stars.hint("merge")), "contents")]
+    fetched = [store(stars.hint("merge"))]
 
     def contents_of(roles: DataFrame) -> DataFrame:
         known = reduce(DataFrame.union, fetched)
-        fetched.append(tables.write(fetch(roles.join(known, "id", "left_anti")), "contents"))
+        fetched.append(store(roles.join(known, "id", "left_anti")))
         return known.union(fetched[-1])
 
     def join_more(joined: DataFrame, links: DataFrame) -> DataFrame:
-        return components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), tables)
+        more = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), tables)
+        tables.drop(joined)
+        return more
 
     joined = components(_links(stars, fetched[0], near), tables)
+    unsettled = _unsettled(shared, joined, tables)
+    tables.drop(first, shared)
     for _ in range(STRAGGLER_ROUNDS):
-        pairs = tables.write(_stragglers(_labelled(items, joined)), "stragglers")
-        if pairs.isEmpty():
-            return joined
+        if unsettled.isEmpty():
+            break
+        pairs = tables.write(_stragglers(unsettled), "stragglers")
         joined = join_more(joined, _links(_stars(pairs), contents_of(_stars(pairs)), near))
+        before, unsettled = unsettled, _unsettled(unsettled, joined, tables)
+        tables.drop(pairs, before)
+    if unsettled.isEmpty():
+        tables.drop(unsettled, *fetched)
+        return joined
 
     # Then every bucket of every band that still holds several components.
-    labelled = _labelled(items, joined).drop("size")
-    split = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low < high").select("bucket"))
-    unsettled = tables.write(labelled.join(split, "bucket"), "unsettled")
     # Buckets with the same members are searched once.
     once = (unsettled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.sum("id").alias("s"))
             .groupBy("n", "x", "s").agg(F.min("bucket").alias("bucket")).select("bucket"))
@@ -149,6 +157,6 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     members = unsettled.join(main, "bucket").withColumnRenamed("bucket", "group")
     roles = (members.select("group", "id", "label", F.lit(False).alias("query"))
              .union(members.where("label <> main").select("group", "id", "label", F.lit(True))))
-    found = tables.write(join_more(joined, _links(roles, contents_of(roles), near)), "components")
-    tables.drop(first, unsettled, *fetched)
+    found = join_more(joined, _links(roles, contents_of(roles), near))
+    tables.drop(unsettled, *fetched)
     return found

@@ -48,5 +48,7 @@ def components(edges: DataFrame, tables: RunTables) -> DataFrame:
         now = tables.write(_small_star(_large_star(then)), "links")
         state = _state(now)
         tables.drop(then)
-    return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    found = tables.write(now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()), "components")
+    tables.drop(now)
+    return found

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.tables import use_small_batches
 from nimbus.llm.texthash import text_slices, word_bounds, word_hashes
 
 # Features are hashed to this many bits.
@@ -51,7 +52,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
             grams = np.zeros(len(data), np.uint64)
             for k in range(4):
                 grams[:len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(8 * k)
-            grams = (grams * spread >> bits).astype(np.int64)
+            grams = np.maximum((grams * spread >> bits).astype(np.int64), 1)  # 0 stands for repeated words
             starts, ends, rows = word_bounds(data, offsets)
             words = word_hashes(data, starts, ends)
         thrice = np.zeros(len(words), bool)
@@ -140,6 +141,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, usable: Column, id_c
     drawn = (labels.where(usable & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("boolean").alias("good"))
              .orderBy(F.xxhash64("id"), "id").limit(most))
+    use_small_batches(docs.sparkSession)
     # The labels number ``most`` at the most, so they can go to every task.
     examples = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
 
@@ -186,11 +188,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 def keep_good_texts(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
-    at = docs.columns.index(text_col)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[model.score(features) for _, features in text_features(texts)]]))
 
-    def run(batches):
-        for batch in batches:
-            scores = [model.score(features) for _, features in text_features(batch.column(at))]
-            if scores:
-                yield batch.filter(pa.array(np.concatenate(scores) >= least))
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(score(F.col(text_col)) >= least)

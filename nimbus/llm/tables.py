@@ -5,6 +5,18 @@ from pyspark.sql import DataFrame
 from nimbus.sources.workspace import delete_own_path, new_run_dir
 
 
+# Rows that Spark hands to Python at once, and its own default for it.
+BATCH_ROWS, DEFAULT_BATCH_ROWS = 1_000, 10_000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark) -> None:
+    """Texts have no length limit, so let few of them be in memory at once. A
+    number that the session was given stays."""
+    if int(spark.conf.get(_BATCH_CONF)) == DEFAULT_BATCH_ROWS:
+        spark.conf.set(_BATCH_CONF, str(BATCH_ROWS))
+
+
 class RunTables:
     """Tables written by one run under ``spark.checkpoint.dir``.
 
@@ -14,6 +26,7 @@ class RunTables:
     """
 
     def __init__(self, spark, label: str):
+        use_small_batches(spark)
         self.spark, self.root, self._written = spark, new_run_dir(spark, label), []
 
     def path(self, name: str) -> str:

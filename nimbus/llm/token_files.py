@@ -10,13 +10,15 @@ of documents, or their lengths alone, without touching other token pages.
 import os
 import zlib
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.llm.tables import use_small_batches
 from nimbus.llm.tokens import encode_texts
 
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 256 << 10
@@ -25,23 +27,26 @@ COLUMNS = ("id", "n_tokens", "tokens_before")
 
 @cache
 def _library(path: str):
-    """The tokenizer and the pieces it has encoded, kept in each Python process."""
+    """The encoder of pieces and those it has encoded, kept in each Python process."""
     # Spark runs one task on each core; the library must not start threads of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    return piece_encoder(tokenizer), {}
 
 
 def piece_encoder(tokenizer):
     """Encode pieces of text by the library's own steps.
 
     Whole encodings also carry offsets and masks, which cost more than the ids.
-    Lower-case ASCII letters need no step but the model's.
+    Lower-case ASCII letters need no step but the model's. Words of other
+    letters are encoded together and parted at the tokens that end a word.
     """
     model, normal, split = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+    suffix = model.end_of_word_suffix
+    ends = {number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)} if suffix else set()
 
     def one(piece: str) -> list[int]:
         if "<" in piece:  # perhaps a special token
@@ -50,13 +55,22 @@ def piece_encoder(tokenizer):
             return [t.id for t in model.tokenize(piece)]
         return [t.id for part, _ in split.pre_tokenize_str(normal.normalize_str(piece)) for t in model.tokenize(part)]
 
-    return lambda pieces: [one(piece) for piece in pieces]
+    def together(words: list[str]) -> dict[str, list[int]]:
+        ids = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids if ends and words else []
+        cuts = [0, *(at for at, number in enumerate(ids, 1) if number in ends)]
+        # Each word ends at least once; with more ends, some word has several parts.
+        return {word: ids[a:b] for word, a, b in zip(words, cuts, cuts[1:])} if len(cuts) == len(words) + 1 else {}
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        known = together([piece for piece in pieces if piece.isalpha() and not piece.isascii()])
+        return [known[piece] if piece in known else one(piece) for piece in pieces]
+
+    return encode
 
 
 def _encode(name: str, end_id: int):
     def run(batches):
-        tokenizer, known = _library(SparkFiles.get(name))
-        encode = piece_encoder(tokenizer)
+        encode, known = _library(SparkFiles.get(name))
         before = 0
         for keys, ids in encode_texts(((b.column(0), b.column(1)) for b in batches), encode, known, end_id):
             bounds = ids.offsets.to_numpy().astype(np.int64)
@@ -76,6 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     next to each other.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     spark.sparkContext.addFile(tokenizer)
     encoded = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id")
@@ -101,10 +116,11 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` of every document. Ids are only read if they are selected."""
     stored = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
     files = stored.groupBy("file").agg(F.min("id").alias("first"), F.sum("n_tokens").alias("total"))
-    # One row for each file, in the order of their documents.
-    earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    return stored.join(bases, "file").select("id", (F.col("base") + F.col("tokens_before")).alias("start"), "n_tokens", "ids")
+    # One row for each file, in the order of their documents; Spark lists as many files itself.
+    in_order = files.orderBy(F.col("first").asc_nulls_first()).select("file", "total").collect()
+    earlier = accumulate((f.total for f in in_order), initial=0)
+    bases = spark.createDataFrame([(f.file, base) for f, base in zip(in_order, earlier)], "file string, base bigint")
+    return stored.join(F.broadcast(bases), "file").select("id", (F.col("base") + F.col("tokens_before")).alias("start"), "n_tokens", "ids")
 
 
 def token_checksums(index: DataFrame) -> DataFrame:
