@@ -32,14 +32,18 @@ BLOCK_QUERIES, BLOCK_MEMBERS, BLOCK_BYTES = 128, 512, 8 << 20
 Near = Callable[[list[bytes], list[bytes]], np.ndarray]
 
 
-def in_blocks(roles: DataFrame, content_bytes: Column = F.lit(0)) -> DataFrame:
+def in_blocks(roles: DataFrame, content_bytes: str = "0") -> DataFrame:
     """Cut groups into blocks ``(group, row, column)`` of bounded size.
 
-    ``roles`` has ``group``, ``id`` and ``query``. Every query of a group meets
-    every member in exactly one block.
+    ``roles`` has ``group``, ``id`` and ``query``; the expression
+    ``content_bytes`` gives the size of a row's content. Every query of a group
+    meets every member in exactly one block.
     """
-    blocks = lambda side, most: F.ceil(F.greatest(F.count_if(side) / most, F.sum(F.when(side, content_bytes)) / BLOCK_BYTES))
-    sizes = roles.groupBy("group").agg(blocks(F.col("query"), BLOCK_QUERIES).alias("rows"), blocks(~F.col("query"), BLOCK_MEMBERS).alias("columns"))
+    def blocks(side: Column, most: int) -> Column:
+        return F.ceil(F.greatest(F.count_if(side) / most, F.sum(F.when(side, F.expr(content_bytes))) / BLOCK_BYTES))
+
+    sizes = roles.groupBy("group").agg(blocks(F.col("query"), BLOCK_QUERIES).alias("rows"),
+                                       blocks(~F.col("query"), BLOCK_MEMBERS).alias("columns"))
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
     every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
     return (roles.join(sizes.where("rows > 0 and columns > 0"), "group")
@@ -67,7 +71,8 @@ def _links(roles: DataFrame, contents: DataFrame, near: Near) -> DataFrame:
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     weighed = roles.join(contents.select("id", "bytes"), "id")
-    return (in_blocks(weighed, F.col("bytes")).drop("bytes").join(contents, "id").select("group", "row", "column", "label", "query", "content")
+    return (in_blocks(weighed, "bytes").drop("bytes").join(contents, "id")
+            .select("group", "row", "column", "label", "query", "content")
             .groupBy("group", "row", "column").applyInArrow(compare, "a bigint, b bigint"))
 
 
