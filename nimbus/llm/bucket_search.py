@@ -9,7 +9,6 @@ blocks: members outside the bucket's main component against all members.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,33 +123,27 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
         shared.where((F.col("band") < FIRST_BANDS) & (F.col("id") != F.col("centre"))).groupBy("id", "centre").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "centre")))
         .where(F.col("rank") <= FIRST_PARTNERS).select("id", "centre"), "partners")
-    stars = _stars(first)
-    store = lambda wanted: tables.write(fetch(wanted).withColumn("bytes", F.octet_length("content").cast("bigint")), "contents")
-    # The list of ids has no bound, so contents are shuffled to it at every size.
-    fetched = [store(stars.hint("merge"))]
-
-    def contents_of(roles: DataFrame) -> DataFrame:
-        known = reduce(DataFrame.union, fetched)
-        fetched.append(store(roles.join(known, "id", "left_anti")))
-        return known.union(fetched[-1])
+    # Contents are fetched once, for every item that any round may compare. The
+    # list of ids has no bound, so both sides are shuffled at every size.
+    contents = tables.write(fetch(shared.hint("merge")).withColumn("bytes", F.octet_length("content").cast("bigint")), "contents")
 
     def join_more(joined: DataFrame, links: DataFrame) -> DataFrame:
         more = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), tables)
         tables.drop(joined)
         return more
 
-    joined = components(_links(stars, fetched[0], near), tables)
+    joined = components(_links(_stars(first), contents, near), tables)
     unsettled = _unsettled(shared, joined, tables)
     tables.drop(first, shared)
     for _ in range(STRAGGLER_ROUNDS):
         if unsettled.isEmpty():
             break
         pairs = tables.write(_stragglers(unsettled), "stragglers")
-        joined = join_more(joined, _links(_stars(pairs), contents_of(_stars(pairs)), near))
+        joined = join_more(joined, _links(_stars(pairs), contents, near))
         before, unsettled = unsettled, _unsettled(unsettled, joined, tables)
         tables.drop(pairs, before)
     if unsettled.isEmpty():
-        tables.drop(unsettled, *fetched)
+        tables.drop(unsettled, contents)
         return joined
 
     # Then every bucket of every band that still holds several components.
@@ -162,6 +155,6 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     members = unsettled.join(main, "bucket").withColumnRenamed("bucket", "group")
     roles = (members.select("group", "id", "label", F.lit(False).alias("query"))
              .union(members.where("label <> main").select("group", "id", "label", F.lit(True))))
-    found = join_more(joined, _links(roles, contents_of(roles), near))
-    tables.drop(unsettled, *fetched)
+    found = join_more(joined, _links(roles, contents, near))
+    tables.drop(unsettled, contents)
     return found
