@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbus.functions.exact import exact_mean
+from nimbus.functions.timeutil import wall_clock
 from nimbus.operators.clean import flatten_payload
+from nimbus.operators.latest import latest_per_key
 from nimbus.operators.responses import accepted_documents, publish_decision
 from nimbus.schemas import DEFAULT_ZONE
 
@@ -56,17 +59,48 @@ def poll_outages(responses: DataFrame) -> DataFrame:
                     F.col("first.requested_at").alias("started_at"), "last_failed_at", "failed_polls", "recovered_at"))
 
 
+def location_points(locations: DataFrame, responses: DataFrame) -> DataFrame:
+    """The points ``(latitude, longitude)`` that the answers of each registered
+    location carry, with its ``location_id``."""
+    accepted = accepted_documents(publish_decision(responses)).select("location_id", F.col("value").alias("raw_json"))
+    return (flatten_payload(accepted, ["location_id"]).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+            .select("latitude", "longitude", "location_id").distinct()
+            .join(locations.select("location_id"), "location_id", "left_semi"))
+
+
 def duplicate_locations(locations: DataFrame, responses: DataFrame) -> DataFrame:
     """Points that the answers of several registered locations carry, so that
     one observation is fed by several polls."""
-    accepted = accepted_documents(publish_decision(responses)).select("location_id", F.col("value").alias("raw_json"))
-    points = (flatten_payload(accepted, ["location_id"]).where("latitude IS NOT NULL AND longitude IS NOT NULL")
-              .select("latitude", "longitude", "location_id").distinct()
-              .join(locations.select("location_id"), "location_id", "left_semi"))
-    return (points.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_set("location_id")).alias("location_ids"))
+    return (location_points(locations, responses).groupBy("latitude", "longitude")
+            .agg(F.sort_array(F.collect_set("location_id")).alias("location_ids"))
             .where(F.size("location_ids") > 1))
 
 
+def daily_report(silver: DataFrame, locations: DataFrame, responses: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The weather of each day on the calendar of ``zone``, by place name.
+
+    A point that several registered locations resolve to gives a row for each;
+    one without a location gives a row without a name. ``weather_code`` is the
+    day's most frequent code, the largest of equals, and ``hours`` the number
+    of clock hours with an observation. Only an observation's newest version
+    counts. Days are summed up before names are joined.
+    """
+    days = (latest_per_key(silver).withColumn("local", wall_clock(F.col("weather_time"), zone))
+            .groupBy(F.to_date("local").alias("day"), "latitude", "longitude")
+            .agg(F.min("temperature_2m").alias("min_temperature"),
+                 F.max("temperature_2m").alias("max_temperature"),
+                 exact_mean(F.col("temperature_2m")).alias("avg_temperature"),
+                 F.max("wind_speed_10m").alias("max_wind_speed"),
+                 # Of equally frequent values the mode is the smallest.
+                 (-F.mode(-F.col("weather_code").cast("bigint"), deterministic=True)).cast("int").alias("weather_code"),
+                 F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(local))"))).alias("hours")))
+    names = locations.select("location_id", "name").dropDuplicates(["location_id"])
+    places = location_points(locations, responses).join(names, "location_id")
+    return (days.join(places, ["latitude", "longitude"], "left")
+            .select("day", "latitude", "longitude", "location_id", "name", "min_temperature", "max_temperature",
+                    "avg_temperature", "max_wind_speed", "weather_code", "hours"))
+
+
 # DuckDB statements stating the two reports over ``gold_hourly``.
 COVERAGE_GAPS_SQL = """
 WITH held AS (SELECT DISTINCT latitude, longitude, hour FROM gold_hourly),

@@ -7,7 +7,7 @@ They compose the operators over the folder's tables (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import audit, clean, gate, latest, merge, reports, responses, rollup, serving
+from nimbus.operators import audit, clean, drift, gate, history, latest, merge, reports, responses, rollup, serving
 from nimbus.plans.catalog import Tables
 from nimbus.schemas import DEFAULT_ZONE
 
@@ -66,6 +66,11 @@ def shape_gate(spark, folder):
     return gate.shape_gate(_t(spark, folder).bronze())
 
 
+def schema_drift(spark, folder):
+    """Every field and type that raw documents ever held, first and last seen."""
+    return drift.schema_drift(_t(spark, folder).bronze())
+
+
 def gate_filter_matrix(spark, folder, zone=DEFAULT_ZONE):
     """Record counts by gate outcome and cleaning outcome."""
     return gate.gate_filter_matrix(_t(spark, folder).bronze(), zone)
@@ -88,6 +93,11 @@ def repeated_feed_keys(spark, folder, zone=DEFAULT_ZONE):
     return latest.repeated_keys(clean.clean_observations(_t(spark, folder).bronze(), zone))
 
 
+def observation_history(spark, folder, zone=DEFAULT_ZONE):
+    """Every value an observation ever had, with the period it was in force."""
+    return history.observation_history(clean.clean_observations(_t(spark, folder).bronze(), zone))
+
+
 def late_arrivals(spark, folder, zone=DEFAULT_ZONE):
     """Valid messages per location and log day, with counts of late ones."""
     return audit.late_arrivals(clean.clean_observations(_t(spark, folder).bronze(), zone))
@@ -240,6 +250,12 @@ def temperature_anomalies(spark, folder, zone=DEFAULT_ZONE):
     return reports.temperature_anomalies(_t(spark, folder).gold(), zone)
 
 
+def daily_report(spark, folder, zone=DEFAULT_ZONE):
+    """Each day's weather by place name."""
+    t = _t(spark, folder)
+    return reports.daily_report(t.observations(), t.locations(), t.responses(), zone)
+
+
 def poll_outages(spark, folder):
     """Each location's runs of failed polls."""
     return reports.poll_outages(_t(spark, folder).responses())

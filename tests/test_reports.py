@@ -1,7 +1,10 @@
 """Reports and estimates against plain Python over the odd tables."""
 
+from collections import Counter
 from itertools import groupby
 
+import pytest
+
 from nimbus.operators import responses
 from nimbus.plans import queries as q
 from nimbus.plans.catalog import Tables
@@ -30,17 +33,39 @@ def test_outages_are_the_runs_of_failed_polls(spark, odd):
     assert sum(r.failed_polls for r in found) == sum(r.reason is not None for r in by_id.values())
 
 
-def test_shared_points_are_found(spark, medium):
-    points, known = {}, {r["location_id"] for r in bf.read(medium, "locations")}
-    for r in decided(spark, medium):
+def points_of(spark, folder):
+    """The registered locations that resolve to each point."""
+    points, known = {}, {r["location_id"] for r in bf.read(folder, "locations")}
+    for r in decided(spark, folder):
         if r.reason is None and r.location_id in known:
             parsed = bf.parse({"value": r.body.encode(), "topic": "", "partition": 0, "offset": 0, "timestamp": r.requested_at})
             if parsed["latitude"] is not None and parsed["longitude"] is not None:
                 points.setdefault((parsed["latitude"], parsed["longitude"]), set()).add(r.location_id)
-    expect = [(*point, sorted(ids)) for point, ids in points.items() if len(ids) > 1]
+    return points
+
+
+def test_shared_points_are_found(spark, medium):
+    expect = [(*point, sorted(ids)) for point, ids in points_of(spark, medium).items() if len(ids) > 1]
     assert sorted(tuple(r) for r in q.duplicate_locations(spark, medium).collect()) == sorted(expect)
 
 
+@pytest.mark.parametrize("scale", ["odd", "medium"])
+def test_daily_report_sums_up_each_local_day(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    days, expect = {}, []
+    for r in bf.latest(bf.read(folder, "observations")):
+        days.setdefault((r["weather_time"].astimezone(bf.TUNIS).date(), r["latitude"], r["longitude"]), []).append(r)
+    names = {r["location_id"]: r["name"] for r in bf.read(folder, "locations")}
+    points = points_of(spark, folder)
+    for (day, *point), rows in days.items():
+        codes = Counter(r["weather_code"] for r in rows if r["weather_code"] is not None)
+        temperatures = [r["temperature_2m"] for r in rows]
+        summary = (bf._min(temperatures), bf._max(temperatures), sum(temperatures) / len(rows), bf._max([r["wind_speed_10m"] for r in rows]),
+                   max(codes, key=lambda c: (codes[c], c), default=None), len({r["weather_time"].astimezone(bf.TUNIS).hour for r in rows}))
+        expect += [(day, *point, place, names.get(place), *summary) for place in points.get(tuple(point), [None])]
+    assert spark_bag(q.daily_report(spark, folder)) == bf.bag(expect)
+
+
 def test_distinct_times_are_estimated_closely(spark, medium):
     exact = {}
     for p in map(bf.parse, bf.read(medium, "weather_feed")):
