@@ -6,13 +6,17 @@ chi-squared for an even use of the alphabet, the number of runs above and below
 its middle, and the correlation of neighbours. Ordinary identifiers, paths and
 words fail them; keys and tokens do not.
 
-What counts as failing depends on length and encoding: for each class of
-strings a threshold is set from all of the corpus, so that at most a stated
-share of the strings dismissed as ordinary is expected to be random after all
-(Benjamini and Hochberg). Everything is DataFrame expressions.
+Short names can pass such tests by chance, so a string must also be unlike
+ordinary names: these are made of words, which change seldom between capitals,
+small letters and digits and use the common letters most. That gives each string
+a chance to be ordinary, which counts its length. From all strings of the corpus
+a threshold is set for each encoding and length, so that at most a stated share
+of the strings reported is expected to be ordinary (Benjamini and Hochberg).
+Everything is DataFrame expressions.
 """
 
 import math
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +42,15 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
-# Share of dismissed strings that may be random after all.
-FALSE_DISMISSALS = 0.01
+# Chance that a random string fails the tests of randomness.
+DISMISSED = 0.001
+# Share of reported strings that may be ordinary, and the greatest chance to be
+# ordinary with which any string is reported, however few others there are.
+FALSE_REPORTS, MOST_CHANCE = 0.05, 0.001
+# Letters that make up most of texts in Western European languages, and their share in ordinary names.
+COMMON_LETTERS, COMMON_SHARE = "adeilnorst", 0.7
+# Neighbours of different kinds (capital, small letter, digit) in ordinary names, with letters of one case and of both.
+ONE_CASE_CHANGES, BOTH_CASES_CHANGES = 0.15, 0.4
 # Steps in which p-values are counted, for each power of ten, and the last power.
 STEPS, LAST_POWER = 20, 15
 
@@ -84,12 +95,13 @@ def known_secrets(text: Column) -> Column:
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z``, within 8e-8
     (Abramowitz and Stegun, formula 26.2.17 with its constants)."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
-    series = F.lit(0.0)
-    for c in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
-        series = (series + c) * t
-    tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * series
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+    def tail(x: Column) -> Column:
+        t = 1 / (1 + 0.2316419 * F.abs(x))
+        series = F.lit(0.0)
+        for c in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+            series = (series + c) * t
+        return let(F.exp(-x * x / 2) / math.sqrt(2 * math.pi) * series, lambda p: F.when(x >= 0, p).otherwise(1 - p))
+    return let(z, tail)
 
 
 def encoding_of(token: Column) -> Column:
@@ -111,27 +123,54 @@ def randomness(token: Column, encoding: Column) -> Column:
     def tested(x: Column) -> Column:
         size, n, codes = F.length(x["alphabet"]), F.size(x["codes"]), x["codes"]
         middle = (size - 1) / 2
-        squares = F.aggregate(F.array_distinct(codes), F.lit(0).cast("bigint"), lambda total, c: total + let(
-            F.size(F.filter(codes, lambda y: y == c)).cast("bigint"), lambda k: k * k))
+        squares = F.aggregate(F.split(x["alphabet"], ""), F.lit(0).cast("bigint"), lambda total, letter: total + let(
+            (F.length(token) - F.length(F.replace(token, letter, F.lit("")))).cast("bigint"), lambda k: k * k))
         chi = squares * size / n - n
         # The cube root of chi-squared over its freedom is close to normal.
         spread = 2 / (9 * (size - 1))
         even = _upper_tail((F.pow(F.greatest(chi, F.lit(0.0)) / (size - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
-        steps = F.transform(F.slice(codes, 2, n - 1), lambda c, i: F.struct(F.get(codes, i).alias("a"), c.alias("b")))
-        changes = F.size(F.filter(steps, lambda s: (s["a"] > middle) != (s["b"] > middle)))
-        runs = 2 * _upper_tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
-        products = F.aggregate(steps, F.lit(0.0), lambda total, s: total + (s["a"] - middle) * (s["b"] - middle))
-        serial = 2 * _upper_tail(F.abs(products) / ((size * size - 1) / 12 * F.sqrt(n - 1)))
-        return F.least(F.lit(1.0), 3 * F.least(even, runs, serial))
 
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - 1)
-    return let(F.struct(alphabet.alias("alphabet"), F.filter(codes, lambda c: c >= 0).alias("codes")), tested)
+        def follow(state: Column, code: Column) -> Column:
+            here = code - middle
+            return F.struct(here.alias("last"), (state["changes"] + F.when(state["last"] * here < 0, 1).otherwise(0)).alias("changes"),
+                            (state["products"] + state["last"] * here).alias("products"))
+
+        def neighbours(found: Column) -> Column:
+            runs = 2 * _upper_tail(F.abs(found["changes"] - (n - 1) / 2) / F.sqrt((n - 1) / 4))
+            serial = 2 * _upper_tail(F.abs(found["products"]) / ((size * size - 1) / 12 * F.sqrt(n - 1)))
+            return F.least(F.lit(1.0), 3 * F.least(even, runs, serial))
+
+        start = F.struct(F.lit(0.0).alias("last"), F.lit(0).alias("changes"), F.lit(0.0).alias("products"))
+        return let(F.aggregate(codes, start, follow), neighbours)
+
+    # Long strings, such as embedded images, are taken apart piece by piece.
+    codes = F.flatten(F.transform(F.regexp_extract_all(token, F.lit(".{1,4096}"), F.lit(0)), lambda piece: F.filter(
+        F.transform(F.split(piece, ""), lambda c: F.instr(alphabet, c) - 1), lambda c: c >= 0)))
+    return let(F.struct(alphabet.alias("alphabet"), codes.alias("codes")), tested)
+
+
+def chance_ordinary(token: Column, encoding: Column) -> Column:
+    """p-value of a string under the hypothesis that it is made of words: from
+    its changes between kinds of characters and, unless it is hexadecimal, from
+    how few of its letters are common ones. Signs do not count."""
+    def excess(found: Column, n: Column, share: Column) -> Column:
+        return (found - n * share) / F.sqrt(F.greatest(n, F.lit(1)) * share * (1 - share))
+
+    kinds = F.translate(token, ascii_letters + digits + "+/_-", "a" * 26 + "A" * 26 + "0" * 10)
+    changes = let(kinds, lambda k: excess(F.length(F.regexp_replace(k, r"(.)\1+", "$1")) - 1, F.length(k) - 1,
+                                          F.when(encoding.startswith("base64"), BOTH_CASES_CHANGES).otherwise(ONE_CASE_CHANGES)))
+    rare = let(F.lower(F.translate(token, digits + "+/_-", "")), lambda letters: excess(
+        F.length(F.translate(letters, COMMON_LETTERS, "")), F.length(letters), F.lit(1 - COMMON_SHARE)))
+    return _upper_tail(F.when(F.lower(encoding) == "hex", changes).otherwise((changes + rare) / math.sqrt(2)))
 
 
 def _class_and_step(token: Column) -> Column:
-    """Encoding with length class (doublings), and the step of the p-value."""
+    """Encoding with length class (doublings), and the step of the string's
+    chance to be ordinary: 0 if it fails the tests of randomness."""
     def described(encoding: Column) -> Column:
-        step = F.floor(-F.log10(F.greatest(randomness(token, encoding), F.lit(10.0 ** -LAST_POWER))) * STEPS)
+        # Most strings are clearly made of words and need no further test.
+        step = let(F.greatest(chance_ordinary(token, encoding), F.lit(10.0 ** -LAST_POWER)), lambda chance: F.when(
+            (chance <= MOST_CHANCE) & (randomness(token, encoding) > DISMISSED), F.floor(-F.log10(chance) * STEPS)).otherwise(0))
         return F.when(encoding.isNotNull(), F.struct(
             F.concat(encoding, F.lit("/"), F.floor(F.log2(F.length(token))).cast("string")).alias("class"),
             step.cast("int").alias("step")))
@@ -177,30 +216,31 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), step)
 
 
-def dismissal_steps(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """For each class of strings, the step of p-values from which they count as
-    ordinary. Counts cover every string of every text; at most one number for
-    each class reaches the driver."""
+def report_steps(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """For each class of strings, the step from which they are reported; classes
+    without one have nothing to report. Counts cover every string of every text,
+    once however often it is repeated; at most one number for each class reaches
+    the driver."""
     run = F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0)))
     counts = (docs.where(F.regexp_like(F.col(text_col), F.lit(CANDIDATE))).select(run.alias("run"))
               .select(F.explode(strings_in(F.col("run"))["token"]).alias("token"))
-              .select(_class_and_step(F.col("token")).alias("x")).where("x is not null")
-              .groupBy("x.class", "x.step").agg(F.count(F.lit(1)).alias("n")))
+              .select(F.xxhash64("token").alias("key"), _class_and_step(F.col("token")).alias("x")).where("x is not null")
+              .select("key", "x.class", "x.step").distinct().groupBy("class", "step").agg(F.count(F.lit(1)).alias("n")))
     below = Window.partitionBy("class").orderBy(F.desc("step"))
     found = (counts.withColumn("total", F.sum("n").over(Window.partitionBy("class"))).withColumn("smaller", F.sum("n").over(below))
-             .where(F.pow(F.lit(10.0), -F.col("step") / STEPS) <= FALSE_DISMISSALS * F.col("smaller") / F.col("total"))
+             .where("step > 0").where(F.pow(F.lit(10.0), -F.col("step") / STEPS) <= FALSE_REPORTS * F.col("smaller") / F.col("total"))
              .groupBy("class").agg(F.min("step").alias("step")))
     return {r["class"]: r["step"] for r in found.collect()}
 
 
-def random_strings(text: Column, dismissed: dict[str, int]) -> Column:
-    """Spans of strings that the tests do not dismiss as ordinary."""
-    never = LAST_POWER * STEPS + 1
-    limits = F.create_map(*[F.lit(v) for item in sorted(dismissed.items()) for v in item]) if dismissed else None
+def random_strings(text: Column, reported: dict[str, int]) -> Column:
+    """Spans of strings that look random and unlike ordinary names."""
+    if not reported:
+        return F.array().cast(SPANS)
+    limits = F.create_map(*[F.lit(v) for item in sorted(reported.items()) for v in item])
 
     def looks_random(token: Column) -> Column:
-        limit = lambda x: F.coalesce(F.try_element_at(limits, x["class"]), F.lit(never)) if dismissed else F.lit(never)
-        return let(_class_and_step(token), lambda x: x.isNotNull() & (x["step"] < limit(x)))
+        return let(_class_and_step(token), lambda x: F.coalesce(x["step"] >= F.try_element_at(limits, x["class"]), F.lit(False)))
 
     def random_parts(run: Column) -> Column:
         found = F.filter(strings_in(run), lambda s: looks_random(s["token"]))
@@ -210,12 +250,12 @@ def random_strings(text: Column, dismissed: dict[str, int]) -> Column:
     return find_all(text, CANDIDATE, kind, within=random_parts)
 
 
-def secret_spans(text: Column, dismissed: dict[str, int]) -> Column:
+def secret_spans(text: Column, reported: dict[str, int]) -> Column:
     """All spans in order of start, then kind. A random string within a known
     form is part of that form and is not listed again; one that reaches
     beyond it is."""
     def merged(known: Column) -> Column:
-        fresh = F.filter(random_strings(text, dismissed), lambda r: ~F.exists(
+        fresh = F.filter(random_strings(text, reported), lambda r: ~F.exists(
             known, lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
         return F.array_sort(F.concat(known, fresh))
     return let(known_secrets(text), merged)
@@ -229,7 +269,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty table gives no rows; other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col), secret_spans(text, dismissal_steps(docs, text_col)).alias("secrets"))
+    return docs.select(F.col(id_col), secret_spans(text, report_steps(docs, text_col)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
@@ -244,6 +284,6 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET
                         F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = let(secret_spans(text, dismissal_steps(docs, text_col)), lambda spans: F.when(F.size(spans) > 0, F.aggregate(
+    clean = let(secret_spans(text, report_steps(docs, text_col)), lambda spans: F.when(F.size(spans) > 0, F.aggregate(
         spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text))
     return docs.withColumn(text_col, F.when(text.isNotNull(), clean))
