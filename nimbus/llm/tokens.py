@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 from nimbus.llm.texthash import WHITE_SPACE, text_slices
 
-# Encoded pieces to remember, and the longest of them in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
+# Encoded pieces to remember (some 100 MB in each Python process), and the longest of them in bytes.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 # Kinds of bytes. Apostrophes belong to contractions and <|> to special tokens,
 # so they join either neighbour, as do parts of characters beyond ASCII.
@@ -67,7 +67,7 @@ def encode_texts(columns: Iterator[tuple[pa.Array, pa.Array]], encode: WordEncod
             letters, bounds, rows = _pieces(data, offsets)
             words = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
-            different = words.dictionary.to_pylist()
+            different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             fresh = [w for w in different if w not in known]
             coded = dict(zip(fresh, encode([w.decode() for w in fresh]))) if fresh else {}
             ids = [coded[w] if w in coded else known[w] for w in different]
