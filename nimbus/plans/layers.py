@@ -1,6 +1,7 @@
 """The Silver and Gold tables and the upserts that maintain them."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from nimbus.schemas import (
     SILVER_KEY,
     SILVER_SCHEMA,
 )
-from nimbus.sources.tables import LayerTable, UpsertRule, read_table
+from nimbus.sources.tables import COMPLETE, DELTA, LayerTable, UpsertRule, read_table, table_bytes
+from nimbus.sources.workspace import delete_own_path, entry_names, write_marker
 
 NEWER_WINS = UpsertRule(
     SILVER_KEY, SILVER_COLUMNS, silver_changes, merge_newer_wins,
@@ -34,6 +36,9 @@ CHANGED_ONLY = UpsertRule(
 # in zones whose offset is not a whole hour.
 _DAY_SPAN = (datetime.timedelta(days=-1), datetime.timedelta(0), datetime.timedelta(days=1))
 
+# Batches that wait beside Silver's dates, and the mark on one that is merged into them.
+BATCHES, MERGED = "_batches", "_merged"
+
 
 def dates_of(hours: DataFrame) -> list:
     """The UTC dates of a table of hours: at most one per calendar day."""
@@ -66,13 +71,69 @@ class TouchedHours:
 
 class SilverTable(LayerTable):
     """One row per observation key, partitioned by the UTC date of its time.
-    With ``touched`` every upsert notes the hours it changes there."""
+    With ``touched`` every upsert notes the hours it changes there.
+
+    Late messages spread a batch over many dates, and :meth:`upsert_batch`
+    rewrites each of them. Where many batches follow one another,
+    :meth:`add_batch` writes only the batch; readers of this class merge it in.
+    """
 
     rule, schema = NEWER_WINS, SILVER_SCHEMA
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", touched: TouchedHours = None):
         super().__init__(spark, path, fmt)
         self.touched = touched
+        self._own_batches = set()
+
+    def _waiting_batches(self) -> list[str]:
+        """Folders of complete batches that the table's dates still lack."""
+        if self.fmt == DELTA:
+            return []
+        folders = [f"{self.path}/{BATCHES}/{name}" for name in entry_names(self.spark, f"{self.path}/{BATCHES}")]
+        marks = {folder: entry_names(self.spark, folder) for folder in folders}
+        return [folder for folder in folders if COMPLETE in marks[folder] and MERGED not in marks[folder]]
+
+    def _with_batches(self, stored: DataFrame, dates: list = None) -> DataFrame:
+        waiting = self._waiting_batches()
+        if not waiting:
+            return stored
+        added = self.spark.read.parquet(*waiting)
+        if dates is not None:
+            added = added.where(self.rule.partition_of(added).isin(dates))
+        return merge_newer_wins(stored, latest_per_key(added))
+
+    def read(self) -> DataFrame:
+        return self._with_batches(super().read())
+
+    def read_dates(self, dates: list) -> DataFrame:
+        return self._with_batches(super().read_dates(dates), dates)
+
+    def settle(self) -> None:
+        """Merge the waiting batches into the table's dates, after any swap that a crash cut off."""
+        super().settle()
+        if waiting := self._waiting_batches():
+            self._upsert(latest_per_key(self.spark.read.parquet(*waiting)), self.touched and self.touched.note)
+            for folder in waiting:
+                write_marker(self.spark, f"{folder}/{MERGED}")
+                if folder in self._own_batches:
+                    delete_own_path(self.spark, folder)
+
+    def add_batch(self, clean_batch: DataFrame) -> None:
+        """Apply a batch as :meth:`upsert_batch` does, at the cost of the batch alone.
+
+        It counts as soon as it is written. Once the waiting batches are as
+        large as the table they are merged into its dates, so the table is
+        rewritten only each time its input has doubled.
+        """
+        if self.fmt == DELTA or not self.exists():
+            self.upsert_batch(clean_batch)
+            return
+        folder = f"{self.path}/{BATCHES}/{uuid.uuid4().hex}"
+        latest_per_key(clean_batch).write.parquet(folder)
+        self._own_batches.add(folder)
+        write_marker(self.spark, f"{folder}/{COMPLETE}")
+        if table_bytes(self.spark, *self._waiting_batches()) >= table_bytes(self.spark, self.path):
+            self.settle()
 
     def upsert_batch(self, clean_batch: DataFrame) -> bool:
         """Apply a batch of clean observations newer-wins.
@@ -81,6 +142,7 @@ class SilverTable(LayerTable):
         batch writes nothing and creates no table. A batch applied twice
         changes nothing the second time. Returns whether anything was written.
         """
+        self.settle()
         return self._upsert(latest_per_key(clean_batch), self.touched and self.touched.note)
 
 

@@ -157,7 +157,8 @@ def silver_incremental_batches(spark, folder, zone=DEFAULT_ZONE):
     """Apply the feed one UTC log-date batch at a time, in date order.
 
     The feed is cleaned once into a table partitioned by log date; each batch
-    then reads only its own partition.
+    then reads only its own partition, and is added to Silver without rewriting
+    the many dates its late messages lie on.
     """
     run = new_run_dir(spark, "silver-batches")
     t = Tables(spark, folder)
@@ -169,7 +170,7 @@ def silver_incremental_batches(spark, folder, zone=DEFAULT_ZONE):
     batches = spark.read.parquet(by_day)
     dates = sorted(r[0] for r in batches.select("_log_date").distinct().collect())
     for day in dates:
-        silver.upsert_batch(batches.where(F.col("_log_date") == day).drop("_log_date"))
+        silver.add_batch(batches.where(F.col("_log_date") == day).drop("_log_date"))
     delete_own_path(spark, by_day)
     return silver.read()
 

@@ -87,9 +87,9 @@ def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str =
         df.write.format(fmt).mode("overwrite").save(path)
 
 
-def table_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a Parquet table's files, from their listing alone."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(path)
+def table_bytes(spark: SparkSession, *paths: str) -> int:
+    """Size of the files of Parquet tables, from their listing alone."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(list(paths))
     return files.agg(F.sum("length")).first()[0] or 0
 
 

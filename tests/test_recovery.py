@@ -1,10 +1,12 @@
 """Tables after crashes, repairs and compactions, and refreshes of touched hours only."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from nimbus.functions.timeutil import utc_date
 from nimbus.operators import merge, rollup, serving
 from nimbus.operators.clean import clean_observations
 from nimbus.operators.latest import latest_per_key
@@ -47,6 +49,24 @@ def test_a_broken_swap_loses_no_row_and_is_finished_by_the_next_write(spark, fir
     assert spark_bag(spark.read.parquet(silver.path).drop("part_date")) == spark_bag(restarted.read()) == spark_bag(expect.select(*restarted.read().columns))
 
 
+def test_batches_added_in_a_row_count_at_once_and_rewrite_no_date(spark):
+    silver = SilverTable(spark, f"{new_run_dir(spark, 'test-batches')}/silver")
+    expect = latest_per_key(days(spark, 1.0, range(1, 29)))
+    silver.upsert_batch(expect)
+    files = set(spark.read.parquet(silver.path).inputFiles())
+    for n, of in enumerate([(2, 9, 30), (9, 16), (2, 9, 30)], 1):
+        batch = days(spark, 1.0 + n, of, 1000 * n)
+        silver.add_batch(batch)
+        expect = merge.merge_newer_wins(expect, latest_per_key(batch))
+        assert set(spark.read.parquet(silver.path).inputFiles()) == files
+        assert spark_bag(SilverTable(spark, silver.path).read()) == spark_bag(expect)
+    ninth = [dt.date(2026, 3, 8), dt.date(2026, 3, 9)]
+    assert spark_bag(silver.read_dates(ninth)) == spark_bag(expect.where(utc_date(F.col("weather_time")).isin(ninth)))
+    silver.add_batch(days(spark, 0.0, range(1, 29)))  # older than what is stored
+    silver.settle()
+    assert spark_bag(spark.read.parquet(silver.path).drop("part_date")) == spark_bag(expect) == spark_bag(silver.read())
+
+
 def test_a_refresh_that_dies_in_every_table_ends_like_an_undisturbed_one(spark, small):
     assert spark_bag(st.refresh_after_crash(spark, small)) == spark_bag(st.end_to_end_refresh(spark, small))
 
