@@ -80,6 +80,13 @@ def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") ->
     return rows.union(spark.read.schema(BRONZE_SCHEMA).parquet(*small).select(*BRONZE_COLUMNS)) if small else rows
 
 
+def in_log_order(rows: DataFrame, files: int) -> DataFrame:
+    """Bronze rows in ``files`` parts by date and log position. Within a part they
+    are not sorted: that takes many times a file's size in one task's memory."""
+    order = [utc_date(F.col("kafka_timestamp")), "partition", "offset"]
+    return rows.repartitionByRange(files, *order)
+
+
 def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 512 << 20) -> int:
     """Merge the small files left since the last compaction into files of about
     ``file_bytes``; returns how many were merged.
@@ -92,10 +99,8 @@ def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 512
     if len(small) < 2:
         return 0
     size = spark.read.format("binaryFile").load(small).agg(F.sum("length")).first()[0]
-    order = [utc_date(F.col("kafka_timestamp")), "partition", "offset"]
     target = f"{bronze_path}/{COMPACTED}/{uuid.uuid4().hex}"
-    (spark.read.schema(BRONZE_SCHEMA).parquet(*small).repartitionByRange(math.ceil(size / file_bytes), *order)
-     .sortWithinPartitions(*order).write.parquet(f"{target}/rows"))
+    in_log_order(spark.read.schema(BRONZE_SCHEMA).parquet(*small), math.ceil(size / file_bytes)).write.parquet(f"{target}/rows")
     spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in small], "name string").coalesce(1).write.parquet(f"{target}/merged")
     write_marker(spark, f"{target}/{COMPLETE}")
     return len(small)

@@ -20,7 +20,7 @@ from nimbus.schemas import GOLD_KEY
 from nimbus.sources.serving_db import ServingTable
 from nimbus.sources.tables import SwapInterrupted, interrupted_swap
 from nimbus.sources.workspace import new_run_dir
-from nimbus.streaming.bronze import compact_bronze, read_bronze, run_bronze
+from nimbus.streaming.bronze import compact_bronze, in_log_order, read_bronze, run_bronze
 from nimbus.streaming.runmode import AVAILABLE_NOW
 from nimbus.streaming.silver import run_silver
 from tests.fixtures import bronze, doc
@@ -126,6 +126,15 @@ def test_repair_removes_what_nothing_supports(spark, small):
     assert {(r.removed, r.rewritten) for r in again.collect()} == {(0, 0)}
 
 
+def test_compaction_sorts_no_whole_file(spark, small, capsys):
+    parts = in_log_order(Tables(spark, small).bronze(), 2)
+    parts.explain()
+    assert "Sort" not in capsys.readouterr().out
+    part_days = parts.select(F.spark_partition_id().alias("part"), utc_date(F.col("kafka_timestamp")).alias("day"))
+    spans = part_days.groupBy("part").agg(F.min("day"), F.max("day")).orderBy("part").collect()
+    assert len(spans) == 2 and (spans[0][2] <= spans[1][1] or spans[1][2] <= spans[0][1])
+
+
 def test_compaction_keeps_every_record_and_running_streams(spark, small):
     run = new_run_dir(spark, "test-compaction")
     topic, path = st.topic_in_parts(spark, small, run, 5), f"{run}/bronze"
