@@ -5,6 +5,7 @@ starting from copies of the folder's layer tables, and returns the table it
 wrote, read back from storage.
 """
 
+import math
 import time
 
 from pyspark.errors import StreamingQueryException
@@ -73,12 +74,15 @@ def wait_for_batches(query, batches: int, seconds: float = 120) -> None:
         time.sleep(0.1)
 
 
-def topic_in_parts(spark, folder, run, parts: int = 12) -> FileTopic:
+def topic_in_parts(spark, folder, run, parts: int = 12, file_bytes: int = 32 << 20) -> FileTopic:
     """The feed as a topic that arrives in up to ``parts`` micro-batches, each
-    with some of its log partitions: a table in one file would arrive at once."""
-    (Tables(spark, folder).feed().repartitionByRange(parts, "partition").sortWithinPartitions("offset")
-     .write.parquet(f"{run}/topic"))
-    return FileTopic(f"{run}/topic", max_files_per_trigger=1)
+    with some stretches of its log: a table in one file would arrive at once.
+    A part of a large feed lies in several files, each from about ``file_bytes``
+    of the feed, so that no task handles a whole part."""
+    t = Tables(spark, folder)
+    files = math.ceil(table_bytes(spark, t.path(t.FEED)) / parts / file_bytes)
+    t.feed().repartitionByRange(parts * files, "partition", "offset").write.parquet(f"{run}/topic")
+    return FileTopic(f"{run}/topic", max_files_per_trigger=files)
 
 
 def bronze_resume(spark, folder, first_run_batches: int = 2) -> DataFrame:

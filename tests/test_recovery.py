@@ -126,6 +126,15 @@ def test_repair_removes_what_nothing_supports(spark, small):
     assert {(r.removed, r.rewritten) for r in again.collect()} == {(0, 0)}
 
 
+def test_a_large_feed_arrives_in_few_batches_of_many_files(spark, small):
+    run, feed = new_run_dir(spark, "test-topic"), Tables(spark, small).feed()
+    topic = st.topic_in_parts(spark, small, run, 3, file_bytes=5000)
+    rows = topic.read_batch(spark)
+    per_file = [r[0] for r in rows.groupBy(F.input_file_name()).count().select("count").collect()]
+    assert spark_bag(rows) == spark_bag(feed.select(*rows.columns))
+    assert len(per_file) > 3 and max(per_file) < feed.count() / 3 and len(per_file) <= 3 * topic.max_files_per_trigger
+
+
 def test_compaction_sorts_no_whole_file(spark, small, capsys):
     parts = in_log_order(Tables(spark, small).bronze(), 2)
     parts.explain()
