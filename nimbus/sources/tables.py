@@ -28,6 +28,7 @@ from nimbus.schemas import DATE_PARTITION
 from nimbus.sources.workspace import delete_own_path, entry_names, new_run_dir, path_has_data, write_marker
 
 DELTA = "delta"
+OPEN_FILES_CONF, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "100"
 # Merged dates that wait for their swap, and the marks on such a folder: its rows
 # are complete, a date of the table has none left, the swap was repeated.
 PENDING, COMPLETE, EMPTIED, REPEATED = "_pending", "_complete", "_emptied-", "_repeated"
@@ -87,6 +88,17 @@ def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str =
         df.write.format(fmt).mode("overwrite").save(path)
 
 
+def write_dates_side_by_side(spark: SparkSession) -> None:
+    """Let a task of a partitioned write keep the files of many dates open.
+
+    Otherwise Spark sorts all rows of the task by date in memory first, which
+    for raw documents takes many times the size of the files read. A session
+    that has its own number of open files keeps it.
+    """
+    if spark.conf.get(OPEN_FILES_CONF, "0") == "0":
+        spark.conf.set(OPEN_FILES_CONF, OPEN_FILES)
+
+
 def table_bytes(spark: SparkSession, *paths: str) -> int:
     """Size of the files of Parquet tables, from their listing alone."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(list(paths))

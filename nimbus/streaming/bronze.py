@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators.envelope import decode_envelope
 from nimbus.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from nimbus.sources.tables import COMPLETE
+from nimbus.sources.tables import COMPLETE, write_dates_side_by_side
 from nimbus.sources.workspace import entry_names, write_marker
 from nimbus.streaming.runmode import CONTINUOUS, apply_trigger, check_run_mode
 
@@ -42,6 +42,7 @@ def start_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
     continuous stream an ``interval`` ("5 minutes") on a busy topic.
     """
     check_run_mode(mode)
+    write_dates_side_by_side(spark)
     bronze = decode_envelope(topic.read_stream(spark)).withColumn(
         INGEST_DATE, utc_date(F.col("kafka_timestamp")))
     writer = (bronze.writeStream.format(fmt).outputMode("append")

@@ -18,7 +18,7 @@ from nimbus.plans.layers import GoldTable, SilverTable, TouchedHours
 from nimbus.plans.repair import repair_job
 from nimbus.schemas import GOLD_KEY
 from nimbus.sources.serving_db import ServingTable
-from nimbus.sources.tables import SwapInterrupted, interrupted_swap
+from nimbus.sources.tables import OPEN_FILES_CONF, SwapInterrupted, interrupted_swap, write_dates_side_by_side
 from nimbus.sources.workspace import new_run_dir
 from nimbus.streaming.bronze import compact_bronze, in_log_order, read_bronze, run_bronze
 from nimbus.streaming.runmode import AVAILABLE_NOW
@@ -135,6 +135,18 @@ def test_a_large_feed_arrives_in_few_batches_of_many_files(spark, small):
     assert len(per_file) > 3 and max(per_file) < feed.count() / 3 and len(per_file) <= 3 * topic.max_files_per_trigger
 
 
+def test_bronze_writes_keep_dates_open_instead_of_sorting(spark, small):
+    spark.conf.unset(OPEN_FILES_CONF)
+    run = new_run_dir(spark, "test-open-files")
+    run_bronze(spark, st.feed_topic(small), f"{run}/bronze", f"{run}/checkpoint", AVAILABLE_NOW)
+    assert int(spark.conf.get(OPEN_FILES_CONF)) > 1
+    assert read_bronze(spark, f"{run}/bronze").count() == Tables(spark, small).feed().count()
+    spark.conf.set(OPEN_FILES_CONF, "7")
+    write_dates_side_by_side(spark)
+    assert spark.conf.get(OPEN_FILES_CONF) == "7"
+    spark.conf.unset(OPEN_FILES_CONF)
+
+
 def test_compaction_sorts_no_whole_file(spark, small, capsys):
     parts = in_log_order(Tables(spark, small).bronze(), 2)
     parts.explain()
