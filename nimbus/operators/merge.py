@@ -80,9 +80,8 @@ def merge_decisions(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def silver_changes(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The source rows an upsert inserts or puts in place of an older version."""
-    written = merge_decisions(target, source).where("action <> 'keep'")
-    return source.join(written, SILVER_KEY, "left_semi").select(*SILVER_COLUMNS)
+    """The keys an upsert inserts or whose older version it replaces."""
+    return merge_decisions(target, source).where("action <> 'keep'").select(*SILVER_KEY)
 
 
 def touched_hours(target: DataFrame, source: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

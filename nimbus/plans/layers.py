@@ -56,9 +56,9 @@ class TouchedHours:
     def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
         self.spark, self.path, self.zone = spark, path, zone
 
-    def note(self, silver_rows: DataFrame) -> None:
-        """Add the hours of Silver rows that are about to be written."""
-        (silver_rows.select(hour_in_zone(F.col("weather_time"), self.zone).alias("hour"), "latitude", "longitude").distinct()
+    def note(self, silver_keys: DataFrame) -> None:
+        """Add the hours of Silver keys that are about to be written."""
+        (silver_keys.select(hour_in_zone(F.col("weather_time"), self.zone).alias("hour"), "latitude", "longitude").distinct()
          .write.mode("append").parquet(self.path))
 
     def read(self) -> DataFrame:

@@ -38,8 +38,8 @@ PENDING, COMPLETE, EMPTIED, REPEATED = "_pending", "_complete", "_emptied-", "_r
 class UpsertRule:
     """How a source changes a table.
 
-    ``changes(target, source)`` gives the source rows to write, ``merge`` the
-    table after them, and ``replaces`` says in SQL when a source row ``s``
+    ``changes(target, source)`` gives at least the keys of the source rows that
+    change the table, ``merge`` the table after the source, and ``replaces`` says in SQL when a source row ``s``
     takes the place of a stored row ``t`` with the same ``key``.
     ``partition_of`` gives the date on which a table's rows lie.
     """
@@ -206,7 +206,7 @@ def write_changes(spark: SparkSession, path: str, changes: DataFrame, rule: Upse
                   fmt: str = "parquet", exists: bool = None) -> bool:
     """Merge rows into the table at ``path``, creating it if need be; returns
     whether there were any. ``changes`` are read several times, so they should
-    be stored; they carry the partition column, and ``rule`` writes each of them."""
+    be stored; they carry the partition column, and all their dates are rewritten."""
     dates = _dates(changes)
     if not dates:
         return False
@@ -231,29 +231,31 @@ def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule:
 
     An empty source writes nothing and creates nothing; otherwise the table is
     created on first write. A source that changes no row replaces no file.
-    ``before_write`` is given the rows that change the table, right before they
+    ``before_write`` is given the keys that change in the table, right before they
     do. ``exists`` skips the existence check when the caller knows.
     """
     run = new_run_dir(spark, "upsert")
     if fmt != DELTA:
         finish_swap(spark, path)
 
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.select(*rule.columns)
+    def kept(rows: DataFrame, columns: list, name: str) -> DataFrame:
+        rows = rows.select(*columns)
         rows.withColumn(DATE_PARTITION, rule.partition_of(rows)).write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
     try:
-        changes = kept(source, "incoming")
+        changes = changed = kept(source, rule.columns, "incoming")
         dates = _dates(changes)
         if not dates:
             return False
         exists = table_exists(spark, path, fmt) if exists is None else exists
         if exists and (fmt != DELTA or before_write):
             stored = spark.read.format(fmt).load(path).where(F.col(DATE_PARTITION).isin(dates)).select(*rule.columns)
-            changes = kept(rule.changes(stored, changes.select(*rule.columns)), "changes")
+            # Keys are enough to tell the dates; the merge judges every row anyway.
+            changed = kept(rule.changes(stored, changes.select(*rule.columns)), rule.key, "changed")
+            changes = changes.where(F.col(DATE_PARTITION).isin(_dates(changed)))
         if before_write:
-            before_write(changes)
+            before_write(changed)
         return write_changes(spark, path, changes, rule, fmt, exists)
     finally:
         delete_own_path(spark, run)

@@ -47,6 +47,7 @@ def start_bronze(spark: SparkSession, topic, bronze_path: str, checkpoint: str,
         INGEST_DATE, utc_date(F.col("kafka_timestamp")))
     writer = (bronze.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint)
+              .option("compression", "zstd")  # raw documents take half the space of the default
               .partitionBy(INGEST_DATE))
     return apply_trigger(writer, mode, interval).start(bronze_path)
 
