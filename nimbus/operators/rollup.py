@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.exact import exact_mean
 from nimbus.functions.timeutil import hour_in_zone
-from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS
+from nimbus.schemas import DEFAULT_ZONE, GOLD_COLUMNS, GOLD_KEY
 
 
 def as_of_stamp(as_of=None) -> Column:
@@ -15,17 +15,21 @@ def as_of_stamp(as_of=None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def hourly_rollup(silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> DataFrame:
+def hourly_rollup(silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE, dealt_by: list = GOLD_KEY) -> DataFrame:
     """Seven metrics per (hour, latitude, longitude), stamped ``updated_at``.
 
     Hours are cut on the wall clock of ``zone``. Means are unweighted and
     unrounded, and no order of the rows changes a bit of them; NaN ranks above every number, so one NaN makes a mean and a
     maximum NaN while the minimum ignores it. Every Silver row counts. Hours
-    without rows give no row. Partial aggregation runs map-side, so a hot
-    location costs one partial row per hour and task, not one per reading.
+    without rows give no row. A location has a few readings an hour, and the
+    partial sums of an exact mean are larger than those, so the readings
+    themselves are shuffled, by the columns ``dealt_by`` of the Gold key.
     """
     hourly = (silver
-              .groupBy(hour_in_zone(F.col("weather_time"), zone).alias("hour"), "latitude", "longitude")
+              .select(hour_in_zone(F.col("weather_time"), zone).alias("hour"), "latitude", "longitude",
+                      "temperature_2m", "relative_humidity_2m", "wind_speed_10m")
+              .repartition(*dealt_by)
+              .groupBy(*GOLD_KEY)
               .agg(exact_mean(F.col("temperature_2m")).alias("avg_temperature"),
                    F.min("temperature_2m").alias("min_temperature"),
                    F.max("temperature_2m").alias("max_temperature"),

@@ -20,7 +20,7 @@ from nimbus.schemas import (
     SILVER_KEY,
     SILVER_SCHEMA,
 )
-from nimbus.sources.tables import COMPLETE, DELTA, LayerTable, UpsertRule, read_table, table_bytes
+from nimbus.sources.tables import COMPLETE, DELTA, LayerTable, UpsertRule, read_table, table_bytes, upsert_whole
 from nimbus.sources.workspace import delete_own_path, entry_names, write_marker
 
 NEWER_WINS = UpsertRule(
@@ -108,15 +108,16 @@ class SilverTable(LayerTable):
     def read_dates(self, dates: list) -> DataFrame:
         return self._with_batches(super().read_dates(dates), dates)
 
-    def settle(self) -> None:
+    def settle(self) -> str | None:
         """Merge the waiting batches into the table's dates, after any swap that a crash cut off."""
-        super().settle()
+        completed = super().settle()
         if waiting := self._waiting_batches():
             self._upsert(latest_per_key(self.spark.read.parquet(*waiting)), self.touched and self.touched.note)
             for folder in waiting:
                 write_marker(self.spark, f"{folder}/{MERGED}")
                 if folder in self._own_batches:
                     delete_own_path(self.spark, folder)
+        return completed
 
     def add_batch(self, clean_batch: DataFrame) -> None:
         """Apply a batch as :meth:`upsert_batch` does, at the cost of the batch alone.
@@ -135,15 +136,21 @@ class SilverTable(LayerTable):
         if table_bytes(self.spark, *self._waiting_batches()) >= table_bytes(self.spark, self.path):
             self.settle()
 
-    def upsert_batch(self, clean_batch: DataFrame) -> bool:
+    def upsert_batch(self, clean_batch: DataFrame, batch: str = None) -> bool:
         """Apply a batch of clean observations newer-wins.
 
         The batch is reduced to its newest version per key first. An empty
         batch writes nothing and creates no table. A batch applied twice
         changes nothing the second time. Returns whether anything was written.
+
+        ``batch`` is a name that only this batch has. When a crash cut off the
+        swap of that very batch, all of it is merged already, and finishing the
+        swap is all that is left to do.
         """
-        self.settle()
-        return self._upsert(latest_per_key(clean_batch), self.touched and self.touched.note)
+        completed = self.settle()
+        if batch and completed == batch:
+            return True
+        return self._upsert(latest_per_key(clean_batch), self.touched and self.touched.note, batch)
 
 
 class GoldTable(LayerTable):
@@ -157,8 +164,10 @@ class GoldTable(LayerTable):
         return self._upsert(fresh)
 
     def refresh(self, silver: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> bool:
-        """Roll Silver up and upsert the result."""
-        return self.upsert(hourly_rollup(silver, as_of, zone))
+        """Roll all of Silver up and upsert the result."""
+        if self.fmt == DELTA or not self.exists():
+            return self.upsert(hourly_rollup(silver, as_of, zone))
+        return upsert_whole(self.spark, self.path, hourly_rollup(silver, as_of, zone, ["hour"]), self.rule)
 
     def refresh_hours(self, silver: SilverTable, hours: DataFrame, as_of=None, zone: str = DEFAULT_ZONE) -> bool:
         """Recompute and upsert only the Gold keys ``hours``, from the Silver dates around them."""

@@ -28,10 +28,14 @@ from nimbus.schemas import DATE_PARTITION
 from nimbus.sources.workspace import delete_own_path, entry_names, new_run_dir, path_has_data, write_marker
 
 DELTA = "delta"
+CODEC = "zstd"  # smaller files than the default
+ALL_KEYS_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
 OPEN_FILES_CONF, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "100"
 # Merged dates that wait for their swap, and the marks on such a folder: its rows
 # are complete, a date of the table has none left, the swap was repeated.
 PENDING, COMPLETE, EMPTIED, REPEATED = "_pending", "_complete", "_emptied-", "_repeated"
+# The mark that names the stream batch which such a folder holds in full.
+BATCH = "_batch-"
 
 
 @dataclass(frozen=True)
@@ -83,9 +87,9 @@ def write_table(df: DataFrame, path: str, partition_col: str = None, fmt: str =
     files instead of one per task and date.
     """
     if partition_col:
-        df.hint("rebalance", partition_col).write.format(fmt).mode("overwrite").partitionBy(partition_col).save(path)
+        df.hint("rebalance", partition_col).write.format(fmt).mode("overwrite").option("compression", CODEC).partitionBy(partition_col).save(path)
     else:
-        df.write.format(fmt).mode("overwrite").save(path)
+        df.write.format(fmt).mode("overwrite").option("compression", CODEC).save(path)
 
 
 def write_dates_side_by_side(spark: SparkSession) -> None:
@@ -99,6 +103,18 @@ def write_dates_side_by_side(spark: SparkSession) -> None:
         spark.conf.set(OPEN_FILES_CONF, OPEN_FILES)
 
 
+@contextmanager
+def joined_where_it_lies(spark: SparkSession) -> Iterator[None]:
+    """Let joins written meanwhile use rows as they are dealt out already, if only
+    by some of the join's columns. Otherwise Spark shuffles such rows again."""
+    before = spark.conf.get(ALL_KEYS_CONF)
+    spark.conf.set(ALL_KEYS_CONF, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(ALL_KEYS_CONF, before)
+
+
 def table_bytes(spark: SparkSession, *paths: str) -> int:
     """Size of the files of Parquet tables, from their listing alone."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(list(paths))
@@ -171,29 +187,34 @@ def _swap(spark: SparkSession, path: str, merged: str) -> None:
     if stop:
         _to_interrupt.discard(path)
         rows = rows.where(F.pmod(F.xxhash64(*[c for c in rows.columns if c != DATE_PARTITION]), F.lit(2)) == 0)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC).partitionBy(DATE_PARTITION).parquet(path)
     if stop:
         raise SwapInterrupted(path)
     for day in _emptied(spark, merged):
         rows.drop(DATE_PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{DATE_PARTITION}={day}")
 
 
-def replace_dates(spark: SparkSession, path: str, rows: DataFrame, emptied: Iterable = ()) -> None:
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame, emptied: Iterable = (), batch: str = None) -> None:
     """Replace every date that ``rows`` hold, and the ``emptied`` ones, by these rows."""
     merged = f"{path}/{PENDING}/{uuid.uuid4().hex}"
+    if batch:
+        write_marker(spark, f"{merged}/{BATCH}{batch}")
     for day in emptied:
         write_marker(spark, f"{merged}/{EMPTIED}{day}")
-    rows.hint("rebalance", DATE_PARTITION).write.mode("append").partitionBy(DATE_PARTITION).parquet(merged)
+    rows.hint("rebalance", DATE_PARTITION).write.mode("append").option("compression", CODEC).partitionBy(DATE_PARTITION).parquet(merged)
     write_marker(spark, f"{merged}/{COMPLETE}")
     _swap(spark, path, merged)
     delete_own_path(spark, merged)
 
 
-def finish_swap(spark: SparkSession, path: str) -> None:
-    """Repeat the swap that a crash cut off, if there is one."""
-    if merged := _waiting(spark, path):
-        _swap(spark, path, merged)
-        write_marker(spark, f"{merged}/{REPEATED}")
+def finish_swap(spark: SparkSession, path: str) -> str | None:
+    """Repeat the swap that a crash cut off, if there is one; returns the name
+    of the stream batch that it completes, if it has one."""
+    if not (merged := _waiting(spark, path)):
+        return None
+    _swap(spark, path, merged)
+    write_marker(spark, f"{merged}/{REPEATED}")
+    return next((name.removeprefix(BATCH) for name in entry_names(spark, merged) if name.startswith(BATCH)), None)
 
 
 def _merge_into(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule) -> None:
@@ -203,7 +224,7 @@ def _merge_into(spark: SparkSession, path: str, source: DataFrame, rule: UpsertR
 
 
 def write_changes(spark: SparkSession, path: str, changes: DataFrame, rule: UpsertRule,
-                  fmt: str = "parquet", exists: bool = None) -> bool:
+                  fmt: str = "parquet", exists: bool = None, batch: str = None) -> bool:
     """Merge rows into the table at ``path``, creating it if need be; returns
     whether there were any. ``changes`` are read several times, so they should
     be stored; they carry the partition column, and all their dates are rewritten."""
@@ -214,25 +235,27 @@ def write_changes(spark: SparkSession, path: str, changes: DataFrame, rule: Upse
         if fmt == DELTA:
             write_table(changes, path, DATE_PARTITION, fmt)
         else:
-            replace_dates(spark, path, changes)
+            replace_dates(spark, path, changes, batch=batch)
     elif fmt == DELTA:
         _merge_into(spark, path, changes, rule)
     else:
         finish_swap(spark, path)
         stored = spark.read.parquet(path).where(F.col(DATE_PARTITION).isin(dates))
         merged = rule.merge(stored.select(*rule.columns), changes.select(*rule.columns))
-        replace_dates(spark, path, merged.withColumn(DATE_PARTITION, rule.partition_of(merged)))
+        replace_dates(spark, path, merged.withColumn(DATE_PARTITION, rule.partition_of(merged)), batch=batch)
     return True
 
 
 def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule,
-                       fmt: str = "parquet", exists: bool = None, before_write: Callable[[DataFrame], None] = None) -> bool:
+                       fmt: str = "parquet", exists: bool = None, before_write: Callable[[DataFrame], None] = None,
+                       batch: str = None) -> bool:
     """Upsert ``source`` into the table at ``path``; returns whether it wrote.
 
     An empty source writes nothing and creates nothing; otherwise the table is
     created on first write. A source that changes no row replaces no file.
     ``before_write`` is given the keys that change in the table, right before they
-    do. ``exists`` skips the existence check when the caller knows.
+    do. ``exists`` skips the existence check when the caller knows. ``batch`` names
+    the source, for :func:`finish_swap` to tell after a crash.
     """
     run = new_run_dir(spark, "upsert")
     if fmt != DELTA:
@@ -240,7 +263,7 @@ def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule:
 
     def kept(rows: DataFrame, columns: list, name: str) -> DataFrame:
         rows = rows.select(*columns)
-        rows.withColumn(DATE_PARTITION, rule.partition_of(rows)).write.parquet(f"{run}/{name}")
+        rows.withColumn(DATE_PARTITION, rule.partition_of(rows)).write.option("compression", CODEC).parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
     try:
@@ -256,7 +279,26 @@ def upsert_partitioned(spark: SparkSession, path: str, source: DataFrame, rule:
             changes = changes.where(F.col(DATE_PARTITION).isin(_dates(changed)))
         if before_write:
             before_write(changed)
-        return write_changes(spark, path, changes, rule, fmt, exists)
+        return write_changes(spark, path, changes, rule, fmt, exists, batch)
+    finally:
+        delete_own_path(spark, run)
+
+
+def upsert_whole(spark: SparkSession, path: str, source: DataFrame, rule: UpsertRule) -> bool:
+    """Upsert a ``source`` that spans an existing Parquet table; returns whether it wrote.
+
+    As :func:`upsert_partitioned`, but with all dates to compare the source is
+    joined as it comes and only its changes are stored. ``rule.changes`` must give whole rows.
+    """
+    run = new_run_dir(spark, "upsert")
+    finish_swap(spark, path)
+    try:
+        changes = rule.changes(spark.read.parquet(path).select(*rule.columns), source).select(*rule.columns)
+        changes = changes.dropDuplicates(rule.key)  # a key that is stored twice is found twice
+        changes = changes.withColumn(DATE_PARTITION, rule.partition_of(changes)).where(F.col(DATE_PARTITION).isNotNull())
+        with joined_where_it_lies(spark):
+            changes.write.option("compression", CODEC).parquet(run)
+        return write_changes(spark, path, spark.read.parquet(run), rule, exists=True)
     finally:
         delete_own_path(spark, run)
 
@@ -294,10 +336,10 @@ class LayerTable:
         write_table(self.dated(rows), self.path, DATE_PARTITION, self.fmt)
         self._exists = True
 
-    def settle(self) -> None:
-        """Repeat a swap that a crash cut off; upserts do so by themselves."""
-        if self.fmt != DELTA:
-            finish_swap(self.spark, self.path)
+    def settle(self) -> str | None:
+        """Repeat a swap that a crash cut off; upserts do so by themselves.
+        Returns the name of the stream batch that is complete with it."""
+        return finish_swap(self.spark, self.path) if self.fmt != DELTA else None
 
     def replace_dates(self, rows: DataFrame, emptied: list) -> None:
         """Put ``rows`` in place of all rows on their dates, and none on the
@@ -315,7 +357,7 @@ class LayerTable:
         self._exists = self._exists or written
         return written
 
-    def _upsert(self, rows: DataFrame, before_write: Callable[[DataFrame], None] = None) -> bool:
-        written = upsert_partitioned(self.spark, self.path, rows, self.rule, self.fmt, True if self._exists else None, before_write)
+    def _upsert(self, rows: DataFrame, before_write: Callable[[DataFrame], None] = None, batch: str = None) -> bool:
+        written = upsert_partitioned(self.spark, self.path, rows, self.rule, self.fmt, True if self._exists else None, before_write, batch)
         self._exists = self._exists or written
         return written

@@ -48,7 +48,8 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkp
     done = {"batches": 0}
 
     def upsert(batch_df, batch_id):
-        silver.upsert_batch(batch_df)
+        stream = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")  # one for each checkpoint
+        silver.upsert_batch(batch_df, f"{stream}-{batch_id}")
         done["batches"] += 1
         if stop_after_batches and done["batches"] >= stop_after_batches:
             raise StopAfterBatches(f"stopped after {done['batches']} micro-batches")
