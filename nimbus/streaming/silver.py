@@ -18,6 +18,22 @@ from nimbus.streaming.bronze import bronze_stream_schema
 from nimbus.streaming.runmode import CONTINUOUS, apply_trigger, check_run_mode
 
 
+# Each task sorts what it has parsed, to keep the newest versions. Bronze files
+# are small for the rows they hold: 1 MB of them gives some 20 MB to sort.
+SPLIT_CONF, BRONZE_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
+
+
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks read ``BRONZE_SPLIT`` at most."""
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(SPLIT_CONF, min(spark.conf.get(SPLIT_CONF), BRONZE_SPLIT, key=in_bytes))
+    return own
+
+
 class StopAfterBatches(Exception):
     """Raised inside a micro-batch, after its upsert, to end a run early.
 
@@ -38,7 +54,7 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkp
     noted in ``touched``, if given.
     """
     check_run_mode(mode)
-    reader = spark.readStream.format(fmt)
+    reader = reading_session(spark).readStream.format(fmt)
     if fmt == "parquet":
         reader = reader.schema(bronze_stream_schema())
     if max_bytes_per_trigger:

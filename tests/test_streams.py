@@ -3,10 +3,13 @@ from pyspark.sql import functions as F
 
 from nimbus.operators import clean, latest, merge
 from nimbus.plans import queries as q
+from nimbus.plans import stateful as st
 from nimbus.plans.catalog import Tables
 from nimbus.plans.layers import SilverTable
+from nimbus.sources.tables import table_bytes
 from nimbus.sources.topic import FileTopic
 from nimbus.sources.workspace import new_run_dir
+from nimbus.streaming import silver as silver_stream
 from nimbus.streaming.bronze import read_bronze, run_bronze
 from nimbus.streaming.runmode import AVAILABLE_NOW, check_run_mode
 from nimbus.streaming.silver import run_silver
@@ -93,3 +96,14 @@ def test_partitions_are_pruned_at_the_scan(spark, small):
     plan = silver.read_dates([dt.date(2026, 3, 5)])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part_date" in plan
     assert merge.insert_if_absent(silver.read(), src).count() == 0
+
+
+def test_a_task_of_the_silver_stream_reads_a_bounded_part_of_bronze(spark, small, monkeypatch):
+    run = new_run_dir(spark, "test-splits")
+    bronze = st._ingest(spark, small, run)
+    tasks, before = [], spark.conf.get(silver_stream.SPLIT_CONF)
+    monkeypatch.setattr(silver_stream, "BRONZE_SPLIT", "4k")
+    monkeypatch.setattr(silver_stream.SilverTable, "upsert_batch", lambda self, batch, name: tasks.append(batch.rdd.getNumPartitions()))
+    silver_stream.run_silver(spark, bronze, f"{run}/silver", f"{run}/checkpoints/silver", AVAILABLE_NOW)
+    assert sum(tasks) >= table_bytes(spark, bronze) / 4096 > 4
+    assert spark.conf.get(silver_stream.SPLIT_CONF) == before
