@@ -80,8 +80,14 @@ def merge_decisions(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def silver_changes(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The keys an upsert inserts or whose older version it replaces."""
-    return merge_decisions(target, source).where("action <> 'keep'").select(*SILVER_KEY)
+    """The keys an upsert inserts or whose older version it replaces.
+
+    A key that the target holds several times may come as often. Making them
+    distinct would keep the keys of a whole input split in one task's memory.
+    """
+    t, s, cond = _sides(target, source, SILVER_KEY)
+    changes = F.col(f"t.{_T}").isNull() | _source_is_newer()
+    return s.join(t, cond, "left_outer").where(changes).select(*[f"s.{k}" for k in SILVER_KEY])
 
 
 def touched_hours(target: DataFrame, source: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
