@@ -54,7 +54,7 @@ class WordBpe:
         split = next(p for p in description["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.piece = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
         self.encode_piece = lru_cache(100_000)(self.merge)
 
     def merge(self, piece: str) -> list[int]:

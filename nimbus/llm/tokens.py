@@ -6,8 +6,9 @@ reduced to their different pieces, which a tokenizer encodes; the ids of the
 texts are then put together with array operations.
 """
 
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 
 from nimbus.llm.texthash import WHITE_SPACE, text_slices
 
-# Encoded pieces to remember, and the longest of them in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
+# Encoded pieces to remember, and the longest of them in bytes. Ids are kept as
+# 32-bit numbers in one string, which takes a fraction of a list's memory.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 # Kinds of bytes. Apostrophes belong to contractions and <|> to special tokens,
 # so they join either neighbour, as do parts of characters beyond ASCII.
@@ -53,7 +55,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return data[kind != _SPACE], np.concatenate([[0], np.cumsum(lengths)]), np.searchsorted(starts, offsets)
 
 
-def encode_texts(columns: Iterator[tuple[pa.Array, pa.Array]], encode: WordEncoder, known: dict[bytes, list[int]],
+def encode_texts(columns: Iterator[tuple[pa.Array, pa.Array]], encode: WordEncoder, known: dict[bytes, bytes],
                  end_id: int | None = None) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """``(keys, ids)`` for slices of ``(keys, texts)``; a null text has no ids.
 
@@ -68,11 +70,12 @@ def encode_texts(columns: Iterator[tuple[pa.Array, pa.Array]], encode: WordEncod
             words = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
             different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            fresh = [w for w in different if w not in known]
-            coded = dict(zip(fresh, encode([w.decode() for w in fresh]))) if fresh else {}
-            ids = [coded[w] if w in coded else known[w] for w in different]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+            ids = [known.get(w) for w in different]
+            fresh = [at for at, packed in enumerate(ids) if packed is None]
+            for at, numbers in zip(fresh, encode([different[at].decode() for at in fresh]) if fresh else ()):
+                ids[at] = array("i", numbers).tobytes()
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            flat = np.frombuffer(b"".join(ids), np.int32)
             place = words.indices.to_numpy()
             lengths = sizes[place]
             text_ids = flat[_ragged((np.cumsum(sizes) - sizes)[place], lengths)]
@@ -81,9 +84,10 @@ def encode_texts(columns: Iterator[tuple[pa.Array, pa.Array]], encode: WordEncod
                 text_ids = np.insert(text_ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
             yield keys.slice(first, end - first), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(text_ids))
-            if len(known) > REMEMBERED:
-                known.clear()
-            known.update((w, x) for w, x in coded.items() if len(w) <= LONGEST_REMEMBERED)
+            if len(known) > REMEMBERED:  # forget the older half
+                for w in list(islice(known, len(known) // 2)):
+                    del known[w]
+            known.update((different[at], ids[at]) for at in fresh if len(different[at]) <= LONGEST_REMEMBERED)
 
 
 def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:

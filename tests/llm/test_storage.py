@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from nimbus.llm import tokens
 from nimbus.llm.bpe import encode_and_decode, load_bpe
 from nimbus.llm.mixing import mix_sources, mixed_documents, source_targets
 from nimbus.llm.ring_shards import shard_documents
@@ -130,3 +132,17 @@ def test_token_files_hold_all_ids_in_order(spark, path):
     columns = pq.ParquetFile(spark.read.parquet(path).inputFiles()[0].removeprefix("file:")).metadata.row_group(0)
     assert columns.column(0).has_column_index and columns.column(0).encodings == ("DELTA_BINARY_PACKED",)
     assert "RLE_DICTIONARY" in columns.column(3).encodings
+
+
+def test_pieces_of_recent_texts_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return [[len(piece), 70_000] for piece in pieces]
+
+    texts = [pa.array([text]) for text in ("a bb", "ccc dddd", "eeeee", "dddd a")]
+    ids = [found.to_pylist() for _, found in tokens.encode_texts(((text, text) for text in texts), encode, {})]
+    assert asked == ["a", "bb", "ccc", "dddd", "eeeee", "a"]
+    assert ids[-1] == [[4, 70_000, 1, 70_000]]
