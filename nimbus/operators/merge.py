@@ -39,6 +39,17 @@ def _silver_joined(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
     return t.join(s, cond, how)
 
 
+def _with_stored(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Each source row beside the target rows of its key, if there are any.
+
+    A merge join, as Spark would judge by the size of its files whether all of
+    the target fits into every task's memory. Upserts leave tables in key order,
+    which compress so well that millions of rows pass for a few megabytes.
+    """
+    t, s, cond = _sides(target, source, SILVER_KEY)
+    return s.join(t.hint("merge"), cond, "left_outer")
+
+
 def _source_is_newer():
     return F.coalesce(newer_version(_cols("s", VERSION), _cols("t", VERSION)), F.lit(False))
 
@@ -67,9 +78,7 @@ def merge_decisions(target: DataFrame, source: DataFrame) -> DataFrame:
     The aggregation after the join groups on the join key, so it reuses the
     join's partitioning and adds no shuffle.
     """
-    t, s, cond = _sides(target, source, SILVER_KEY)
-    j = s.join(t, cond, "left_outer")
-    per_key = j.groupBy(*[F.col(f"s.{k}").alias(k) for k in SILVER_KEY]).agg(
+    per_key = _with_stored(target, source).groupBy(*[F.col(f"s.{k}").alias(k) for k in SILVER_KEY]).agg(
         F.count(F.col(f"t.{_T}")).alias("_held"),
         F.max(F.col(f"t.{_T}").isNotNull() & _source_is_newer()).alias("_newer"),
     )
@@ -85,9 +94,8 @@ def silver_changes(target: DataFrame, source: DataFrame) -> DataFrame:
     A key that the target holds several times may come as often. Making them
     distinct would keep the keys of a whole input split in one task's memory.
     """
-    t, s, cond = _sides(target, source, SILVER_KEY)
     changes = F.col(f"t.{_T}").isNull() | _source_is_newer()
-    return s.join(t, cond, "left_outer").where(changes).select(*[f"s.{k}" for k in SILVER_KEY])
+    return _with_stored(target, source).where(changes).select(*[f"s.{k}" for k in SILVER_KEY])
 
 
 def touched_hours(target: DataFrame, source: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
